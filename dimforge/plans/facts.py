@@ -17,7 +17,8 @@ from dimforge.operators.asof import point_in_time_key
 from dimforge.plans.changesets import CUSTOMER, PRODUCT
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.history import initial_history, replayed_history
-from dimforge.sources.schemas import FACT_COLUMNS, ORDER_LINE_COLUMNS
+from dimforge.operators.quality import staging_violations
+from dimforge.sources.schemas import FACT_COLUMNS, ORDER_HEADER_STAGING_RULES, ORDER_LINE_COLUMNS
 from dimforge.sources.tables import SourceTables
 
 SHIPPED = 5
@@ -175,6 +176,24 @@ def duplicate_order_lines(order_line: DataFrame) -> DataFrame:
     )
 
 
+def foreign_key_violations(facts: DataFrame, customer_history: DataFrame, product_history: DataFrame) -> DataFrame:
+    """Fact rows whose customer or product surrogate key is NULL or absent from its history."""
+    out = []
+    for col, hist in (("customer_sk", customer_history), ("product_sk", product_history)):
+        keys = hist.select(F.col("surrogate_key").alias(col)).distinct()
+        rows = facts.select("sales_order_detail_id", col)
+        missing = rows.where(F.col(col).isNull()).unionByName(
+            rows.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+        )
+        out.append(missing.select("sales_order_detail_id", F.lit(col).alias("failed_key")))
+    return out[0].unionByName(out[1])
+
+
+def shipped_order_violations(headers: DataFrame) -> DataFrame:
+    """Shipped orders whose staged header breaks the header staging rules."""
+    return staging_violations(shipped_headers(headers), ORDER_HEADER_STAGING_RULES, "sales_order_id")
+
+
 # ---------------------------------------------------------------------------
 # Queries over a source folder
 # ---------------------------------------------------------------------------
@@ -188,6 +207,17 @@ def fact_rejected_orders_query(spark: SparkSession, source_dir: str) -> DataFram
     return fact_build_from_snapshot(SourceTables(spark, source_dir)).rejected
 
 
+def fact_foreign_key_check_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = SourceTables(spark, source_dir)
+    cust, prod = initial_histories(src)
+    built = build_facts(order_header_entity(src), src.order_line, cust, prod)
+    return foreign_key_violations(built.facts, cust, prod)
+
+
+def order_stage_violations_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shipped_order_violations(order_header_entity(SourceTables(spark, source_dir)))
+
+
 def order_charge_allocation_query(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     return order_charge_allocation(src.order_header, src.order_line)

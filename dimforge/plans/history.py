@@ -26,6 +26,7 @@ from dimforge.plans.changesets import (
     last_sync_version,
 )
 from dimforge.sources.schemas import CUSTOMER_STAGING_RULES, PRODUCT_STAGING_RULES
+from dimforge.session import materialize
 from dimforge.sources.tables import SourceTables
 
 def staging_rules(spec: ch.EntitySpec):
@@ -68,7 +69,7 @@ def initial_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | N
     if changes is None:
         changes = initial_change_set(src, spec, now, customer_start)
     accepted, _ = quarantine_split(changes, "ct_key", spec)
-    return scd.history_from_inserts(accepted, entity_columns(spec)).select(*history_columns(spec))
+    return materialize(scd.history_from_inserts(accepted, entity_columns(spec)).select(*history_columns(spec)))
 
 
 def created_since(src: SourceTables, spec: ch.EntitySpec, since: int | None, upto: int | None) -> DataFrame:
@@ -88,7 +89,7 @@ def bootstrap_history(src: SourceTables, spec: ch.EntitySpec, since: int | None,
     """
     hist = initial_history(src, spec, now)
     created = created_since(src, spec, since, upto)
-    return hist.join(created, spec.key, "left_anti").select(*history_columns(spec))
+    return materialize(hist.join(created, spec.key, "left_anti").select(*history_columns(spec)))
 
 
 def incremental_history(history: DataFrame, changes: DataFrame, spec: ch.EntitySpec,
@@ -107,9 +108,9 @@ def replayed_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime |
     since = last_sync_version(src.sync_log, spec.pipeline)
     upto = current_version(src.change_log)
     base = bootstrap_history(src, spec, since, upto, now)
-    changes = change_set(src, spec, since, upto, local_wall_clock(now))
+    changes = materialize(change_set(src, spec, since, upto, local_wall_clock(now)))
     hist, _ = incremental_history(base, changes, spec)
-    return hist
+    return materialize(hist)
 
 
 # ---------------------------------------------------------------------------

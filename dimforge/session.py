@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every dimforge session should have: adaptive execution with skew
 # handling (one customer or product can hold a large share of all rows), and
@@ -56,3 +56,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder when it is not set yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/dimforge-checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Used where a result is read by several later steps (a history, a change
+    set): they then scan the stored rows instead of recomputing the plan, the
+    lineage is cut, and a lost executor costs a re-read, not a replay of every
+    upstream stage. Unlike ``checkpoint()``, the plan runs once.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
