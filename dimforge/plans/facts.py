@@ -161,7 +161,7 @@ def subtotal_mismatches(order_header: DataFrame, order_line: DataFrame) -> DataF
 def cancel_order_lines(order_header: DataFrame, order_line: DataFrame) -> DataFrame:
     """Lines (distinct) without those of cancelled orders; orphan lines stay."""
     cancelled = order_header.where(F.col("status") == CANCELLED).select("sales_order_id")
-    return distinct_lines(order_line).join(cancelled, "sales_order_id", "left_anti")
+    return distinct_lines(order_line).join(cancelled, "sales_order_id", "left_anti").select(*ORDER_LINE_COLUMNS)
 
 
 def duplicate_order_lines(order_line: DataFrame) -> DataFrame:

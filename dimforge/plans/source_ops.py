@@ -13,6 +13,7 @@ from dimforge.operators import mutations as mut
 from dimforge.operators.quality import orphan_references, union_all
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.facts import SHIPPED, distinct_lines
+from dimforge.sources.schemas import ORDER_HEADER_ENTITY_COLUMNS, ORDER_LINE_COLUMNS
 from dimforge.sources.tables import SourceTables
 
 ORDER_PIPELINE = "sales_orders_sync"
@@ -88,7 +89,7 @@ def extract_orders(src: SourceTables, work_list: DataFrame) -> tuple[DataFrame,
     """(header-entity rows, distinct lines) of the orders on the work list (semi joins)."""
     heads = order_header_entity(src).join(work_list, "sales_order_id", "left_semi")
     lines = distinct_lines(src.order_line).join(work_list, "sales_order_id", "left_semi")
-    return heads, lines
+    return heads.select(*ORDER_HEADER_ENTITY_COLUMNS), lines.select(*ORDER_LINE_COLUMNS)
 
 
 def reprice_model(products: DataFrame, change_log: DataFrame, model_id: int = 1, factor: str = "1.05",
