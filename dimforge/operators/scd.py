@@ -32,8 +32,8 @@ def assign_surrogate_keys(df: DataFrame, order_col: str, start_after: int = 0, o
     Equals ``start_after + row_number() OVER (ORDER BY order_col)`` without a
     single-task global sort: rows are bucketed by equal-width ranges of the
     key, a small table of per-bucket counts gives each bucket its offset, and
-    rows are numbered inside their bucket. Ties in ``order_col`` are broken by
-    the full row so numbering repeats exactly on recomputation.
+    rows are numbered inside their bucket. ``order_col`` should be unique
+    (one new version per business key) so numbering repeats exactly.
     """
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).collect()[0]
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
@@ -48,9 +48,7 @@ def assign_surrogate_keys(df: DataFrame, order_col: str, start_after: int = 0, o
         "_bucket",
         (F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
-    tie = [c for c in df.columns if c != order_col]
-    w = Window.partitionBy("_bucket").orderBy(F.col(order_col), *[F.col(c).asc_nulls_first() for c in tie
-                                                                   if _orderable(df, c)])
+    w = Window.partitionBy("_bucket").orderBy(F.col(order_col))
     numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
         out,
         (F.lit(start_after) + F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(w)).cast("bigint"),
@@ -58,11 +56,6 @@ def assign_surrogate_keys(df: DataFrame, order_col: str, start_after: int = 0, o
     return numbered.drop("_bucket", "_offset")
 
 
-def _orderable(df: DataFrame, c: str) -> bool:
-    from pyspark.sql.types import MapType
-    return not isinstance(df.schema[c].dataType, MapType)
-
-
 def history_from_inserts(changes: DataFrame, entity_columns: list[str], start_after: int = 0) -> DataFrame:
     """First history rows from an all-insert change set, keyed in ``ct_key`` order."""
     rows = changes.select("ct_key", *entity_columns, F.col("ct_insertion_time").alias(EFF))

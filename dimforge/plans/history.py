@@ -89,7 +89,7 @@ def bootstrap_history(src: SourceTables, spec: ch.EntitySpec, since: int | None,
     """
     hist = initial_history(src, spec, now)
     created = created_since(src, spec, since, upto)
-    return materialize(hist.join(created, spec.key, "left_anti").select(*history_columns(spec)))
+    return hist.join(created, spec.key, "left_anti").select(*history_columns(spec))
 
 
 def incremental_history(history: DataFrame, changes: DataFrame, spec: ch.EntitySpec,
@@ -107,7 +107,7 @@ def replayed_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime |
     """History after bootstrapping at the last synced version and applying all later changes."""
     since = last_sync_version(src.sync_log, spec.pipeline)
     upto = current_version(src.change_log)
-    base = bootstrap_history(src, spec, since, upto, now)
+    base = materialize(bootstrap_history(src, spec, since, upto, now))
     changes = materialize(change_set(src, spec, since, upto, local_wall_clock(now)))
     hist, _ = incremental_history(base, changes, spec)
     return materialize(hist)
