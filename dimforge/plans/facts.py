@@ -19,6 +19,7 @@ from dimforge.plans.entities import order_header_entity
 from dimforge.plans.history import initial_history, replayed_history
 from dimforge.operators.quality import staging_violations
 from dimforge.sources.schemas import FACT_COLUMNS, ORDER_HEADER_STAGING_RULES, ORDER_LINE_COLUMNS
+from dimforge.session import materialize
 from dimforge.sources.tables import SourceTables
 
 SHIPPED = 5
@@ -46,30 +47,31 @@ def build_facts(headers: DataFrame, lines: DataFrame, customer_history: DataFram
     """Build fact rows for shipped ``headers`` (header-entity rows) and their ``lines``.
 
     The customer key is resolved once per order (not per line), the product
-    key once per distinct (product, order date). An order is rejected whole
-    when it has no line, a zero subtotal, or any unresolved key.
+    key once per distinct (product, order date). Lines meet their headers in
+    one shuffle; rejected orders (usually few) are removed with an anti join
+    that adaptive execution can broadcast, so lines are not shuffled again.
+    An order is rejected whole when it has no line, a zero subtotal, or any
+    unresolved key.
     """
     orders = shipped_headers(headers)
     orders = point_in_time_key(orders, customer_history, "customer_id", "order_date", "customer_sk")
-    lines = distinct_lines(lines)
-    joined = lines.join(orders.select("sales_order_id", "order_date"), "sales_order_id", "inner")
-    resolved = point_in_time_key(joined, product_history, "product_id", "order_date", "product_sk")
+    joined = distinct_lines(lines).drop("modified_date").join(orders, "sales_order_id", "inner")
+    # Stored once: both the order-level checks and the fact rows read it.
+    resolved = materialize(point_in_time_key(joined, product_history, "product_id", "order_date", "product_sk"))
 
     line_flags = resolved.groupBy("sales_order_id").agg(
         F.bool_or(F.col("product_sk").isNull()).alias("_bad_product")
     )
-    flagged = orders.join(line_flags, "sales_order_id", "left")
+    flagged = orders.select("sales_order_id", "customer_sk", "sub_total").join(line_flags, "sales_order_id", "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("_bad_product").isNull(), F.lit("no_lines")),
         F.when(F.col("_bad_product"), F.lit("unresolved_product")),
         F.when(F.col("customer_sk").isNull(), F.lit("unresolved_customer")),
         F.when(F.col("sub_total") == 0, F.lit("zero_sub_total")),
     ))
-    flagged = flagged.withColumn("reasons", F.array_sort(reasons))
-    rejected = flagged.where(F.size("reasons") > 0).select("sales_order_id", "reasons")
-    accepted = flagged.where(F.size("reasons") == 0).drop("reasons", "_bad_product", "order_date")
+    rejected = flagged.select("sales_order_id", F.array_sort(reasons).alias("reasons")).where(F.size("reasons") > 0)
 
-    facts = resolved.join(accepted, "sales_order_id", "inner")
+    facts = resolved.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti")
     lt = line_total(F.col("unit_price"), F.col("unit_price_discount"), F.col("order_qty"))
     facts = facts.withColumn("line_total", lt).withColumns({
         "allocated_tax_amt": allocate(F.col("line_total"), F.col("sub_total"), F.col("tax_amt")),
@@ -310,3 +312,79 @@ SELECT sales_order_detail_id, count(*) AS copies,
        count(DISTINCT (sales_order_id, order_qty, product_id, unit_price, unit_price_discount, modified_date)) > 1 AS conflicting
 FROM order_line GROUP BY sales_order_detail_id HAVING count(*) > 1
 """
+
+ORDER_SUBTOTAL_REPAIR_SQL = """
+WITH s AS (""" + ORDER_SUBTOTALS_SQL + """)
+SELECT h.sales_order_id, h.revision_number, h.order_date, h.due_date, h.ship_date, h.status, h.online_order_flag,
+       h.sales_order_number, h.purchase_order_number, h.account_number, h.customer_id, h.ship_to_address_id,
+       h.bill_to_address_id, h.ship_method, h.credit_card_approval_code,
+       CAST(round(s.line_subtotal, 4) AS DECIMAL(19,4)) AS sub_total, h.tax_amt, h.freight, h.comment, h.modified_date
+FROM order_header h LEFT JOIN s ON s.sales_order_id = h.sales_order_id
+"""
+
+
+def _fact_sql(select_rejected: bool) -> str:
+    from dimforge.plans.entities import ORDER_HEADER_ENTITY_SQL
+    from dimforge.plans.history import CUSTOMER_STAGE_VIOLATIONS_SQL, PRODUCT_STAGE_VIOLATIONS_SQL
+
+    body = """
+WITH cv AS (""" + CUSTOMER_STAGE_VIOLATIONS_SQL + """),
+pv AS (""" + PRODUCT_STAGE_VIOLATIONS_SQL + """),
+ch AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS sk
+       FROM shop_customer WHERE customer_id NOT IN (SELECT customer_id FROM cv)),
+ph AS (SELECT product_id, sell_start_date, row_number() OVER (ORDER BY product_id) AS sk
+       FROM product_catalog WHERE product_id NOT IN (SELECT product_id FROM pv)),
+h AS (SELECT * FROM (""" + ORDER_HEADER_ENTITY_SQL + """) WHERE status = 5),
+l AS (SELECT DISTINCT ON (sales_order_detail_id) * FROM order_line),
+hl AS (
+  SELECT l.*, h.order_date, ch.sk AS customer_sk, ph.sk AS product_sk
+  FROM l JOIN h ON h.sales_order_id = l.sales_order_id
+  LEFT JOIN ch ON ch.customer_id = h.customer_id
+  LEFT JOIN ph ON ph.product_id = l.product_id AND ph.sell_start_date <= h.order_date
+),
+reasons AS (
+  SELECT h.sales_order_id, list_sort(list_filter([
+    CASE WHEN NOT EXISTS (SELECT 1 FROM hl WHERE hl.sales_order_id = h.sales_order_id) THEN 'no_lines' END,
+    CASE WHEN EXISTS (SELECT 1 FROM hl WHERE hl.sales_order_id = h.sales_order_id AND hl.product_sk IS NULL)
+         THEN 'unresolved_product' END,
+    CASE WHEN (SELECT sk FROM ch WHERE ch.customer_id = h.customer_id) IS NULL THEN 'unresolved_customer' END,
+    CASE WHEN h.sub_total = 0 THEN 'zero_sub_total' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM h
+)"""
+    if select_rejected:
+        return body + "\nSELECT sales_order_id, reasons FROM reasons WHERE len(reasons) > 0\n"
+    return body + """,
+acc AS (SELECT sales_order_id FROM reasons WHERE len(reasons) = 0),
+j AS (
+  SELECT hl.*, h.due_date, h.ship_date, h.customer_id, h.status, h.online_order_flag, h.sales_order_number,
+         h.purchase_order_number, h.account_number, h.ship_method, h.credit_card_approval_code, h.comment,
+         h.shipping_address_line1, h.shipping_address_line2, h.shipping_city, h.shipping_state_province,
+         h.shipping_country_region, h.shipping_postal_code,
+         CAST(hl.unit_price * (1 - hl.unit_price_discount) * hl.order_qty AS DECIMAL(38,6)) AS line_total,
+         CAST(h.sub_total * 10000 AS HUGEINT) AS st, CAST(h.tax_amt * 10000 AS HUGEINT) AS tax,
+         CAST(h.freight * 10000 AS HUGEINT) AS fr
+  FROM hl JOIN h ON h.sales_order_id = hl.sales_order_id
+  WHERE hl.sales_order_id IN (SELECT sales_order_id FROM acc)
+), q AS (
+  SELECT *, (2 * CAST(line_total * 1000000 AS HUGEINT) * 10000 + st) // (2 * st) AS ratio FROM j
+), a AS (
+  SELECT *,
+    CAST(((ratio * tax + 5000) // 10000 + 50) // 100 AS DECIMAL(19,0)) * 0.0001::DECIMAL(5,4) AS allocated_tax_amt,
+    CAST(((ratio * fr + 5000) // 10000 + 50) // 100 AS DECIMAL(19,0)) * 0.0001::DECIMAL(5,4) AS allocated_freight
+  FROM q
+)
+SELECT sales_order_detail_id, sales_order_id, customer_sk, product_sk, order_date, due_date, ship_date,
+       customer_id, status, online_order_flag, sales_order_number, purchase_order_number, account_number,
+       ship_method, credit_card_approval_code, allocated_tax_amt, allocated_freight, comment,
+       shipping_address_line1, shipping_address_line2, shipping_city, shipping_state_province,
+       shipping_country_region, shipping_postal_code, product_id, order_qty, unit_price, unit_price_discount,
+       line_total, CAST(line_total + allocated_tax_amt + allocated_freight AS DECIMAL(38,6)) AS line_total_due
+FROM a
+"""
+
+
+# Reference SQL (DuckDB) of the fact build against first-load histories: one
+# version per entity, keyed 1, 2, ... by business key among entities passing
+# the staging checks; customers valid from 1900, products from sell start.
+SALES_FACT_BUILD_SQL = _fact_sql(False)
+FACT_REJECTED_ORDERS_SQL = _fact_sql(True)

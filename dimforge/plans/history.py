@@ -169,3 +169,49 @@ WITH e AS (
 SELECT customer_id, list_sort(list_distinct(list(rule))) AS violations
 FROM v WHERE rule IS NOT NULL GROUP BY customer_id
 """
+
+# Reference SQL (DuckDB) for the staging checks of the product entity.
+PRODUCT_STAGE_VIOLATIONS_SQL = """
+WITH md AS (
+  SELECT m.product_model_id, m.name AS product_model,
+         coalesce(d.description, 'Not Available') AS product_model_description
+  FROM product_model m
+  LEFT JOIN model_description_link l
+    ON l.product_model_id = m.product_model_id AND lower(rtrim(l.culture)) = 'en'
+  LEFT JOIN product_description d ON d.product_description_id = l.product_description_id
+), cats AS (
+  SELECT c.product_category_id AS cat_id, c.name AS sub, p.name AS cat
+  FROM product_category c LEFT JOIN product_category p ON p.product_category_id = c.parent_product_category_id
+  WHERE c.parent_product_category_id IS NOT NULL
+), e AS (
+  SELECT pr.product_id, pr.name, pr.product_number, pr.color, pr.standard_cost, pr.list_price, pr.size,
+         pr.sell_start_date, md.product_model AS pm, md.product_model_description AS pmd, cats.sub, cats.cat
+  FROM product_catalog pr
+  LEFT JOIN md ON md.product_model_id = pr.product_model_id
+  LEFT JOIN cats ON cats.cat_id = pr.product_category_id
+), v AS (
+  SELECT product_id, unnest([
+    CASE WHEN name IS NULL THEN 'not_null:name' END,
+    CASE WHEN product_number IS NULL THEN 'not_null:product_number' END,
+    CASE WHEN standard_cost IS NULL THEN 'not_null:standard_cost' END,
+    CASE WHEN list_price IS NULL THEN 'not_null:list_price' END,
+    CASE WHEN sell_start_date IS NULL THEN 'not_null:sell_start_date' END,
+    CASE WHEN pm IS NULL THEN 'not_null:product_model' END,
+    CASE WHEN pmd IS NULL THEN 'not_null:product_model_description' END,
+    CASE WHEN sub IS NULL THEN 'not_null:product_subcategory' END,
+    CASE WHEN cat IS NULL THEN 'not_null:product_category' END,
+    CASE WHEN length(name) > 50 THEN 'length:name' END,
+    CASE WHEN length(product_number) > 25 THEN 'length:product_number' END,
+    CASE WHEN length(color) > 15 THEN 'length:color' END,
+    CASE WHEN length(size) > 5 THEN 'length:size' END,
+    CASE WHEN length(pm) > 50 THEN 'length:product_model' END,
+    CASE WHEN length(pmd) > 400 THEN 'length:product_model_description' END,
+    CASE WHEN length(sub) > 50 THEN 'length:product_subcategory' END,
+    CASE WHEN length(cat) > 50 THEN 'length:product_category' END
+  ]) AS rule FROM e
+  UNION ALL
+  SELECT product_id, 'duplicate_key' FROM e GROUP BY product_id HAVING count(*) > 1
+)
+SELECT product_id, list_sort(list_distinct(list(rule))) AS violations
+FROM v WHERE rule IS NOT NULL GROUP BY product_id
+"""

@@ -263,3 +263,10 @@ SELECT DISTINCT * FROM (
     AND product_description_id NOT IN (SELECT product_description_id FROM product_description)
 )
 """
+
+REPRICE_MODEL_PRODUCTS_SQL = """
+SELECT product_id, list_price AS old_list_price,
+       CAST(round(list_price * 1.05, 4) AS DECIMAL(19,4)) AS new_list_price,
+       (SELECT max(version) + 1 FROM change_log) AS version
+FROM product_catalog WHERE product_model_id = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimforge.plans import changesets, entities, facts, history, reports, source_ops
+from dimforge.plans import changesets, entities, facts, history, reports, source_changes, source_ops
 from dimforge.streaming import net_changes_stream
 from tests.conftest import assert_same_rows
 
@@ -22,6 +22,11 @@ CASES = [
     (entities.customer_key_map_query, entities.CUSTOMER_KEY_MAP_SQL),
     (entities.product_key_map_query, entities.PRODUCT_KEY_MAP_SQL),
     (history.customer_stage_violations_query, history.CUSTOMER_STAGE_VIOLATIONS_SQL),
+    (history.product_stage_violations_query, history.PRODUCT_STAGE_VIOLATIONS_SQL),
+    (facts.order_subtotal_repair_query, facts.ORDER_SUBTOTAL_REPAIR_SQL),
+    (facts.sales_fact_build_query, facts.SALES_FACT_BUILD_SQL),
+    (facts.fact_rejected_orders_query, facts.FACT_REJECTED_ORDERS_SQL),
+    (source_changes.reprice_model_products_query, source_ops.REPRICE_MODEL_PRODUCTS_SQL),
     (source_ops.customers_without_orders_query, source_ops.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (source_ops.prune_idle_customers_query, source_ops.PRUNE_IDLE_CUSTOMERS_SQL),
     (source_ops.source_orphan_references_query, source_ops.SOURCE_ORPHAN_REFERENCES_SQL),
