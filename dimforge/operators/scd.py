@@ -63,29 +63,25 @@ def history_from_inserts(changes: DataFrame, entity_columns: list[str], start_af
     return keyed.select(SK, *entity_columns, EFF, open_end().alias(EXP), F.lit(True).alias(CUR))
 
 
-def apply_scd2(history: DataFrame, changes: DataFrame, key: str, entity_columns: list[str],
-               start_after: int | None = None) -> DataFrame:
-    """Type 2 maintenance of ``history`` with one change set.
-
-    U and D changes close the open row of ``ct_key`` at ``ct_last_mod_time``;
-    I and U changes add an open row effective at ``ct_insertion_time`` (I) or
-    ``ct_last_mod_time`` (U), numbered after the highest existing key in
-    ``ct_key`` order. Values are not compared: every change makes a version.
+def apply_scd2_to_open(open_rows: DataFrame, changes: DataFrame, key: str, entity_columns: list[str],
+                       start_after: int) -> tuple[DataFrame, DataFrame]:
+    """Type 2 maintenance of the open rows only: returns (open rows after, rows closed now).
+
+    Closed rows never change again, so a history stored as closed parts plus
+    one open part is maintained by reading and rewriting the open part alone:
+    the work per run grows with the live entities and the changes, not with
+    the accumulated history.
     """
-    if start_after is None:
-        start_after = history.agg(F.max(SK)).collect()[0][0] or 0
     closing = (
         changes.where(F.col("ct_operation").isin("U", "D"))
         .groupBy("ct_key")
         .agg(F.max("ct_last_mod_time").alias("_close_at"))
     )
-    joined = history.join(closing, history[key] == closing["ct_key"], "left")
-    close = F.col("_close_at").isNotNull() & (F.col(EXP) == open_end())
-    kept = joined.select(
-        SK, *entity_columns,
-        EFF,
-        F.when(close, F.col("_close_at")).otherwise(F.col(EXP)).alias(EXP),
-        F.when(close, F.lit(False)).otherwise(F.col(CUR)).alias(CUR),
+    joined = open_rows.join(closing, open_rows[key] == closing["ct_key"], "left")
+    hit = F.col("_close_at").isNotNull()
+    still_open = joined.where(~hit).select(SK, *entity_columns, EFF, EXP, CUR)
+    closed_now = joined.where(hit).select(
+        SK, *entity_columns, EFF, F.col("_close_at").alias(EXP), F.lit(False).alias(CUR)
     )
     new_rows = changes.where(F.col("ct_operation").isin("I", "U")).select(
         "ct_key", *entity_columns,
@@ -94,7 +90,27 @@ def apply_scd2(history: DataFrame, changes: DataFrame, key: str, entity_columns:
     added = assign_surrogate_keys(new_rows, "ct_key", start_after).select(
         SK, *entity_columns, EFF, open_end().alias(EXP), F.lit(True).alias(CUR)
     )
-    return kept.unionByName(added)
+    return still_open.unionByName(added), closed_now
+
+
+def apply_scd2(history: DataFrame, changes: DataFrame, key: str, entity_columns: list[str],
+               start_after: int | None = None) -> DataFrame:
+    """Type 2 maintenance of ``history`` with one change set.
+
+    U and D changes close the open row of ``ct_key`` at ``ct_last_mod_time``;
+    I and U changes add an open row effective at ``ct_insertion_time`` (I) or
+    ``ct_last_mod_time`` (U), numbered after the highest existing key in
+    ``ct_key`` order. Values are not compared: every change makes a version.
+    Only open rows meet the change set; closed rows pass through untouched.
+    """
+    if start_after is None:
+        start_after = history.agg(F.max(SK)).collect()[0][0] or 0
+    is_open = F.col(EXP) == open_end()
+    closed_before = history.where(~is_open | F.col(EXP).isNull()).select(SK, *entity_columns, EFF, EXP, CUR)
+    open_after, closed_now = apply_scd2_to_open(
+        history.where(is_open), changes, key, entity_columns, start_after
+    )
+    return closed_before.unionByName(closed_now).unionByName(open_after)
 
 
 @dataclass(frozen=True)

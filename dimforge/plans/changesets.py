@@ -62,6 +62,23 @@ def entity_view(src: SourceTables, spec: ch.EntitySpec) -> DataFrame:
     return ent.customer_entity(src) if spec is CUSTOMER else ent.product_entity(src)
 
 
+# Root source table and key column of each entity.
+ROOT_SOURCE = {"customer": ("shop_customer", "customer_id"), "product": ("product_catalog", "product_id")}
+
+
+def entity_for_keys(src: SourceTables, spec: ch.EntitySpec, keys: DataFrame) -> DataFrame:
+    """The entity view restricted to ``keys`` (column ``ct_key``).
+
+    The root table is semi-joined with the (usually few) changed keys before
+    the entity's joins, so the dependent tables meet a small side that
+    adaptive execution broadcasts instead of shuffling every live entity.
+    """
+    table, col = ROOT_SOURCE[spec.name]
+    wanted = keys.select(F.col("ct_key").alias(col)).distinct()
+    narrowed = src.table(table).join(wanted, col, "left_semi")
+    return entity_view(src.with_tables(**{table: narrowed}), spec)
+
+
 def key_map(src: SourceTables, spec: ch.EntitySpec) -> DataFrame:
     return ent.customer_key_map(src) if spec is CUSTOMER else ent.product_key_map(src)
 
@@ -96,7 +113,9 @@ def change_set(src: SourceTables, spec: ch.EntitySpec, since: int | None, upto:
     """One I, U or D per entity changed in ``(since, upto]`` with its current values."""
     classified = ch.classify_changes(src.change_log, since, upto)
     changes = ch.entity_changes(classified, key_map(src, spec), spec)
-    view = entity if entity is not None else entity_view(src, spec)
+    if entity is None:
+        entity = entity_for_keys(src, spec, changes.where(F.col("ct_operation") != "D"))
+    view = entity
     return ch.attach_entity(changes, view, spec, entity_columns(spec), upto, extraction_time)
 
 

@@ -103,6 +103,15 @@ def incremental_history(history: DataFrame, changes: DataFrame, spec: ch.EntityS
     return new_hist.select(*history_columns(spec)), bad
 
 
+def incremental_open_rows(open_rows: DataFrame, changes: DataFrame, spec: ch.EntitySpec,
+                          start_after: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply one change set to the open rows: (open rows after, rows closed now, quarantined)."""
+    accepted, bad = quarantine_split(changes, "ct_key", spec, only_ops=("I", "U"))
+    cols = history_columns(spec)
+    open_after, closed_now = scd.apply_scd2_to_open(open_rows, accepted, spec.key, entity_columns(spec), start_after)
+    return open_after.select(*cols), closed_now.select(*cols), bad
+
+
 def replayed_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | None = None) -> DataFrame:
     """History after bootstrapping at the last synced version and applying all later changes."""
     since = last_sync_version(src.sync_log, spec.pipeline)

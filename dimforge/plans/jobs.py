@@ -55,9 +55,33 @@ class LoadResult:
     extras: dict = field(default_factory=dict)
 
 
-def history_table(wh: Warehouse, spec: ch.EntitySpec) -> DataFrame | None:
+# A history version is a folder per run holding ``open`` (every open row after
+# the run) and ``closed`` (rows the run closed). The current history is the
+# latest committed run's open part plus the closed parts of all committed runs,
+# so a run rewrites only the open rows and appends what it closed.
+
+
+def history_parts(wh: Warehouse, spec: ch.EntitySpec) -> tuple[DataFrame, DataFrame] | None:
+    """(open rows, closed rows) of the current history, or None before the first load."""
     path = wh.current_output(spec.pipeline)
-    return None if path is None else wh.read_table(path)
+    if path is None:
+        return None
+    open_rows = wh.read_table(f"{path}/open")
+    closed_paths = [f"{p}/closed" for p in wh.committed_outputs(spec.pipeline)]
+    closed = wh.spark.read.schema(open_rows.schema).parquet(*closed_paths)
+    return open_rows, closed
+
+
+def history_table(wh: Warehouse, spec: ch.EntitySpec) -> DataFrame | None:
+    parts = history_parts(wh, spec)
+    return None if parts is None else parts[1].unionByName(parts[0])
+
+
+def _write_history(wh: Warehouse, spec: ch.EntitySpec, run_id: str, open_rows: DataFrame,
+                   closed_rows: DataFrame) -> str:
+    wh.write_table(closed_rows, "history", spec.name, run_id, "closed")
+    wh.write_table(open_rows, "history", spec.name, run_id, "open")
+    return wh.path("history", spec.name, run_id)
 
 
 def dimension_initial_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,
@@ -77,9 +101,9 @@ def dimension_initial_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec
     accepted, bad = hist.quarantine_split(landed, "ct_key", spec)
     wh.write_table(bad, "quarantine", spec.name, run_id)
     rows = scd.history_from_inserts(accepted, cs.entity_columns(spec)).select(*hist.history_columns(spec))
-    out = wh.write_table(rows, "history", spec.name, run_id)
+    out = _write_history(wh, spec, run_id, rows, rows.limit(0))
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
-    return LoadResult(spec.pipeline, run_id, wh.read_table(out), upto)
+    return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
 
 
 def bootstrap_from_log(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,
@@ -95,10 +119,10 @@ def bootstrap_from_log(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, ru
     since = None if last is None else last["sync_ct_version"]
     upto = cs.current_version(src.change_log)
     rows = hist.bootstrap_history(src, spec, since, upto, now)
-    out = wh.write_table(rows, "history", spec.name, run_id)
+    out = _write_history(wh, spec, run_id, rows, rows.limit(0))
     stamp = last["sync_timestamp"] if last is not None else local_wall_clock(now)
     wh.log_run(spec.pipeline, run_id, since, stamp, out)
-    return LoadResult(spec.pipeline, run_id, wh.read_table(out), since)
+    return LoadResult(spec.pipeline, run_id, history_table(wh, spec), since)
 
 
 def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,
@@ -120,20 +144,22 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
     if upto is None:
         upto = cs.current_version(src.change_log)
     local_now = local_wall_clock(now)
-    current = history_table(wh, spec)
+    parts = history_parts(wh, spec)
+    if parts is None:
+        raise LoadRefused(f"{spec.name} has no history yet; run the initial load or bootstrap first")
+    open_rows, closed = parts
     extract = cs.change_set(src, spec, since, upto, local_now)
     landed_path = wh.land(extract, f"{spec.name}_changes", run_id)
     landed = wh.read_table(landed_path, extract.schema)
     if landed.isEmpty():
         wh.log_run(spec.pipeline, run_id, upto, local_now, wh.current_output(spec.pipeline))
-        return LoadResult(spec.pipeline, run_id, current, upto, skipped=True)
-    if current is None:
-        current = wh.spark.createDataFrame([], hist.initial_history(src, spec).schema)
-    new_hist, bad = hist.incremental_history(current, landed, spec)
+        return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto, skipped=True)
+    start_after = open_rows.select(scd.SK).unionByName(closed.select(scd.SK)).agg(F.max(scd.SK)).collect()[0][0] or 0
+    open_after, closed_now, bad = hist.incremental_open_rows(open_rows, landed, spec, start_after)
     wh.write_table(bad, "quarantine", spec.name, run_id)
-    out = wh.write_table(new_hist, "history", spec.name, run_id)
+    out = _write_history(wh, spec, run_id, open_after, closed_now)
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
-    return LoadResult(spec.pipeline, run_id, wh.read_table(out), upto)
+    return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
 
 
 # ---------------------------------------------------------------------------
