@@ -64,10 +64,11 @@ def quarantine_split(rows: DataFrame, key_col: str, spec: ch.EntitySpec,
 
 
 def initial_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | None = None,
-                    customer_start: dt.datetime = CUSTOMER_START, changes: DataFrame | None = None) -> DataFrame:
+                    customer_start: dt.datetime = CUSTOMER_START, changes: DataFrame | None = None,
+                    upto: int | None = None) -> DataFrame:
     """First history: one open row per entity passing the staging checks, keys 1, 2, … by business key."""
     if changes is None:
-        changes = initial_change_set(src, spec, now, customer_start)
+        changes = initial_change_set(src, spec, now, customer_start, upto=upto)
     accepted, _ = quarantine_split(changes, "ct_key", spec)
     return materialize(scd.history_from_inserts(accepted, entity_columns(spec)).select(*history_columns(spec)))
 
@@ -87,7 +88,7 @@ def bootstrap_history(src: SourceTables, spec: ch.EntitySpec, since: int | None,
     Used to adopt an existing sync log: the snapshot's entities minus those
     created after ``since``, which the next incremental run inserts itself.
     """
-    hist = initial_history(src, spec, now)
+    hist = initial_history(src, spec, now, upto=upto)
     created = created_since(src, spec, since, upto)
     return hist.join(created, spec.key, "left_anti").select(*history_columns(spec))
 

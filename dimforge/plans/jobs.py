@@ -170,13 +170,9 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
 def loaded_order_ids(wh: Warehouse, src: SourceTables) -> DataFrame:
     """Orders already in the fact: ids in committed fact folders, plus orders
     shipped by the last order sync of runs that predate this warehouse."""
-    log = wh.job_log().where(F.col("pipeline_name") == ORDER_PIPELINE)
-    legacy = (
-        log.where(F.col("output_path").isNull())
-        .orderBy(F.col("sync_timestamp").desc_nulls_last(), F.col("pipeline_run_id").desc_nulls_last())
-        .select("sync_timestamp").limit(1).collect()
-    )
-    ids = loaded_orders(src.order_header, legacy[0][0] if legacy else None)
+    legacy = [r for r in wh.inherited_runs(ORDER_PIPELINE) if r["sync_timestamp"] is not None]
+    last = max(legacy, key=lambda r: (r["sync_timestamp"], r["pipeline_run_id"] or "")) if legacy else None
+    ids = loaded_orders(src.order_header, last["sync_timestamp"] if last is not None else None)
     for path in wh.committed_outputs(ORDER_PIPELINE):
         ids = ids.unionByName(wh.read_table(path).select("sales_order_id"))
     return ids.distinct()

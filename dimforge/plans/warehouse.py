@@ -40,6 +40,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._base_log = base_log
+        self._runs_cache: dict[str, list] = {}
 
     # -- paths -------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -74,36 +75,40 @@ class Warehouse:
         """Append one job-log row: the commit point of a run."""
         row = [(pipeline, run_id, version, timestamp, output_path)]
         self.spark.createDataFrame(row, JOB_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("job_log"))
+        self._runs_cache.pop(pipeline, None)
+
+    def runs(self, pipeline: str) -> list:
+        """The logged runs of one job (one row per run, so a short list), read once per change."""
+        if pipeline not in self._runs_cache:
+            self._runs_cache[pipeline] = self.job_log().where(F.col("pipeline_name") == pipeline).collect()
+        return self._runs_cache[pipeline]
+
+    def inherited_runs(self, pipeline: str) -> list:
+        """Runs of one job in the inherited base log (those that predate this warehouse)."""
+        if self._base_log is None:
+            return []
+        return self._base_log.where(F.col("pipeline_name") == pipeline).collect()
+
+    @staticmethod
+    def _resume_key(row):
+        v, t, r = row["sync_ct_version"], row["sync_timestamp"], row["pipeline_run_id"]
+        return (v is not None, v or 0, t is not None, t or dt.datetime.min, r is not None, r or "")
 
     def is_logged(self, pipeline: str, run_id: str) -> bool:
-        log = self.job_log()
-        return not log.where((F.col("pipeline_name") == pipeline) & (F.col("pipeline_run_id") == run_id)).isEmpty()
+        return any(r["pipeline_run_id"] == run_id for r in self.runs(pipeline))
 
     def last_run(self, pipeline: str):
         """Latest run of a job in resume order: highest version, then time, then run id."""
-        rows = (
-            self.job_log().where(F.col("pipeline_name") == pipeline)
-            .orderBy(F.col("sync_ct_version").desc_nulls_last(), F.col("sync_timestamp").desc_nulls_last(),
-                     F.col("pipeline_run_id").desc_nulls_last())
-            .limit(1).collect()
-        )
-        return rows[0] if rows else None
+        rows = self.runs(pipeline)
+        return max(rows, key=self._resume_key) if rows else None
 
     def current_output(self, pipeline: str) -> str | None:
         """Folder named by the latest logged run of ``pipeline`` that wrote one."""
-        rows = (
-            self.job_log().where((F.col("pipeline_name") == pipeline) & F.col("output_path").isNotNull())
-            .orderBy(F.col("sync_ct_version").desc_nulls_last(), F.col("sync_timestamp").desc_nulls_last(),
-                     F.col("pipeline_run_id").desc_nulls_last())
-            .select("output_path").limit(1).collect()
-        )
-        return rows[0][0] if rows else None
+        rows = [r for r in self.runs(pipeline) if r["output_path"] is not None]
+        return max(rows, key=self._resume_key)["output_path"] if rows else None
 
     def committed_outputs(self, pipeline: str) -> list[str]:
-        rows = self.job_log().where(
-            (F.col("pipeline_name") == pipeline) & F.col("output_path").isNotNull()
-        ).select("output_path").distinct().collect()
-        return sorted(r[0] for r in rows)
+        return sorted({r["output_path"] for r in self.runs(pipeline) if r["output_path"] is not None})
 
     # -- tables --------------------------------------------------------------
     def write_table(self, df: DataFrame, *parts: str) -> str:

@@ -76,6 +76,9 @@ def test_fact_load_rerun_adds_nothing_and_rejects_whole_orders(wh_src):
     assert first.output.join(rejected, "sales_order_id", "left_semi").isEmpty()
     second = jobs.fact_incremental_load(wh, src, cust, prod, run_id="f2", now=NOW)
     assert second.output is None or second.output.count() == 0
+    # Rejected orders stay on the work list and are tried again.
+    retried = second.extras["rejected"].select("sales_order_id")
+    assert sorted(retried.collect()) == sorted(rejected.collect())
     assert jobs.fact_table(wh).count() == loaded
     assert wh.is_logged("sales_orders_sync", "f2")
 
