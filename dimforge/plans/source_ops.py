@@ -270,3 +270,34 @@ SELECT product_id, list_price AS old_list_price,
        (SELECT max(version) + 1 FROM change_log) AS version
 FROM product_catalog WHERE product_model_id = 1
 """
+
+
+def onboard_customers(feed_customers: DataFrame, feed_addresses: DataFrame, customers: DataFrame,
+                      addresses: DataFrame, change_log: DataFrame, commit_time: dt.datetime | None = None
+                      ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Insert new customers, their addresses and links in one commit with generated keys.
+
+    ``feed_customers`` holds the customer columns keyed by ``external_ref``;
+    ``feed_addresses`` holds ``address_ref`` (unique), ``external_ref``,
+    ``address_type`` and the address columns. Customer and address ids
+    continue after the highest existing ones, in reference order; links join
+    the new parents through the references. Returns (customer rows, address
+    rows, link rows, change-log rows of the commit, all under one new version).
+    """
+    version = (change_log.agg(F.max("version")).collect()[0][0] or 0) + 1
+    commit_time = commit_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = F.lit(commit_time).cast("timestamp_ntz")
+    new_cust = mut.next_ids(feed_customers, customers, "customer_id", "external_ref", "customer_id")
+    new_addr = mut.next_ids(feed_addresses, addresses, "address_id", "address_ref", "address_id")
+    cust_rows = new_cust.select(*[F.col(c) if c != "modified_date" else stamp.alias(c) for c in customers.columns])
+    addr_rows = new_addr.select(*[F.col(c) if c != "modified_date" else stamp.alias(c) for c in addresses.columns])
+    links = new_addr.join(new_cust.select("external_ref", "customer_id"), "external_ref", "inner").select(
+        "customer_id", "address_id", "address_type", stamp.alias("modified_date")
+    )
+    log_rows = (
+        mut.change_rows(cust_rows.select("customer_id"), "Customer", "I", version, commit_time)
+        .unionByName(mut.change_rows(addr_rows.select("address_id"), "Address", "I", version, commit_time))
+        .unionByName(mut.change_rows(links.select("customer_id", "address_id"), "CustomerAddress", "I", version,
+                                     commit_time))
+    )
+    return cust_rows, addr_rows, links, log_rows
