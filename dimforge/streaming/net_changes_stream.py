@@ -19,9 +19,10 @@ from dimforge.sources.schemas import SOURCE_SCHEMAS
 
 def change_log_stream(spark: SparkSession, folder: str, file_glob: str = "change_log*.parquet",
                       files_per_batch: int = 1) -> DataFrame:
-    """The change-log files of ``folder`` as a stream, in arrival order."""
+    """The change-log files below ``folder`` (matching ``file_glob``) as a stream, in arrival order."""
     return (
         spark.readStream.schema(SOURCE_SCHEMAS["change_log"])
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
