@@ -264,8 +264,9 @@ def attach_entity(changes: DataFrame, entity: DataFrame, spec: EntitySpec, entit
     live = changes.where(F.col("ct_operation") != "D")
     dead = changes.where(F.col("ct_operation") == "D")
     ent = entity.select(*entity_columns)
-    joined = live.join(ent, live["ct_key"] == ent[spec.key], "left").select(
-        live["*"], *[ent[c] for c in entity_columns]
+    # Joined by column names: the change side and the entity side may share source lineage.
+    joined = live.join(ent, F.col("ct_key") == F.col(spec.key), "left").select(
+        *live.columns, *entity_columns
     )
     dead = dead.select("*", *[F.lit(None).cast(entity.schema[c].dataType).alias(c) for c in entity_columns])
     out = joined.unionByName(dead)
