@@ -20,6 +20,7 @@ from dimforge.sources.schemas import (
     PRODUCT_ENTITY_COLUMNS,
     PRODUCT_TRACKED_COLUMNS,
 )
+from dimforge.session import materialize
 from dimforge.sources.tables import SourceTables
 
 CUSTOMER = ch.EntitySpec(
@@ -110,9 +111,14 @@ def current_version(log: DataFrame) -> int | None:
 
 def change_set(src: SourceTables, spec: ch.EntitySpec, since: int | None, upto: int | None,
                extraction_time: dt.datetime, entity: DataFrame | None = None) -> DataFrame:
-    """One I, U or D per entity changed in ``(since, upto]`` with its current values."""
-    classified = ch.classify_changes(src.change_log, since, upto)
-    changes = ch.entity_changes(classified, key_map(src, spec), spec)
+    """One I, U or D per entity changed in ``(since, upto]`` with its current values.
+
+    The labelled changes and the key map are each read by every route, and the
+    per-entity changes twice (to narrow the entity build and to attach its
+    values), so each is stored once instead of being recomputed per reader.
+    """
+    classified = materialize(ch.classify_changes(src.change_log, since, upto))
+    changes = materialize(ch.entity_changes(classified, materialize(key_map(src, spec)), spec))
     if entity is None:
         entity = entity_for_keys(src, spec, changes.where(F.col("ct_operation") != "D"))
     view = entity
@@ -165,14 +171,19 @@ def change_log_high_water_query(spark: SparkSession, source_dir: str) -> DataFra
     return ch.high_water(SourceTables(spark, source_dir).change_log)
 
 
+def change_routes(src: SourceTables, spec: ch.EntitySpec, since: int | None = None,
+                  upto: int | None = None) -> DataFrame:
+    """Every (entity, route, change time) reached in ``(since, upto]``."""
+    classified = materialize(ch.classify_changes(src.change_log, since, upto))
+    return ch.route_changes(classified, materialize(key_map(src, spec)), spec)
+
+
 def customer_change_routes_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = SourceTables(spark, source_dir)
-    return ch.route_changes(ch.classify_changes(src.change_log), key_map(src, CUSTOMER), CUSTOMER)
+    return change_routes(SourceTables(spark, source_dir), CUSTOMER)
 
 
 def product_change_routes_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = SourceTables(spark, source_dir)
-    return ch.route_changes(ch.classify_changes(src.change_log), key_map(src, PRODUCT), PRODUCT)
+    return change_routes(SourceTables(spark, source_dir), PRODUCT)
 
 
 def customer_change_set_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,13 +204,13 @@ def product_initial_change_set_query(spark: SparkSession, source_dir: str) -> Da
 
 def change_fanout(src: SourceTables) -> DataFrame:
     """How many entities each classified change of a dependent table reaches (fan-out skew)."""
-    classified = ch.classify_changes(src.change_log)
+    classified = materialize(ch.classify_changes(src.change_log))
     dependent = ["Address", "CustomerAddress", "ProductCategory", "ProductModel",
                  "ProductModelProductDescription", "ProductDescription"]
     changes = classified.where(F.col("source_table").isin(*dependent)).select(*ch.ROW_KEY)
     parts = []
     for spec in (CUSTOMER, PRODUCT):
-        km = key_map(src, spec)
+        km = materialize(key_map(src, spec))
         for route in spec.routes:
             if route.source_table == spec.root_table:
                 continue

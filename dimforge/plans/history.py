@@ -70,7 +70,10 @@ def initial_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | N
     if changes is None:
         changes = initial_change_set(src, spec, now, customer_start, upto=upto)
     accepted, _ = quarantine_split(changes, "ct_key", spec)
-    return materialize(scd.history_from_inserts(accepted, entity_columns(spec)).select(*history_columns(spec)))
+    # The staged rows are stored once: numbering reads them twice (key-range
+    # statistics, then the numbered rows).
+    staged = materialize(accepted)
+    return scd.history_from_inserts(staged, entity_columns(spec)).select(*history_columns(spec))
 
 
 def created_since(src: SourceTables, spec: ch.EntitySpec, since: int | None, upto: int | None) -> DataFrame:
