@@ -30,6 +30,7 @@ def _frame(spark, table, rows):
 
 def _sources(spark, list_price: str, subcategory_name: str) -> SourceTables:
     d = Decimal
+    # All rows are made up for the test; the password fields are placeholders, not credentials.
     tables = {
         "shop_customer": [dict(customer_id=29781, name_style=False, first_name="Ann", last_name="Lee",
                                password_hash="x", password_salt="y", modified_date=T0)],
