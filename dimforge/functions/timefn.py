@@ -42,3 +42,8 @@ def local_wall_clock(now: dt.datetime | None = None, zone: str = LOCAL_ZONE) ->
 
 def ntz_lit(value: dt.datetime | None) -> Column:
     return F.lit(value).cast("timestamp_ntz")
+
+
+def add_days(ts: Column, days: int) -> Column:
+    """``ts`` plus whole days, keeping the time of day (a due date seven days on)."""
+    return F.timestamp_add("DAY", F.lit(days), ts)

@@ -292,6 +292,18 @@ def initial_change_set(entity: DataFrame, spec: EntitySpec, entity_columns: list
     )
 
 
+def batch_metadata(change_set: DataFrame) -> DataFrame:
+    """The (current version, extraction time) pair a staged change set carries.
+
+    Every row of a batch carries the same pair; taking the maximum reads it
+    deterministically from any number of rows.
+    """
+    return change_set.agg(
+        F.max("ct_current_version").alias("ct_current_version"),
+        F.max("extraction_time").alias("extraction_time"),
+    )
+
+
 def retention_trim(log: DataFrame, cutoff: Column) -> DataFrame:
     """The retained part of the log: rows committed at or after ``cutoff``."""
     return log.where(F.col("commit_time") >= cutoff)

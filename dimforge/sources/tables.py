@@ -36,6 +36,17 @@ class SourceTables:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def query(self, sql: str, tables: list[str], args: dict | None = None) -> DataFrame:
+        """Result of a parameterised SQL query over the named source tables.
+
+        Each table is registered as a temporary view under its own name, and
+        ``args`` binds named parameters (``:name``) so values never need to be
+        spliced into the text.
+        """
+        for name in tables:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(sql, args=args or {})
+
     def with_tables(self, **tables: DataFrame) -> "SourceTables":
         merged = dict(self._overrides)
         merged.update(tables)

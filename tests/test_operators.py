@@ -205,3 +205,22 @@ def test_staging_violations(spark):
     df = spark.createDataFrame([(1, "x", "abcd"), (2, None, "ab"), (2, "y", "ab"), (3, "z", "ab")], "id long, a string, b string")
     got = {r["id"]: r["violations"] for r in staging_violations(df, rules).collect()}
     assert got == {1: ["length:b"], 2: ["duplicate_key", "not_null:a"]}
+
+
+def test_parameterised_query_batch_metadata_and_due_date(spark, sf0001):
+    from dimforge.functions.timefn import add_days
+    from dimforge.sources.tables import SourceTables
+
+    src = SourceTables(spark, sf0001)
+    shipped = src.query("SELECT sales_order_id FROM order_header WHERE status = :status", ["order_header"],
+                        {"status": 5})
+    assert shipped.count() == src.order_header.where("status = 5").count()
+    staged = spark.createDataFrame(
+        [(7, dt.datetime(2024, 5, 1, 9), 1), (7, dt.datetime(2024, 5, 1, 9), 2)],
+        "ct_current_version long, extraction_time timestamp_ntz, ct_key long",
+    )
+    row = ch.batch_metadata(staged).collect()[0]
+    assert (row[0], row[1]) == (7, dt.datetime(2024, 5, 1, 9))
+    due = spark.createDataFrame([(dt.datetime(2024, 2, 26, 13, 30),)], "t timestamp_ntz").select(
+        add_days(F.col("t"), 7).alias("d")).collect()[0][0]
+    assert due == dt.datetime(2024, 3, 4, 13, 30)
