@@ -3,72 +3,114 @@
 For each probe ``(key, t)`` the answer is the version of ``key`` with
 ``effective <= t <= expiration`` and the latest (effective, surrogate key).
 
-Plan, chosen so no key's pairs are ever enumerated:
+Plan, chosen so no key's pairs are ever enumerated and no key's history has to
+fit in one task:
 
 1. Probes are reduced to distinct ``(key, t)`` points (map-side combined), so
    a key on millions of lines costs one row per distinct time.
-2. For keys whose versions do not nest (no version lies inside an earlier
-   one's span, which holds for every history the loads build), the answer is
-   the last version started at or before ``t``, provided it has not expired
-   by ``t``. That is a carry-forward over one window per key on the union of
-   versions and probe points: no join pairs at all.
-3. Keys whose versions do nest (a damaged or hand-edited history) are
-   answered exactly by an interval join restricted to those keys.
-4. The answers join back to the probes on ``(key, t)``; adaptive execution
+2. Each key's timeline is cut into fixed time buckets. A per-key pass over
+   bucket summaries (one row per bucket holding versions or probes, so its
+   size follows the time span, not the data) carries the last version started
+   in an earlier bucket into every bucket that has probes.
+3. Inside each (key, bucket), versions, probes and the carried version are
+   merged in time order and the last started version is carried forward; the
+   probe takes it unless it has expired by ``t``. This is exact whenever a
+   key's versions do not nest (no version lies inside an earlier one's span),
+   which holds for every history the loads build.
+4. Keys whose versions do nest (a damaged or hand-edited history) are found
+   the same bucketed way and answered exactly by an interval join restricted
+   to those keys.
+5. The answers join back to the probes on ``(key, t)``; adaptive execution
    broadcasts them when their measured size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.scd import EFF, EXP, SK
 
+# Width of a time bucket in days.
+BUCKET_DAYS = 32
+_EARLIEST = "0001-01-01 00:00:00"
 
-def resolve_points(points: DataFrame, versions: DataFrame, key: str, at: str, out: str) -> DataFrame:
-    """``points`` (key, at), distinct -> (key, at, out) with the valid version's key or NULL."""
-    v = versions.select(F.col(key), F.col(SK), F.col(EFF), F.col(EXP)).where(F.col(EXP) >= F.col(EFF))
-    w_prev = Window.partitionBy(key).orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
-    nested = (
-        v.withColumn("_prev_end", F.max(EXP).over(w_prev))
-        .where(F.col("_prev_end") > F.col(EXP))
-        .select(key)
-        .distinct()
+
+def _bucket(ts: Column, days: int) -> Column:
+    """Non-decreasing bucket number of a zoneless timestamp (whole days since 1970 / width)."""
+    return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(days)).cast("bigint")
+
+
+def nested_keys(versions: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Keys with a version lying inside the span of an earlier-starting version.
+
+    A version nests when the running maximum expiration of the versions
+    before it (in effective, surrogate-key order) exceeds its own. The running
+    maximum is split into the maximum over earlier buckets (a per-key window
+    over bucket summaries) and the maximum inside its bucket.
+    """
+    v = versions.withColumn("_vb", _bucket(F.col(EFF), bucket_days))
+    per_bucket = v.groupBy(key, "_vb").agg(F.max(EXP).alias("_bmax"))
+    w_prior = Window.partitionBy(key).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(key, "_vb", F.max("_bmax").over(w_prior).alias("_prior"))
+    w_in = Window.partitionBy(key, "_vb").orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
+    running = v.join(prior, [key, "_vb"], "left").withColumn(
+        "_prev_end", F.greatest(F.col("_prior"), F.max(EXP).over(w_in))
     )
-    # The common case (no key with nested versions) is checked once and then
-    # planned without the fallback branch.
-    has_nested = not nested.isEmpty()
-    if has_nested:
-        v_plain = v.join(nested, key, "left_anti")
-        p_plain = points.join(nested, key, "left_anti")
-        p_nested = points.join(nested, key, "left_semi")
-        v_nested = v.join(nested, key, "left_semi")
-    else:
-        v_plain, p_plain = v, points
-
-    # Carry-forward for keys without nesting. At equal times versions sort
-    # before probes, so a version starting exactly at t is visible at t.
-    events = v_plain.select(
-        key, F.col(EFF).alias("_t"), F.lit(0).alias("_kind"), F.col(SK).alias("_sk"),
-        F.struct(F.col(SK).alias("sk"), F.col(EXP).alias("exp")).alias("_ver"),
-    ).unionByName(
-        p_plain.select(
-            key, F.col(at).alias("_t"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_sk"),
-            F.lit(None).cast("struct<sk:bigint,exp:timestamp_ntz>").alias("_ver"),
-        )
+    return running.where(F.col("_prev_end") > F.col(EXP)).select(key).distinct()
+
+
+def _carry_forward(points: DataFrame, v: DataFrame, key: str, at: str, out: str, bucket_days: int) -> DataFrame:
+    """Carry-forward answer for keys without nested versions (bucketed per key)."""
+    ver = F.struct(F.col(SK).alias("sk"), F.col(EXP).alias("exp"))
+    v = v.withColumn("_b", _bucket(F.col(EFF), bucket_days))
+    p = points.withColumn("_b", _bucket(F.col(at), bucket_days))
+    markers = p.select(key, "_b").distinct()
+
+    # Last version of every bucket that holds versions, then carried into later probe buckets.
+    bucket_last = v.groupBy(key, "_b").agg(F.max_by(ver, F.struct(F.col(EFF), F.col(SK))).alias("_last"))
+    summary = markers.select(key, "_b", F.lit(0).alias("_kind"),
+                             F.lit(None).cast("struct<sk:bigint,exp:timestamp_ntz>").alias("_last")) \
+        .unionByName(bucket_last.select(key, "_b", F.lit(1).alias("_kind"), "_last"))
+    w_sum = Window.partitionBy(key).orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = summary.withColumn("_in", F.last("_last", ignorenulls=True).over(w_sum)) \
+        .where((F.col("_kind") == 0) & F.col("_in").isNotNull()).select(key, "_b", "_in")
+
+    # Inside each probe bucket: the carried version first, then versions and probes in time order.
+    in_bucket = v.join(markers, [key, "_b"], "left_semi")
+    events = (
+        carried.select(key, "_b", F.lit(_EARLIEST).cast("timestamp_ntz").alias("_t"), F.lit(0).alias("_kind"),
+                       F.lit(None).cast("bigint").alias("_sk"), F.col("_in").alias("_ver"))
+        .unionByName(in_bucket.select(key, "_b", F.col(EFF).alias("_t"), F.lit(0).alias("_kind"),
+                                      F.col(SK).alias("_sk"), ver.alias("_ver")))
+        .unionByName(p.select(key, "_b", F.col(at).alias("_t"), F.lit(1).alias("_kind"),
+                              F.lit(None).cast("bigint").alias("_sk"),
+                              F.lit(None).cast("struct<sk:bigint,exp:timestamp_ntz>").alias("_ver")))
     )
-    w = Window.partitionBy(key).orderBy("_t", "_kind", "_sk").rowsBetween(Window.unboundedPreceding, 0)
-    carried = events.withColumn("_cand", F.last("_ver", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-    plain = carried.select(
+    # At equal times versions sort before probes, so a version starting exactly at t is visible at t.
+    w = Window.partitionBy(key, "_b").orderBy("_t", "_kind", F.col("_sk").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    cand = events.withColumn("_cand", F.last("_ver", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    return cand.select(
         key, F.col("_t").alias(at),
         F.when(F.col("_cand.exp") >= F.col("_t"), F.col("_cand.sk")).alias(out),
     )
 
-    if not has_nested:
-        return plain
-    # Exact interval join for keys with nested versions only.
-    vn = v_nested.select(
+
+def resolve_points(points: DataFrame, versions: DataFrame, key: str, at: str, out: str,
+                   bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """``points`` (key, at), distinct -> (key, at, out) with the valid version's key or NULL."""
+    # Inverted rows (expiration before effective) can never be valid at any time.
+    v = versions.select(F.col(key), F.col(SK), F.col(EFF), F.col(EXP)).where(F.col(EXP) >= F.col(EFF))
+    nested = nested_keys(v, key, bucket_days)
+    # The common case (no key with nested versions) is checked once and then
+    # planned without the fallback branch.
+    if nested.isEmpty():
+        return _carry_forward(points, v, key, at, out, bucket_days)
+    plain = _carry_forward(points.join(nested, key, "left_anti"), v.join(nested, key, "left_anti"),
+                           key, at, out, bucket_days)
+    p_nested = points.join(nested, key, "left_semi")
+    vn = v.join(nested, key, "left_semi").select(
         F.col(key).alias("_vkey"), F.col(SK).alias("_vsk"), F.col(EFF).alias("_veff"), F.col(EXP).alias("_vexp")
     )
     pairs = p_nested.join(
@@ -78,8 +120,9 @@ def resolve_points(points: DataFrame, versions: DataFrame, key: str, at: str, ou
     return plain.unionByName(exact)
 
 
-def point_in_time_key(probes: DataFrame, versions: DataFrame, key: str, at: str, out: str) -> DataFrame:
+def point_in_time_key(probes: DataFrame, versions: DataFrame, key: str, at: str, out: str,
+                      bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Add column ``out``: the surrogate key of ``key``'s version valid at ``at`` (NULL if none)."""
     points = probes.select(key, at).where(F.col(key).isNotNull() & F.col(at).isNotNull()).distinct()
-    answers = resolve_points(points, versions, key, at, out)
+    answers = resolve_points(points, versions, key, at, out, bucket_days)
     return probes.join(answers, [key, at], "left")

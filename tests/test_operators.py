@@ -169,14 +169,40 @@ def test_point_in_time_matches_brute_force_including_nested(spark):
     vdf = spark.createDataFrame(versions, "surrogate_key long, k long, row_effective_date timestamp_ntz, row_expiration_date timestamp_ntz")
     probes = [(k, d(n)) for k in (1, 2, 3, 4) for n in (0, 4, 5, 8, 9, 10, 15, 20, 25, 40)]
     pdf = spark.createDataFrame(probes + [(None, d(1)), (1, None)], "k long, t timestamp_ntz")
-    got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk").collect()}
     want = _brute_asof([(s, k, e, x) for s, k, e, x in versions], probes)
-    for key, value in want.items():
-        assert got[key] == value, key
-    assert got[(None, d(1))] is None and got[(1, None)] is None
-    assert got[(1, d(10))] == 2      # boundary: the newer version
-    assert got[(1, d(20))] == 2      # at the delete: the closed version
-    assert got[(1, d(25))] is None
+    # Narrow time buckets make versions carry across bucket edges.
+    for width in (1, 3, 32):
+        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width).collect()}
+        for key, value in want.items():
+            assert got[key] == value, (width, key)
+        assert got[(None, d(1))] is None and got[(1, None)] is None
+        assert got[(1, d(10))] == 2      # boundary: the newer version
+        assert got[(1, d(20))] == 2      # at the delete: the closed version
+        assert got[(1, d(25))] is None
+
+
+def test_point_in_time_random_histories_match_brute_force(spark):
+    rnd = random.Random(11)
+
+    def d(n):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(hours=n)
+
+    versions, sk = [], 0
+    for k in range(1, 9):
+        t = rnd.randint(0, 50)
+        for _ in range(rnd.randint(1, 12)):
+            sk += 1
+            span = rnd.choice([0, 5, 24, 100, 400])
+            end = OPEN if rnd.random() < 0.15 else d(t + span)
+            versions.append((sk, k, d(t), end))
+            t = t + span if rnd.random() < 0.7 else t + rnd.randint(-30, 60)
+    probes = sorted({(rnd.randint(1, 9), d(rnd.randint(-10, 2000))) for _ in range(400)})
+    vdf = spark.createDataFrame(versions, "surrogate_key long, k long, row_effective_date timestamp_ntz, row_expiration_date timestamp_ntz")
+    pdf = spark.createDataFrame(probes, "k long, t timestamp_ntz")
+    want = _brute_asof(versions, probes)
+    for width in (1, 5):
+        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width).collect()}
+        assert got == want
 
 
 def test_allocation_golden_values(spark):
