@@ -26,37 +26,21 @@ fit in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.operators import scd
 from dimforge.operators.scd import EFF, EXP, SK
 
-# Width of a time bucket in days.
-BUCKET_DAYS = 32
+BUCKET_DAYS = scd.BUCKET_DAYS
 _EARLIEST = "0001-01-01 00:00:00"
-
-
-def _bucket(ts: Column, days: int) -> Column:
-    """Non-decreasing bucket number of a zoneless timestamp (whole days since 1970 / width)."""
-    return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(days)).cast("bigint")
+_bucket = scd.time_bucket
 
 
 def nested_keys(versions: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
-    """Keys with a version lying inside the span of an earlier-starting version.
-
-    A version nests when the running maximum expiration of the versions
-    before it (in effective, surrogate-key order) exceeds its own. The running
-    maximum is split into the maximum over earlier buckets (a per-key window
-    over bucket summaries) and the maximum inside its bucket.
-    """
-    v = versions.withColumn("_vb", _bucket(F.col(EFF), bucket_days))
-    per_bucket = v.groupBy(key, "_vb").agg(F.max(EXP).alias("_bmax"))
-    w_prior = Window.partitionBy(key).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_bucket.select(key, "_vb", F.max("_bmax").over(w_prior).alias("_prior"))
-    w_in = Window.partitionBy(key, "_vb").orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
-    running = v.join(prior, [key, "_vb"], "left").withColumn(
-        "_prev_end", F.greatest(F.col("_prior"), F.max(EXP).over(w_in))
-    )
+    """Keys with a version lying inside the span of an earlier-starting version:
+    the running maximum expiration before it exceeds its own."""
+    running = scd.with_previous_end(versions, key, bucket_days)
     return running.where(F.col("_prev_end") > F.col(EXP)).select(key).distinct()
 
 

@@ -176,14 +176,42 @@ def valid_at(df: DataFrame, key: str, at: Column) -> DataFrame:
     return valid.join(best, (valid[key] == best[key]) & (valid[SK] == best["_best"]), "left_semi")
 
 
-def interval_problems(history: DataFrame, key: str) -> DataFrame:
+# Width of the time buckets that split one key's versions across tasks, in days.
+BUCKET_DAYS = 32
+
+
+def time_bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:
+    """Non-decreasing bucket number of a zoneless timestamp (whole days since 1970 / width)."""
+    return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(days)).cast("bigint")
+
+
+def with_previous_end(versions: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """Add ``_prev_end``: the latest expiration among a key's versions that sort
+    before each row (by effective date, then surrogate key).
+
+    The running maximum is split into the maximum over earlier time buckets
+    (a per-key window over one summary row per bucket, so its size follows the
+    time span, not the data) and the running maximum inside the row's bucket,
+    so a key with a very long history is spread over many tasks.
+    """
+    v = versions.withColumn("_vb", time_bucket(F.col(EFF), bucket_days))
+    per_bucket = v.groupBy(key, "_vb").agg(F.max(EXP).alias("_bmax"))
+    w_prior = Window.partitionBy(key).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(key, "_vb", F.max("_bmax").over(w_prior).alias("_prior"))
+    w_in = Window.partitionBy(key, "_vb").orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
+    return v.join(prior, [key, "_vb"], "left").withColumn(
+        "_prev_end", F.greatest(F.col("_prior"), F.max(EXP).over(w_in))
+    ).drop("_vb", "_prior")
+
+
+def interval_problems(history: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """(business key, problem) for broken version intervals.
 
     'open_rows': more than one open row; 'inverted': expiration before
     effective date; 'overlap': two half-open spans [effective, expiration)
     share an instant; 'flag': current flag not true exactly on open rows.
     Overlap is found by comparing each row with the running maximum end of
-    the rows before it in start order.
+    the rows before it in start order (``with_previous_end``).
     """
     h = history.select(key, SK, EFF, EXP, CUR)
     open_rows = (
@@ -195,9 +223,8 @@ def interval_problems(history: DataFrame, key: str) -> DataFrame:
         ~F.coalesce(F.col(CUR), F.lit(False)).eqNullSafe(F.col(EXP) == open_end())
     ).select(key, F.lit("flag").alias("problem"))
     spans = h.where(F.col(EXP) > F.col(EFF))
-    w = Window.partitionBy(key).orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
     overlap = (
-        spans.withColumn("_prev_end", F.max(EXP).over(w))
+        with_previous_end(spans, key, bucket_days)
         .where(F.col("_prev_end") > F.col(EFF))
         .select(key, F.lit("overlap").alias("problem"))
     )

@@ -250,3 +250,38 @@ def test_parameterised_query_batch_metadata_and_due_date(spark, sf0001):
     due = spark.createDataFrame([(dt.datetime(2024, 2, 26, 13, 30),)], "t timestamp_ntz").select(
         add_days(F.col("t"), 7).alias("d")).collect()[0][0]
     assert due == dt.datetime(2024, 3, 4, 13, 30)
+
+
+def test_interval_problems_match_brute_force(spark):
+    rnd = random.Random(5)
+
+    def d(n):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+
+    rows, sk = [], 0
+    for k in range(1, 12):
+        t = rnd.randint(0, 40)
+        for i in range(rnd.randint(1, 8)):
+            sk += 1
+            span = rnd.choice([3, 10, 40, 90])
+            last = i == 0 or rnd.random() < 0.2
+            end = OPEN if last and rnd.random() < 0.5 else d(t + span)
+            rows.append((sk, k, d(t), end, end == OPEN if rnd.random() < 0.95 else end != OPEN))
+            t = t + span if rnd.random() < 0.75 else t + rnd.randint(-20, 30)
+    hist = spark.createDataFrame(rows, "surrogate_key long, k long, row_effective_date timestamp_ntz, "
+                                       "row_expiration_date timestamp_ntz, row_current_flag boolean")
+    want = set()
+    for k in {r[1] for r in rows}:
+        mine = [r for r in rows if r[1] == k]
+        if sum(1 for r in mine if r[3] == OPEN) > 1:
+            want.add((k, "open_rows"))
+        if any(r[3] < r[2] for r in mine):
+            want.add((k, "inverted"))
+        if any(r[4] != (r[3] == OPEN) for r in mine):
+            want.add((k, "flag"))
+        spans = [r for r in mine if r[3] > r[2]]
+        if any(a[0] != b[0] and a[2] < b[3] and b[2] < a[3] for a in spans for b in spans):
+            want.add((k, "overlap"))
+    for width in (1, 32):
+        got = {(r["k"], r["problem"]) for r in scd.interval_problems(hist, "k", width).collect()}
+        assert got == want
