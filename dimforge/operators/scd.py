@@ -185,15 +185,19 @@ def time_bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:
     return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(days)).cast("bigint")
 
 
-def with_previous_end(versions: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+def with_previous_end(versions: DataFrame, key: str, bucket_days: int | None = BUCKET_DAYS) -> DataFrame:
     """Add ``_prev_end``: the latest expiration among a key's versions that sort
     before each row (by effective date, then surrogate key).
 
-    The running maximum is split into the maximum over earlier time buckets
-    (a per-key window over one summary row per bucket, so its size follows the
-    time span, not the data) and the running maximum inside the row's bucket,
-    so a key with a very long history is spread over many tasks.
+    With ``bucket_days``, the running maximum is split into the maximum over
+    earlier time buckets (a per-key window over one summary row per bucket, so
+    its size follows the time span, not the data) and the running maximum
+    inside the row's bucket, so a key with a very long history is spread over
+    many tasks. With None, one window per key is used (for keys of bounded size).
     """
+    if bucket_days is None:
+        w = Window.partitionBy(key).orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
+        return versions.withColumn("_prev_end", F.max(EXP).over(w))
     v = versions.withColumn("_vb", time_bucket(F.col(EFF), bucket_days))
     per_bucket = v.groupBy(key, "_vb").agg(F.max(EXP).alias("_bmax"))
     w_prior = Window.partitionBy(key).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
@@ -204,7 +208,14 @@ def with_previous_end(versions: DataFrame, key: str, bucket_days: int = BUCKET_D
     ).drop("_vb", "_prior")
 
 
-def interval_problems(history: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the most frequent key (0 for an empty frame); one small aggregate."""
+    row = df.groupBy(key).count().agg(F.max("count")).collect()[0][0]
+    return row or 0
+
+
+def interval_problems(history: DataFrame, key: str, bucket_days: int | None = BUCKET_DAYS,
+                      max_rows_per_key: int = 1_000_000) -> DataFrame:
     """(business key, problem) for broken version intervals.
 
     'open_rows': more than one open row; 'inverted': expiration before
@@ -223,6 +234,9 @@ def interval_problems(history: DataFrame, key: str, bucket_days: int = BUCKET_DA
         ~F.coalesce(F.col(CUR), F.lit(False)).eqNullSafe(F.col(EXP) == open_end())
     ).select(key, F.lit("flag").alias("problem"))
     spans = h.where(F.col(EXP) > F.col(EFF))
+    # Keys of bounded size keep one window per key; larger ones are split by time bucket.
+    if bucket_days is not None and largest_group(spans, key) <= max_rows_per_key:
+        bucket_days = None
     overlap = (
         with_previous_end(spans, key, bucket_days)
         .where(F.col("_prev_end") > F.col(EFF))

@@ -170,9 +170,9 @@ def test_point_in_time_matches_brute_force_including_nested(spark):
     probes = [(k, d(n)) for k in (1, 2, 3, 4) for n in (0, 4, 5, 8, 9, 10, 15, 20, 25, 40)]
     pdf = spark.createDataFrame(probes + [(None, d(1)), (1, None)], "k long, t timestamp_ntz")
     want = _brute_asof([(s, k, e, x) for s, k, e, x in versions], probes)
-    # Narrow time buckets make versions carry across bucket edges.
-    for width in (1, 3, 32):
-        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width).collect()}
+    # Narrow time buckets (forced on by a zero size bound) and the plain per-key plan.
+    for width, bound in ((1, 0), (3, 0), (32, 0), (32, 10**6)):
+        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width, bound).collect()}
         for key, value in want.items():
             assert got[key] == value, (width, key)
         assert got[(None, d(1))] is None and got[(1, None)] is None
@@ -200,8 +200,8 @@ def test_point_in_time_random_histories_match_brute_force(spark):
     vdf = spark.createDataFrame(versions, "surrogate_key long, k long, row_effective_date timestamp_ntz, row_expiration_date timestamp_ntz")
     pdf = spark.createDataFrame(probes, "k long, t timestamp_ntz")
     want = _brute_asof(versions, probes)
-    for width in (1, 5):
-        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width).collect()}
+    for width, bound in ((1, 0), (5, 0), (32, 10**6)):
+        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width, bound).collect()}
         assert got == want
 
 
@@ -282,6 +282,6 @@ def test_interval_problems_match_brute_force(spark):
         spans = [r for r in mine if r[3] > r[2]]
         if any(a[0] != b[0] and a[2] < b[3] and b[2] < a[3] for a in spans for b in spans):
             want.add((k, "overlap"))
-    for width in (1, 32):
-        got = {(r["k"], r["problem"]) for r in scd.interval_problems(hist, "k", width).collect()}
+    for width, bound in ((1, 0), (32, 0), (32, 10**6)):
+        got = {(r["k"], r["problem"]) for r in scd.interval_problems(hist, "k", width, bound).collect()}
         assert got == want
