@@ -220,6 +220,14 @@ def order_stage_violations_query(spark: SparkSession, source_dir: str) -> DataFr
     return shipped_order_violations(order_header_entity(SourceTables(spark, source_dir)))
 
 
+def sales_fact_on_loaded_history_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows resolved against the histories after the last sync window is loaded,
+    so lines dated after a change land on the newer versions."""
+    src = SourceTables(spark, source_dir)
+    cust, prod = replayed_history(src, CUSTOMER), replayed_history(src, PRODUCT)
+    return build_facts(order_header_entity(src), src.order_line, cust, prod).facts
+
+
 def order_charge_allocation_query(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     return order_charge_allocation(src.order_header, src.order_line)

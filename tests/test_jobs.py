@@ -104,3 +104,21 @@ def test_replayed_histories_have_sound_intervals(spark, sf0001):
     assert problems.where(F.col("problem") == "flag").isEmpty()
     assert cust.select("surrogate_key").distinct().count() == cust.count()
     assert prod.select("surrogate_key").distinct().count() == prod.count()
+
+
+def test_facts_on_loaded_history_take_the_version_valid_at_order_date(spark, sf0001):
+    from dimforge.plans.facts import sales_fact_on_loaded_history_query
+
+    src = SourceTables(spark, sf0001)
+    facts = sales_fact_on_loaded_history_query(spark, sf0001).select(
+        "sales_order_detail_id", "product_id", "order_date", "product_sk").collect()
+    versions = replayed_history(src, cs.PRODUCT).select(
+        "surrogate_key", "product_id", "row_effective_date", "row_expiration_date").collect()
+    by_product = {}
+    for v in versions:
+        by_product.setdefault(v["product_id"], []).append(v)
+    assert facts
+    for f in facts:
+        valid = [(v["row_effective_date"], v["surrogate_key"]) for v in by_product.get(f["product_id"], [])
+                 if v["row_effective_date"] <= f["order_date"] <= v["row_expiration_date"]]
+        assert valid and max(valid)[1] == f["product_sk"], f
