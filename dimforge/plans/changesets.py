@@ -306,3 +306,70 @@ FROM change_log WHERE version IS NOT NULL GROUP BY version
 CHANGE_LOG_HIGH_WATER_SQL = """
 SELECT max(version) AS current_version, arg_max(commit_time, version) AS commit_time FROM change_log
 """
+
+
+def _routes_sql(key_map_sql: str, parts: list[str]) -> str:
+    return (
+        "WITH c AS (" + CLASSIFIED_CHANGES_SQL + "), km AS (" + key_map_sql + ")\n"
+        "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+    )
+
+
+def _tracked_list(cols: list[str]) -> str:
+    return "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+
+
+# Reference SQL (DuckDB) for change routing: every (entity, route, change time) reached.
+CUSTOMER_CHANGE_ROUTES_SQL = _routes_sql(ent.CUSTOMER_KEY_MAP_SQL, [
+    "SELECT km.customer_id, 'customer' AS route, c.ct_last_mod_time FROM c JOIN km ON km.customer_id = c.customer_id "
+    "WHERE c.source_table = 'Customer' AND (c.changed_columns IS NULL OR "
+    f"len(list_intersect(c.changed_columns, {_tracked_list(CUSTOMER_TRACKED_COLUMNS)})) > 0)",
+    "SELECT km.customer_id, 'address', c.ct_last_mod_time FROM c JOIN km ON km.address_id = c.address_id "
+    "WHERE c.source_table = 'Address'",
+    "SELECT km.customer_id, 'link', c.ct_last_mod_time FROM c JOIN km "
+    "ON km.customer_id = c.customer_id AND km.address_id = c.address_id WHERE c.source_table = 'CustomerAddress'",
+])
+
+PRODUCT_CHANGE_ROUTES_SQL = _routes_sql(ent.PRODUCT_KEY_MAP_SQL, [
+    "SELECT km.product_id, 'product' AS route, c.ct_last_mod_time FROM c JOIN km ON km.product_id = c.product_id "
+    "WHERE c.source_table = 'Product' AND (c.changed_columns IS NULL OR "
+    f"len(list_intersect(c.changed_columns, {_tracked_list(PRODUCT_TRACKED_COLUMNS)})) > 0)",
+    "SELECT km.product_id, 'subcategory', c.ct_last_mod_time FROM c JOIN km "
+    "ON km.product_subcategory_id = c.product_category_id WHERE c.source_table = 'ProductCategory'",
+    "SELECT km.product_id, 'category', c.ct_last_mod_time FROM c JOIN km "
+    "ON km.product_category_id = c.product_category_id WHERE c.source_table = 'ProductCategory'",
+    "SELECT km.product_id, 'model', c.ct_last_mod_time FROM c JOIN km "
+    "ON km.product_model_id = c.product_model_id WHERE c.source_table = 'ProductModel'",
+    "SELECT km.product_id, 'model_description_link', c.ct_last_mod_time FROM c JOIN km "
+    "ON km.product_model_id = c.product_model_id AND km.product_description_id = c.product_description_id "
+    "WHERE c.source_table = 'ProductModelProductDescription'",
+    "SELECT km.product_id, 'description', c.ct_last_mod_time FROM c JOIN km "
+    "ON km.product_description_id = c.product_description_id WHERE c.source_table = 'ProductDescription'",
+])
+
+_KEYS = "source_table, customer_id, address_id, product_id, product_category_id, product_model_id, product_description_id"
+_D = ", ".join(f"d.{k.strip()}" for k in _KEYS.split(","))
+
+CHANGE_FANOUT_REPORT_SQL = (
+    "WITH c AS (" + CLASSIFIED_CHANGES_SQL + "), ck AS (" + ent.CUSTOMER_KEY_MAP_SQL + "), pk AS ("
+    + ent.PRODUCT_KEY_MAP_SQL + "),\n"
+    "d AS (SELECT " + _KEYS + " FROM c WHERE source_table IN ('Address', 'CustomerAddress', 'ProductCategory', "
+    "'ProductModel', 'ProductModelProductDescription', 'ProductDescription')),\n"
+    "r AS (\n"
+    f"  SELECT {_D}, ck.customer_id AS e FROM d JOIN ck ON d.source_table = 'Address' AND ck.address_id = d.address_id\n"
+    f"  UNION ALL SELECT {_D}, ck.customer_id FROM d JOIN ck ON d.source_table = 'CustomerAddress' "
+    "AND ck.customer_id = d.customer_id AND ck.address_id = d.address_id\n"
+    f"  UNION ALL SELECT {_D}, pk.product_id FROM d JOIN pk ON d.source_table = 'ProductCategory' "
+    "AND pk.product_subcategory_id = d.product_category_id\n"
+    f"  UNION ALL SELECT {_D}, pk.product_id FROM d JOIN pk ON d.source_table = 'ProductCategory' "
+    "AND pk.product_category_id = d.product_category_id\n"
+    f"  UNION ALL SELECT {_D}, pk.product_id FROM d JOIN pk ON d.source_table = 'ProductModel' "
+    "AND pk.product_model_id = d.product_model_id\n"
+    f"  UNION ALL SELECT {_D}, pk.product_id FROM d JOIN pk ON d.source_table = 'ProductModelProductDescription' "
+    "AND pk.product_model_id = d.product_model_id AND pk.product_description_id = d.product_description_id\n"
+    f"  UNION ALL SELECT {_D}, pk.product_id FROM d JOIN pk ON d.source_table = 'ProductDescription' "
+    "AND pk.product_description_id = d.product_description_id\n"
+    "  UNION ALL SELECT " + _D + ", NULL FROM d\n"
+    ")\n"
+    "SELECT " + _KEYS + ", count(DISTINCT e) AS reached FROM r GROUP BY ALL"
+)

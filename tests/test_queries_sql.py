@@ -11,6 +11,9 @@ from tests.conftest import assert_same_rows
 CASES = [
     (changesets.net_changes_query, changesets.NET_CHANGES_SQL),
     (changesets.classified_changes_query, changesets.CLASSIFIED_CHANGES_SQL),
+    (changesets.customer_change_routes_query, changesets.CUSTOMER_CHANGE_ROUTES_SQL),
+    (changesets.product_change_routes_query, changesets.PRODUCT_CHANGE_ROUTES_SQL),
+    (changesets.change_fanout_query, changesets.CHANGE_FANOUT_REPORT_SQL),
     (changesets.tracked_column_count_query, changesets.TRACKED_COLUMN_COUNT_SQL),
     (changesets.version_commit_time_query, changesets.VERSION_COMMIT_TIME_SQL),
     (changesets.change_log_high_water_query, changesets.CHANGE_LOG_HIGH_WATER_SQL),
