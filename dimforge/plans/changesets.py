@@ -373,3 +373,36 @@ CHANGE_FANOUT_REPORT_SQL = (
     ")\n"
     "SELECT " + _KEYS + ", count(DISTINCT e) AS reached FROM r GROUP BY ALL"
 )
+
+
+def _change_set_sql(key: str, root_table: str, routes_sql: str, entity_sql: str, columns: list[str]) -> str:
+    """Reference SQL of a change set over (``{since}``, ``{upto}``] with extraction time ``{extraction_time}``
+    (placeholders filled with ``str.format``)."""
+    window = "FROM change_log WHERE version > {since} AND version <= {upto}"
+    classified = CLASSIFIED_CHANGES_SQL.replace("FROM change_log", window)
+    routes = routes_sql.replace("WITH c AS (" + CLASSIFIED_CHANGES_SQL + ")", "WITH c AS (" + classified + ")")
+    cols = ", ".join(f"e.{c}" for c in columns)
+    nulls = ", ".join(f"NULL AS {c}" for c in columns)
+    return (
+        "WITH c AS (" + classified + "),\n"
+        f"root AS (SELECT {key} AS ct_key, ct_operation, ct_insertion_time, ct_last_mod_time FROM c "
+        f"WHERE source_table = '{root_table}' AND ct_operation IN ('I', 'D')),\n"
+        "r AS (" + routes + "),\n"
+        f"upd AS (SELECT {key} AS ct_key, 'U' AS ct_operation, CAST(NULL AS TIMESTAMP) AS ct_insertion_time, "
+        f"max(ct_last_mod_time) AS ct_last_mod_time FROM r WHERE {key} NOT IN (SELECT ct_key FROM root) GROUP BY 1),\n"
+        "ch AS (SELECT * FROM root UNION ALL SELECT * FROM upd),\n"
+        "e AS (" + entity_sql + ")\n"
+        "SELECT CAST({upto} AS BIGINT) AS ct_current_version, TIMESTAMP '{extraction_time}' AS extraction_time, "
+        f"ch.ct_key, ch.ct_operation, ch.ct_insertion_time, ch.ct_last_mod_time, {cols}\n"
+        f"FROM ch LEFT JOIN e ON e.{key} = ch.ct_key WHERE ch.ct_operation <> 'D'\n"
+        "UNION ALL\n"
+        "SELECT CAST({upto} AS BIGINT), TIMESTAMP '{extraction_time}', ct_key, ct_operation, ct_insertion_time, "
+        f"ct_last_mod_time, {nulls} FROM ch WHERE ct_operation = 'D'"
+    )
+
+
+# Reference SQL templates (DuckDB) for the customer and product change sets.
+CUSTOMER_CHANGE_SET_SQL = _change_set_sql("customer_id", "Customer", CUSTOMER_CHANGE_ROUTES_SQL,
+                                          ent.CUSTOMER_ENTITY_SQL, CUSTOMER_ENTITY_COLUMNS)
+PRODUCT_CHANGE_SET_SQL = _change_set_sql("product_id", "Product", PRODUCT_CHANGE_ROUTES_SQL,
+                                         ent.PRODUCT_ENTITY_SQL, PRODUCT_ENTITY_COLUMNS)

@@ -51,3 +51,21 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("spec,template", [
+    (changesets.CUSTOMER, changesets.CUSTOMER_CHANGE_SET_SQL),
+    (changesets.PRODUCT, changesets.PRODUCT_CHANGE_SET_SQL),
+], ids=["customer", "product"])
+def test_change_set_matches_sql(spark, sf001, spec, template):
+    import datetime as dt
+
+    from dimforge.sources.tables import SourceTables
+
+    src = SourceTables(spark, sf001)
+    since = changesets.last_sync_version(src.sync_log, spec.pipeline)
+    upto = changesets.current_version(src.change_log)
+    at = dt.datetime(2025, 1, 2, 3, 4, 5)
+    got = changesets.change_set(src, spec, since, upto, at)
+    sql = template.format(since=since, upto=upto, extraction_time=at.isoformat(sep=" "))
+    assert_same_rows(got, sf001, sql)
