@@ -25,7 +25,13 @@ from dimforge.plans.changesets import (
     initial_change_set,
     last_sync_version,
 )
-from dimforge.sources.schemas import CUSTOMER_STAGING_RULES, PRODUCT_STAGING_RULES
+from dimforge.plans import entities as ent_sql
+from dimforge.sources.schemas import (
+    CUSTOMER_ENTITY_COLUMNS,
+    CUSTOMER_STAGING_RULES,
+    PRODUCT_ENTITY_COLUMNS,
+    PRODUCT_STAGING_RULES,
+)
 from dimforge.session import materialize
 from dimforge.sources.tables import SourceTables
 
@@ -228,3 +234,22 @@ WITH md AS (
 SELECT product_id, list_sort(list_distinct(list(rule))) AS violations
 FROM v WHERE rule IS NOT NULL GROUP BY product_id
 """
+
+
+def _initial_history_sql(key: str, entity_sql: str, violations_sql: str, columns: list[str], effective: str) -> str:
+    cols = ", ".join(columns)
+    return (
+        "WITH e AS (" + entity_sql + "), v AS (" + violations_sql + ")\n"
+        f"SELECT row_number() OVER (ORDER BY {key}) AS surrogate_key, {cols}, {effective} AS row_effective_date, "
+        "TIMESTAMP '9999-12-31 00:00:00' AS row_expiration_date, true AS row_current_flag\n"
+        f"FROM e WHERE {key} NOT IN (SELECT {key} FROM v)"
+    )
+
+
+# Reference SQL (DuckDB) for the first-load histories of the current snapshot.
+CUSTOMER_INITIAL_HISTORY_SQL = _initial_history_sql(
+    "customer_id", ent_sql.CUSTOMER_ENTITY_SQL, CUSTOMER_STAGE_VIOLATIONS_SQL, CUSTOMER_ENTITY_COLUMNS,
+    "TIMESTAMP '1900-01-01 00:00:00'")
+PRODUCT_INITIAL_HISTORY_SQL = _initial_history_sql(
+    "product_id", ent_sql.PRODUCT_ENTITY_SQL, PRODUCT_STAGE_VIOLATIONS_SQL, PRODUCT_ENTITY_COLUMNS,
+    "sell_start_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimforge.plans import changesets, entities, facts, history, reports, source_changes, source_ops
+from dimforge.plans import changesets, entities, facts, history, jobs, reports, source_changes, source_ops
 from dimforge.streaming import net_changes_stream
 from tests.conftest import assert_same_rows
 
@@ -26,6 +26,8 @@ CASES = [
     (entities.product_key_map_query, entities.PRODUCT_KEY_MAP_SQL),
     (history.customer_stage_violations_query, history.CUSTOMER_STAGE_VIOLATIONS_SQL),
     (history.product_stage_violations_query, history.PRODUCT_STAGE_VIOLATIONS_SQL),
+    (jobs.customer_history_initial_load_query, history.CUSTOMER_INITIAL_HISTORY_SQL),
+    (jobs.product_history_initial_load_query, history.PRODUCT_INITIAL_HISTORY_SQL),
     (facts.order_subtotal_repair_query, facts.ORDER_SUBTOTAL_REPAIR_SQL),
     (facts.sales_fact_build_query, facts.SALES_FACT_BUILD_SQL),
     (facts.fact_rejected_orders_query, facts.FACT_REJECTED_ORDERS_SQL),
