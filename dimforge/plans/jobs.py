@@ -180,11 +180,13 @@ def loaded_order_ids(wh: Warehouse, src: SourceTables) -> DataFrame:
 
 def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: DataFrame,
                           product_history: DataFrame, run_id: str | None = None,
-                          now: dt.datetime | None = None) -> LoadResult:
+                          now: dt.datetime | None = None, strict_staging: bool = False) -> LoadResult:
     """Load shipped orders not yet in the fact; a rerun adds nothing.
 
     Headers and lines of the work list are extracted with semi joins, landed,
-    read back with the staging types and checked; orders failing a rule are
+    read back with the staging types and checked. Staging-rule violations are
+    written as a report; with ``strict_staging`` they also reject their orders.
+    Orders breaking a fact rule (no line, zero subtotal, unresolved key) are
     rejected whole with their reasons and stay on the work list.
     """
     run_id = run_id or new_run_id()
@@ -205,25 +207,31 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
         return LoadResult(ORDER_PIPELINE, run_id, None, skipped=True, extras={"drift": drift})
     bad_heads = staging_violations(heads, ORDER_HEADER_STAGING_RULES, "sales_order_id")
     bad_lines = staging_violations(lines, ORDER_LINE_STAGING_RULES, "sales_order_detail_id")
-    build = build_facts(heads, lines, customer_history, product_history)
-    staged_rejects = (
+    staged = (
         bad_heads.select("sales_order_id", F.col("violations").alias("reasons"))
         .unionByName(
             lines.join(bad_lines, "sales_order_detail_id", "left_semi")
             .select("sales_order_id", F.array(F.lit("invalid_line")).alias("reasons"))
         )
     )
-    rejected = build.rejected.unionByName(staged_rejects).groupBy("sales_order_id").agg(
+    wh.write_table(staged, "quarantine", "sales_orders", run_id)
+    build = build_facts(heads, lines, customer_history, product_history)
+    rejected = build.rejected.unionByName(staged) if strict_staging else build.rejected
+    rejected = rejected.groupBy("sales_order_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons")))).alias("reasons")
     )
-    facts = build.facts.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti").select(*FACT_COLUMNS)
+    facts = build.facts
+    if strict_staging:
+        facts = facts.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti")
+    facts = facts.select(*FACT_COLUMNS)
     broken = foreign_key_violations(facts, customer_history, product_history)
     if not broken.isEmpty():
         raise LoadRefused("fact rows would reference surrogate keys missing from the histories")
     wh.write_table(rejected, "rejects", "sales_orders", run_id)
     out = wh.write_table(facts, "fact", f"run_id={run_id}")
     wh.log_run(ORDER_PIPELINE, run_id, None, local_now, out)
-    return LoadResult(ORDER_PIPELINE, run_id, wh.read_table(out), extras={"drift": drift, "rejected": rejected})
+    return LoadResult(ORDER_PIPELINE, run_id, wh.read_table(out),
+                      extras={"drift": drift, "rejected": rejected, "staging_violations": staged})
 
 
 def fact_table(wh: Warehouse) -> DataFrame | None:

@@ -31,6 +31,7 @@ CASES = [
     (facts.order_subtotal_repair_query, facts.ORDER_SUBTOTAL_REPAIR_SQL),
     (facts.sales_fact_build_query, facts.SALES_FACT_BUILD_SQL),
     (facts.fact_rejected_orders_query, facts.FACT_REJECTED_ORDERS_SQL),
+    (jobs.sales_fact_incremental_load_query, facts.SALES_FACT_INCREMENTAL_LOAD_SQL),
     (source_changes.reprice_model_products_query, source_ops.REPRICE_MODEL_PRODUCTS_SQL),
     (source_ops.customers_without_orders_query, source_ops.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (source_ops.prune_idle_customers_query, source_ops.PRUNE_IDLE_CUSTOMERS_SQL),
