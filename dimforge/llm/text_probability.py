@@ -20,6 +20,8 @@ from dimforge.llm.scratch import Scratch
 from dimforge.llm.words import mix, word_hashes, words
 
 ORDER = 5
+#: A context seen less often predicts worse than a shorter one, so the model starts below it.
+SUPPORT = 8
 END = b"\n"
 #: Bytes and hashes handled at once, so that memory does not follow the length of a text.
 SLICE = 1 << 20
@@ -134,8 +136,9 @@ class MatchingModel:
             longer["left"] = level["total"][suffix] - seen if len(suffix) else np.zeros(0)
             longer["kinds_left"] = level["kinds"][suffix] - longer["kinds"] if len(suffix) else np.zeros(0)
         top = self.levels[0]
-        self.lookup = Lookup(top["grams"])
-        self.top = np.log10((top["counts"] - 0.5) / top["total"][top["place"]]).astype(np.float32)
+        firm = top["total"][top["place"]] >= SUPPORT
+        self.lookup = Lookup(top["grams"][firm])
+        self.top = np.log10((top["counts"] - 0.5) / top["total"][top["place"]])[firm].astype(np.float32)
         self.top = np.append(self.top, np.float32(0))
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
@@ -155,7 +158,7 @@ class MatchingModel:
             known = np.zeros(len(codes), bool)
             if len(level["context"]):
                 at = np.minimum(np.searchsorted(level["context"], context), len(level["context"]) - 1)
-                known = level["context"][at] == context
+                known = (level["context"][at] == context) & ((level["total"][at] >= SUPPORT) | (order == 0))
                 fresh = known & (total == 0) & (kinds == 0)
                 total, kinds = np.where(fresh, level["total"][at], total), np.where(fresh, level["kinds"][at], kinds)
                 g = np.minimum(np.searchsorted(level["grams"], gram), len(level["grams"]) - 1)
