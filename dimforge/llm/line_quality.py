@@ -177,6 +177,17 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
         score, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: LineModel, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+
+    def choose(batches):
+        for batch in batches:
+            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(model.score(texts) >= least, pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)
+
+
 def document_quality_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document, with the held-out fold marked."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
