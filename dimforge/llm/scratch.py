@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -39,3 +40,15 @@ class Scratch:
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a URI (local, HDFS, S3, ...) and the path inside it."""
     return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
+
+
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int):
+    """Hand packed rows to Python a few at a time."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
