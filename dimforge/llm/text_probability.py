@@ -32,6 +32,7 @@ class Lookup:
     """Positions of 64-bit keys in a table, by open addressing."""
 
     def __init__(self, keys: np.ndarray):
+        self.known = keys
         bits = max(4, (4 * len(keys)).bit_length())
         self.shift = np.uint64(64 - bits)
         self.mask = (1 << bits) - 1
@@ -45,6 +46,9 @@ class Lookup:
             again = self.place[slot] != left
             left, slot = left[again], (slot[again] + 1) & self.mask
 
+    def __reduce__(self):
+        return Lookup, (self.known,)  # small on the wire; each process lays out the table again
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys ^ keys >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
@@ -141,6 +145,9 @@ class MatchingModel:
         self.top = np.log10((top["counts"] - 0.5) / top["total"][top["place"]])[firm].astype(np.float32)
         self.top = np.append(self.top, np.float32(0))
 
+    def __reduce__(self):
+        return MatchingModel, (self.levels[0]["grams"], self.levels[0]["counts"].astype(np.uint32))
+
     def log10(self, codes: np.ndarray) -> np.ndarray:
         found = self.lookup.find(codes)
         value = self.top[found].astype(np.float64)
