@@ -35,7 +35,3 @@ def allocate(line: Column, sub_total: Column, charge: Column) -> Column:
     ratio = F.round(F.try_divide(line.cast(LINE_TOTAL_TYPE), sub_total.cast(MONEY_TYPE)), 6)
     share = F.round(ratio.cast(LINE_TOTAL_TYPE) * charge.cast(MONEY_TYPE), 6)
     return F.round(share.cast(LINE_TOTAL_TYPE), 4).cast(MONEY_TYPE)
-
-
-def coalesce_zero(c: Column, type_name: str = LINE_TOTAL_TYPE) -> Column:
-    return F.coalesce(c.cast(type_name), F.lit(0).cast(type_name))

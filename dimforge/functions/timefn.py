@@ -16,16 +16,18 @@ CUSTOMER_START = dt.datetime(1900, 1, 1)
 
 
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ntz_lit(OPEN_END)
 
 
 def to_local(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """Wall-clock time in ``zone`` (TIMESTAMP_NTZ) of a TIMESTAMP instant.
 
-    The instant is first rendered in the session zone and then moved from that
-    zone to ``zone``, so the result does not depend on the session setting.
+    The instant is counted from the epoch in UTC and then moved to ``zone``: the
+    session zone, and hours that it repeats or skips, play no part.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(20,0)")
+    utc = ntz_lit(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_wall_clock(now: dt.datetime | None = None, zone: str = LOCAL_ZONE) -> dt.datetime:
@@ -41,7 +43,8 @@ def local_wall_clock(now: dt.datetime | None = None, zone: str = LOCAL_ZONE) ->
 
 
 def ntz_lit(value: dt.datetime | None) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A zoneless literal, built from text so that the session zone cannot shift it."""
+    return F.lit(None if value is None else value.isoformat(" ")).cast("timestamp_ntz")
 
 
 def add_days(ts: Column, days: int) -> Column:

@@ -40,11 +40,6 @@ def staging_violations(df: DataFrame, rules: StagingRules, key: str | None = Non
     return out.where(F.size("violations") > 0)
 
 
-def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys occurring on more than one row, with their row count."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
-
-
 def orphan_references(child: DataFrame, fk: str, parent: DataFrame, pk: str, row_id: str,
                       relation: str) -> DataFrame:
     """(relation, row_id, missing_id) for non-NULL ``fk`` values absent from ``parent.pk``."""

@@ -243,6 +243,3 @@ def interval_problems(history: DataFrame, key: str, bucket_days: int | None = BU
         .select(key, F.lit("overlap").alias("problem"))
     )
     return open_rows.unionByName(inverted).unionByName(overlap).unionByName(flag).distinct()
-
-
-OPEN_END_VALUE = OPEN_END

@@ -20,7 +20,7 @@ from dimforge.operators.quality import staging_violations
 from dimforge.plans import changesets as cs
 from dimforge.plans import history as hist
 from dimforge.plans.entities import order_header_entity
-from dimforge.plans.facts import build_facts, foreign_key_violations, repair_subtotals
+from dimforge.plans.facts import build_facts, distinct_lines, foreign_key_violations, repair_subtotals
 from dimforge.plans.source_ops import (
     ORDER_PIPELINE,
     loaded_order_drift,
@@ -79,9 +79,10 @@ def history_table(wh: Warehouse, spec: ch.EntitySpec) -> DataFrame | None:
 
 def _write_history(wh: Warehouse, spec: ch.EntitySpec, run_id: str, open_rows: DataFrame,
                    closed_rows: DataFrame) -> str:
-    wh.write_table(closed_rows, "history", spec.name, run_id, "closed")
-    wh.write_table(open_rows, "history", spec.name, run_id, "open")
-    return wh.path("history", spec.name, run_id)
+    path = wh.free_path("history", spec.name, run_id)
+    closed_rows.write.parquet(f"{path}/closed")
+    open_rows.write.parquet(f"{path}/open")
+    return path
 
 
 def dimension_initial_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,
@@ -127,9 +128,12 @@ def bootstrap_from_log(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, ru
 
 def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,
                                now: dt.datetime | None = None, trimmed_through: int | None = None,
-                               upto: int | None = None) -> LoadResult:
+                               upto: int | None = None, after: int | None = None) -> LoadResult:
     """Apply changes since the last sync of ``spec.pipeline`` to its history.
 
+    ``after`` loads all changes of ``src`` above that version instead, also those
+    that arrive after a newer one was loaded; the logged position never goes back.
+
     ``trimmed_through`` is the highest version removed from the change log by
     retention; the run fails if its sync position is older, since changes
     would be lost silently.
@@ -143,6 +147,8 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
         raise LoadRefused(f"{spec.pipeline} position {since} predates the retained change log ({trimmed_through})")
     if upto is None:
         upto = cs.current_version(src.change_log)
+    if after is not None:
+        since, upto = after, max(upto, since or upto)
     local_now = local_wall_clock(now)
     parts = history_parts(wh, spec)
     if parts is None:
@@ -173,8 +179,9 @@ def loaded_order_ids(wh: Warehouse, src: SourceTables) -> DataFrame:
     legacy = [r for r in wh.inherited_runs(ORDER_PIPELINE) if r["sync_timestamp"] is not None]
     last = max(legacy, key=lambda r: (r["sync_timestamp"], r["pipeline_run_id"] or "")) if legacy else None
     ids = loaded_orders(src.order_header, last["sync_timestamp"] if last is not None else None)
-    for path in wh.committed_outputs(ORDER_PIPELINE):
-        ids = ids.unionByName(wh.read_table(path).select("sales_order_id"))
+    facts = fact_table(wh)
+    if facts is not None:
+        ids = ids.unionByName(facts.select("sales_order_id"))
     return ids.distinct()
 
 
@@ -197,7 +204,7 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     work = orders_to_extract(src.order_header, loaded)
     drift = loaded_order_drift(src.order_header, loaded)
     heads = order_header_entity(src).join(work, "sales_order_id", "left_semi")
-    lines = src.order_line.join(work, "sales_order_id", "left_semi")
+    lines = distinct_lines(src.order_line).join(work, "sales_order_id", "left_semi")
     head_path = wh.land(heads, "order_headers", run_id)
     line_path = wh.land(lines, "order_lines", run_id)
     heads = wh.read_table(head_path, heads.schema)

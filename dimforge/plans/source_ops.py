@@ -13,6 +13,7 @@ from dimforge.operators import mutations as mut
 from dimforge.operators.quality import orphan_references, union_all
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.facts import SHIPPED, distinct_lines
+from dimforge.functions.timefn import local_wall_clock, ntz_lit
 from dimforge.sources.schemas import ORDER_HEADER_ENTITY_COLUMNS, ORDER_LINE_COLUMNS
 from dimforge.sources.tables import SourceTables
 
@@ -69,7 +70,7 @@ def loaded_orders(headers: DataFrame, synced_until) -> DataFrame:
     if synced_until is None:
         return headers.select("sales_order_id").limit(0)
     return headers.where(
-        F.col("ship_date").isNotNull() & (F.col("ship_date") <= F.lit(synced_until).cast("timestamp_ntz"))
+        F.col("ship_date").isNotNull() & (F.col("ship_date") <= ntz_lit(synced_until))
     ).select("sales_order_id")
 
 
@@ -107,7 +108,7 @@ def reprice_model(products: DataFrame, change_log: DataFrame, model_id: int = 1,
         "product_id", F.col("list_price").alias("old_list_price"), new_price.alias("new_list_price"),
         F.lit(version).cast("bigint").alias("version"),
     )
-    updated = mut.update_where(products, hit, {"list_price": new_price, "modified_date": F.lit(commit_time)})
+    updated = mut.update_where(products, hit, {"list_price": new_price, "modified_date": ntz_lit(local_wall_clock(commit_time))})
     log_rows = mut.change_rows(changed.select("product_id"), "Product", "U", version, commit_time,
                                ["list_price", "modified_date"])
     return changed, updated, log_rows
@@ -119,7 +120,7 @@ def split_category(categories: DataFrame, products: DataFrame, change_log: DataF
 
     New subcategories get ids after the highest existing one (in colour order)
     under the old one's parent and are named '<old name> <colour>'; its products
-    move to them. The default is the subcategory with most products. Returns
+    move to them and the old subcategory is deleted. The default is the subcategory with most products. Returns
     (new category table, updated product table, change-log rows of the commit).
     """
     if category_id is None:
@@ -147,7 +148,7 @@ def split_category(categories: DataFrame, products: DataFrame, change_log: DataF
     new_cats = new_cats.select(
         "product_category_id", F.lit(parent).cast("bigint").alias("parent_product_category_id"),
         F.concat_ws(" ", F.lit(old_name), F.col("_colour")).alias("name"),
-        F.lit(commit_time).cast("timestamp_ntz").alias("modified_date"), "_colour",
+        ntz_lit(local_wall_clock(commit_time)).alias("modified_date"), "_colour",
     )
     mapping = products.where(F.col("product_category_id") == F.lit(category_id)).select(
         "product_id", F.coalesce(F.col("color"), F.lit("Other")).alias("_colour")
@@ -156,14 +157,17 @@ def split_category(categories: DataFrame, products: DataFrame, change_log: DataF
     updated = moved.select(*[
         F.coalesce(F.col("_new_cat"), F.col("product_category_id")).alias("product_category_id")
         if c == "product_category_id" else
-        F.when(F.col("_new_cat").isNotNull(), F.lit(commit_time).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c)
+        F.when(F.col("_new_cat").isNotNull(), ntz_lit(local_wall_clock(commit_time))).otherwise(F.col(c)).alias(c)
         if c == "modified_date" else F.col(c)
         for c in products.columns
     ])
-    new_table = categories.unionByName(new_cats.drop("_colour"))
+    retired = F.col("product_category_id") == F.lit(category_id)
+    new_table = categories.where(~retired).unionByName(new_cats.drop("_colour"))
     log_rows = mut.change_rows(new_cats.select("product_category_id"), "ProductCategory", "I", version, commit_time) \
         .unionByName(mut.change_rows(mapping.select("product_id"), "Product", "U", version, commit_time,
-                                     ["product_category_id", "modified_date"]))
+                                     ["product_category_id", "modified_date"])) \
+        .unionByName(mut.change_rows(categories.where(retired).select("product_category_id"), "ProductCategory", "D",
+                                     version, commit_time))
     return new_table, updated, log_rows
 
 
@@ -286,7 +290,7 @@ def onboard_customers(feed_customers: DataFrame, feed_addresses: DataFrame, cust
     """
     version = (change_log.agg(F.max("version")).collect()[0][0] or 0) + 1
     commit_time = commit_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    stamp = F.lit(commit_time).cast("timestamp_ntz")
+    stamp = ntz_lit(local_wall_clock(commit_time))
     new_cust = mut.next_ids(feed_customers, customers, "customer_id", "external_ref", "customer_id")
     new_addr = mut.next_ids(feed_addresses, addresses, "address_id", "address_ref", "address_id")
     cust_rows = new_cust.select(*[F.col(c) if c != "modified_date" else stamp.alias(c) for c in customers.columns])

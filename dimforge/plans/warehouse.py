@@ -111,8 +111,13 @@ class Warehouse:
         return sorted({r["output_path"] for r in self.runs(pipeline) if r["output_path"] is not None})
 
     # -- tables --------------------------------------------------------------
-    def write_table(self, df: DataFrame, *parts: str) -> str:
+    def free_path(self, *parts: str) -> str:
+        """The folder of a run's output; a folder of its own if an attempt that was never logged left one."""
         path = self.path(*parts)
+        return f"{path}-{uuid.uuid4().hex[:8]}" if self._exists(path) else path
+
+    def write_table(self, df: DataFrame, *parts: str) -> str:
+        path = self.free_path(*parts)
         df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
         return path
 

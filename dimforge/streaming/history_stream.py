@@ -1,7 +1,8 @@
 """Customer and product history kept current from the change log as a stream.
 
-Each micro-batch of change-log files triggers one incremental load per
-dimension up to the highest version seen so far. The run id is derived from
+Each micro-batch of change-log rows is loaded into both dimensions, late rows
+included: whatever lies above the position at which the stream took over
+counts, in any order of arrival. The run id is derived from
 the stream's batch id, and a logged run id is a no-op, so a batch replayed
 after a crash does not load twice; the stream's checkpoint and the job log
 together make a restart resume from the last logged version.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from dimforge.plans import changesets as cs
 from dimforge.plans.jobs import bootstrap_from_log, dimension_incremental_load
 from dimforge.plans.warehouse import Warehouse
-from dimforge.session import new_run_dir
+from dimforge.session import materialize, new_run_dir
 from dimforge.sources.tables import SourceTables
 from dimforge.streaming.net_changes_stream import change_log_stream
 
@@ -27,18 +28,19 @@ def run_history_stream(wh: Warehouse, src: SourceTables, stream: DataFrame, chec
     """Run incremental loads for every micro-batch until the input is exhausted."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        upto = batch.agg(F.max("version")).collect()[0][0]
+        changes = materialize(batch)
+        upto = changes.agg(F.max("version")).collect()[0][0]
         if upto is None:
             return
         for spec in (cs.CUSTOMER, cs.PRODUCT):
-            last = wh.last_run(spec.pipeline)
-            if last is not None and last["sync_ct_version"] is not None and last["sync_ct_version"] >= upto:
-                continue
-            dimension_incremental_load(wh, src, spec, run_id=f"{stream_name}-{spec.name}-{batch_id}",
-                                       now=now, upto=upto)
+            taken_over = max((r["sync_ct_version"] or 0 for r in wh.runs(spec.pipeline)
+                              if not r["pipeline_run_id"].startswith(f"{stream_name}-")), default=0)
+            if upto > taken_over:
+                dimension_incremental_load(wh, src.with_tables(change_log=changes), spec, now=now, upto=upto,
+                                           run_id=f"{stream_name}-{spec.name}-{batch_id}", after=taken_over)
 
     query = (
-        stream.select("version").writeStream.foreachBatch(load_batch)
+        stream.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,43 +1,45 @@
 """Net changes maintained from the change log read as a stream.
 
-Repeated copies are dropped by the stream's own deduplication state (keyed by
-version and source row), so a copy arriving in a later batch is still dropped.
-Each micro-batch appends its new distinct rows to a Parquet table in a folder
-named by the batch id, which makes a replayed batch overwrite itself instead of
-adding rows twice. Net changes are then an ordinary aggregation over that
-table, so late rows count by version, not by arrival.
+Each micro-batch appends its rows to a Parquet table in a folder named by the
+batch id, which makes a replayed batch overwrite itself instead of adding rows
+twice. Net changes are then an ordinary aggregation over that table: it counts
+repeated copies once, in whichever batch they came, and late rows by version,
+not by arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.operators.changes import ROW_KEY, net_changes
+from dimforge.operators.changes import net_changes
 from dimforge.session import new_run_dir
 from dimforge.sources.schemas import SOURCE_SCHEMAS
 
 
-def change_log_stream(spark: SparkSession, folder: str, file_glob: str = "change_log*.parquet",
-                      files_per_batch: int = 1) -> DataFrame:
-    """The change-log files below ``folder`` (matching ``file_glob``) as a stream, in arrival order."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS["change_log"])
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def change_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The change log in ``folder`` as a stream, in arrival order.
+
+    Everything named ``change_log*.parquet`` belongs to it, be it one file,
+    several, or folders of part files. ``file_glob`` takes all files below
+    ``folder`` whose own name matches instead.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["change_log"]).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    return reader.parquet(f"{folder}/change_log*.parquet")
 
 
 def run_distinct_log(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Run the stream until the input is exhausted, appending distinct rows to ``table_path``."""
+    """Run the stream until the input is exhausted, appending its rows to ``table_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     query = (
-        stream.dropDuplicates(["version"] + ROW_KEY)
-        .writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -206,10 +206,10 @@ def test_point_in_time_random_histories_match_brute_force(spark):
 
 
 def test_allocation_golden_values(spark):
-    # An order with SubTotal 96.1088, TaxAmt 8.5233, Freight 2.6635 and three lines.
-    rows = [(870, 1, "2.9940", "0.00"), (874, 4, "5.3940", "0.00"), (875, 14, "5.2140", "0.02")]
+    # A made-up order: lines of 15.00, 33.075 and 4.00, a tenth of it tax, and freight of 2.60.
+    rows = [(1, 2, "7.5000", "0.00"), (2, 3, "12.2500", "0.10"), (3, 1, "4.0000", "0.00")]
     df = spark.createDataFrame(
-        [(p, q, Decimal(u), Decimal(d), Decimal("96.1088"), Decimal("8.5233"), Decimal("2.6635")) for p, q, u, d in rows],
+        [(p, q, Decimal(u), Decimal(d), Decimal("52.0750"), Decimal("5.2075"), Decimal("2.6000")) for p, q, u, d in rows],
         "p long, q short, u decimal(19,4), d decimal(19,4), st decimal(19,4), tax decimal(19,4), fr decimal(19,4)",
     )
     out = df.select(
@@ -219,9 +219,9 @@ def test_allocation_golden_values(spark):
         allocate(F.col("lt"), F.col("st"), F.col("fr")).alias("f"),
     )
     got = {r["p"]: (r["lt"], r["t"], r["f"]) for r in out.collect()}
-    assert got[870] == (Decimal("2.994000"), Decimal("0.2655"), Decimal("0.0830"))
-    assert got[874] == (Decimal("21.576000"), Decimal("1.9134"), Decimal("0.5979"))
-    assert got[875] == (Decimal("71.536080"), Decimal("6.3441"), Decimal("1.9825"))
+    assert got[1] == (Decimal("15.000000"), Decimal("1.5000"), Decimal("0.7489"))
+    assert got[2] == (Decimal("33.075000"), Decimal("3.3075"), Decimal("1.6514"))
+    assert got[3] == (Decimal("4.000000"), Decimal("0.4000"), Decimal("0.1997"))
     zero = spark.createDataFrame([(Decimal("1.0"), Decimal("0"), Decimal("5"))], "l decimal(38,6), s decimal(19,4), c decimal(19,4)")
     assert zero.select(allocate(F.col("l"), F.col("s"), F.col("c"))).collect()[0][0] is None
 
@@ -285,3 +285,20 @@ def test_interval_problems_match_brute_force(spark):
     for width, bound in ((1, 0), (32, 0), (32, 10**6)):
         got = {(r["k"], r["problem"]) for r in scd.interval_problems(hist, "k", width, bound).collect()}
         assert got == want
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from dimforge.functions.timefn import open_end, to_local
+
+    instants = "SELECT timestamp_micros(v) AS t FROM VALUES (1730610000000000), (1730613600000000), (1729990800000000) AS x(v)"
+    seen = set()
+    try:
+        for zone in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = spark.sql(instants).select(to_local(F.col("t")).cast("string"), open_end().cast("string")).collect()
+            seen.add(tuple(map(tuple, rows)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    end = "9999-12-31 00:00:00"
+    # The first two are an hour apart on either side of the clock change, and read the same.
+    assert seen == {(("2024-11-03 01:00:00", end), ("2024-11-03 01:00:00", end), ("2024-10-26 21:00:00", end))}
