@@ -123,6 +123,10 @@ def fit_turn_model(labelled: DataFrame) -> TurnModel:
         "kind", "value", "state").agg(F.sum("n").alias("n")).collect()  # traits have few values, whatever the input
     n = len(STATES)
     first, after, traits = np.ones(n), np.full((n, n), 0.5), defaultdict(lambda: np.full(n, 0.5))
+    for role, name in enumerate(ROLES):  # what markers mean holds before any row is seen
+        traits["marker", name][2 * role] += 20
+        traits["marker", "none"][2 * role + 1] += 20
+        after[2 * role:2 * role + 2, 2 * role + 1] += 20
     for row in counts:
         if row.kind != "step":
             traits[row.kind, row.value][row.state] += row.n
