@@ -33,14 +33,12 @@ from dimforge.operators import scd
 from dimforge.operators.scd import EFF, EXP, SK
 
 BUCKET_DAYS = scd.BUCKET_DAYS
-# Keys with more rows (versions plus probe points) than this are split by time bucket.
-MAX_ROWS_PER_KEY = 1_000_000
 _EARLIEST = "0001-01-01 00:00:00"
 _bucket = scd.time_bucket
 _VER_TYPE = "struct<sk:bigint,exp:timestamp_ntz>"
 
 
-def nested_keys(versions: DataFrame, key: str, bucket_days: int | None = BUCKET_DAYS) -> DataFrame:
+def nested_keys(versions: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Keys with a version lying inside the span of an earlier-starting version:
     the running maximum expiration before it exceeds its own."""
     running = scd.with_previous_end(versions, key, bucket_days)
@@ -48,20 +46,9 @@ def nested_keys(versions: DataFrame, key: str, bucket_days: int | None = BUCKET_
 
 
 def _carry_forward(points: DataFrame, v: DataFrame, key: str, at: str, out: str,
-                   bucket_days: int | None) -> DataFrame:
-    """Carry-forward answer for keys without nested versions (bucketed per key when
-    ``bucket_days`` is set, one window per key otherwise)."""
+                   bucket_days: int) -> DataFrame:
+    """Carry-forward answer for keys without nested versions."""
     ver = F.struct(F.col(SK).alias("sk"), F.col(EXP).alias("exp"))
-    if bucket_days is None:
-        events = v.select(key, F.col(EFF).alias("_t"), F.lit(0).alias("_kind"), F.col(SK).alias("_sk"),
-                          ver.alias("_ver")).unionByName(
-            points.select(key, F.col(at).alias("_t"), F.lit(1).alias("_kind"),
-                          F.lit(None).cast("bigint").alias("_sk"), F.lit(None).cast(_VER_TYPE).alias("_ver")))
-        w = Window.partitionBy(key).orderBy("_t", "_kind", F.col("_sk").asc_nulls_first()) \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        cand = events.withColumn("_cand", F.last("_ver", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
-        return cand.select(key, F.col("_t").alias(at),
-                           F.when(F.col("_cand.exp") >= F.col("_t"), F.col("_cand.sk")).alias(out))
     v = v.withColumn("_b", _bucket(F.col(EFF), bucket_days))
     p = points.withColumn("_b", _bucket(F.col(at), bucket_days))
     markers = p.select(key, "_b").distinct()
@@ -96,18 +83,10 @@ def _carry_forward(points: DataFrame, v: DataFrame, key: str, at: str, out: str,
 
 
 def resolve_points(points: DataFrame, versions: DataFrame, key: str, at: str, out: str,
-                   bucket_days: int = BUCKET_DAYS, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
-    """``points`` (key, at), distinct -> (key, at, out) with the valid version's key or NULL.
-
-    The largest per-key group (versions plus points) is measured once; only
-    when it exceeds ``max_rows_per_key`` is the work split by time bucket, so
-    small inputs keep the plain one-window-per-key plan.
-    """
+                   bucket_days: int = BUCKET_DAYS) -> DataFrame:
+    """``points`` (key, at), distinct -> (key, at, out) with the valid version's key or NULL."""
     # Inverted rows (expiration before effective) can never be valid at any time.
     v = versions.select(F.col(key), F.col(SK), F.col(EFF), F.col(EXP)).where(F.col(EXP) >= F.col(EFF))
-    sizes = v.select(key).unionByName(points.select(key))
-    if scd.largest_group(sizes, key) <= max_rows_per_key:
-        bucket_days = None
     nested = nested_keys(v, key, bucket_days)
     # The common case (no key with nested versions) is checked once and then
     # planned without the fallback branch.
@@ -127,8 +106,8 @@ def resolve_points(points: DataFrame, versions: DataFrame, key: str, at: str, ou
 
 
 def point_in_time_key(probes: DataFrame, versions: DataFrame, key: str, at: str, out: str,
-                      bucket_days: int = BUCKET_DAYS, max_rows_per_key: int = MAX_ROWS_PER_KEY) -> DataFrame:
+                      bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Add column ``out``: the surrogate key of ``key``'s version valid at ``at`` (NULL if none)."""
     points = probes.select(key, at).where(F.col(key).isNotNull() & F.col(at).isNotNull()).distinct()
-    answers = resolve_points(points, versions, key, at, out, bucket_days, max_rows_per_key)
+    answers = resolve_points(points, versions, key, at, out, bucket_days)
     return probes.join(answers, [key, at], "left")

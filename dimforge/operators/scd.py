@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,18 +31,23 @@ def assign_surrogate_keys(df: DataFrame, order_col: str, start_after: int = 0, o
     """Number rows ``start_after + 1, + 2, …`` in ascending ``order_col`` (a non-NULL integer).
 
     Equals ``start_after + row_number() OVER (ORDER BY order_col)`` without a
-    single-task global sort: rows are bucketed by equal-width ranges of the
-    key, a small table of per-bucket counts gives each bucket its offset, and
-    rows are numbered inside their bucket. ``order_col`` should be unique
-    (one new version per business key) so numbering repeats exactly.
+    single-task global sort: rows are bucketed by ranges that hold about equally
+    many rows each, however the ids are spread, a small table of per-bucket
+    counts gives each bucket its offset, and rows are numbered inside their
+    bucket. ``order_col`` should be unique (one new version per business key) so
+    numbering repeats exactly; rows without a value are left out.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).collect()[0]
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    n, low = df.agg(F.count(order_col), F.min(order_col)).collect()[0]
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("bigint")).limit(0)
-    buckets = max(1, min(int(math.ceil(n / rows_per_bucket)), 100_000))
-    width = max(1, int(math.ceil((hi - lo + 1) / buckets)))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    buckets = min(math.ceil(n / rows_per_bucket), 100_000)
+    bounds = {float(low)}
+    if buckets > 1:
+        shares = [i / buckets for i in range(1, buckets)]
+        bounds.update(map(float, df.agg(F.percentile_approx(order_col, shares, 10 * buckets)).collect()[0][0]))
+    ranges = Bucketizer(splits=[-math.inf, *sorted(bounds), math.inf], inputCol=order_col, outputCol="_bucket",
+                        handleInvalid="skip")
+    bucketed = ranges.transform(df)
     # Offsets of at most `buckets` rows: bounded by construction, so broadcasting them is safe.
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
@@ -185,19 +191,15 @@ def time_bucket(ts: Column, days: int = BUCKET_DAYS) -> Column:
     return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) / F.lit(days)).cast("bigint")
 
 
-def with_previous_end(versions: DataFrame, key: str, bucket_days: int | None = BUCKET_DAYS) -> DataFrame:
+def with_previous_end(versions: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """Add ``_prev_end``: the latest expiration among a key's versions that sort
     before each row (by effective date, then surrogate key).
 
-    With ``bucket_days``, the running maximum is split into the maximum over
-    earlier time buckets (a per-key window over one summary row per bucket, so
-    its size follows the time span, not the data) and the running maximum
-    inside the row's bucket, so a key with a very long history is spread over
-    many tasks. With None, one window per key is used (for keys of bounded size).
+    The running maximum is split into the maximum over earlier time buckets (a
+    per-key window over one summary row per bucket, so its size follows the time
+    span, not the data) and the running maximum inside the row's bucket, so a key
+    with a very long history is spread over many tasks.
     """
-    if bucket_days is None:
-        w = Window.partitionBy(key).orderBy(EFF, SK).rowsBetween(Window.unboundedPreceding, -1)
-        return versions.withColumn("_prev_end", F.max(EXP).over(w))
     v = versions.withColumn("_vb", time_bucket(F.col(EFF), bucket_days))
     per_bucket = v.groupBy(key, "_vb").agg(F.max(EXP).alias("_bmax"))
     w_prior = Window.partitionBy(key).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
@@ -208,14 +210,7 @@ def with_previous_end(versions: DataFrame, key: str, bucket_days: int | None = B
     ).drop("_vb", "_prior")
 
 
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the most frequent key (0 for an empty frame); one small aggregate."""
-    row = df.groupBy(key).count().agg(F.max("count")).collect()[0][0]
-    return row or 0
-
-
-def interval_problems(history: DataFrame, key: str, bucket_days: int | None = BUCKET_DAYS,
-                      max_rows_per_key: int = 1_000_000) -> DataFrame:
+def interval_problems(history: DataFrame, key: str, bucket_days: int = BUCKET_DAYS) -> DataFrame:
     """(business key, problem) for broken version intervals.
 
     'open_rows': more than one open row; 'inverted': expiration before
@@ -234,9 +229,6 @@ def interval_problems(history: DataFrame, key: str, bucket_days: int | None = BU
         ~F.coalesce(F.col(CUR), F.lit(False)).eqNullSafe(F.col(EXP) == open_end())
     ).select(key, F.lit("flag").alias("problem"))
     spans = h.where(F.col(EXP) > F.col(EFF))
-    # Keys of bounded size keep one window per key; larger ones are split by time bucket.
-    if bucket_days is not None and largest_group(spans, key) <= max_rows_per_key:
-        bucket_days = None
     overlap = (
         with_previous_end(spans, key, bucket_days)
         .where(F.col("_prev_end") > F.col(EFF))

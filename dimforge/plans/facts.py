@@ -19,7 +19,8 @@ from dimforge.plans.entities import order_header_entity
 from dimforge.plans.history import initial_history, replayed_history
 from dimforge.operators.quality import staging_violations
 from dimforge.sources.schemas import FACT_COLUMNS, ORDER_HEADER_STAGING_RULES, ORDER_LINE_COLUMNS
-from dimforge.session import materialize
+from dimforge.plans.warehouse import Warehouse, new_run_id
+from dimforge.session import materialize, new_run_dir, store
 from dimforge.sources.tables import SourceTables
 
 SHIPPED = 5
@@ -39,25 +40,27 @@ def shipped_headers(headers: DataFrame) -> DataFrame:
 class FactBuild:
     facts: DataFrame
     rejected: DataFrame
-    resolved_lines: DataFrame
 
 
 def build_facts(headers: DataFrame, lines: DataFrame, customer_history: DataFrame,
                 product_history: DataFrame) -> FactBuild:
     """Build fact rows for shipped ``headers`` (header-entity rows) and their ``lines``.
 
-    The customer key is resolved once per order (not per line), the product
-    key once per distinct (product, order date). Lines meet their headers in
-    one shuffle; rejected orders (usually few) are removed with an anti join
-    that adaptive execution can broadcast, so lines are not shuffled again.
-    An order is rejected whole when it has no line, a zero subtotal, or any
-    unresolved key.
+    Keys are resolved on narrow rows: the customer key once per order, the
+    product key once per distinct (product, order date). The wide header columns
+    join the accepted lines once, at the end, so a report on a few fact columns
+    neither reads nor stores the others. Rejected orders (usually few) are removed
+    with an anti join that adaptive execution can broadcast. An order is rejected
+    whole when it has no line, a zero subtotal, or any unresolved key.
     """
-    orders = shipped_headers(headers)
-    orders = point_in_time_key(orders, customer_history, "customer_id", "order_date", "customer_sk")
-    joined = distinct_lines(lines).drop("modified_date").join(orders, "sales_order_id", "inner")
-    # Stored once: both the order-level checks and the fact rows read it.
-    resolved = materialize(point_in_time_key(joined, product_history, "product_id", "order_date", "product_sk"))
+    shipped = shipped_headers(headers)
+    orders = shipped.select("sales_order_id", "customer_id", "order_date", "sub_total").distinct()
+    # Both are stored once: the order-level checks and the fact rows read them.
+    orders = materialize(point_in_time_key(orders, customer_history, "customer_id", "order_date", "customer_sk"))
+    joined = distinct_lines(lines).drop("modified_date").join(
+        orders.select("sales_order_id", "order_date", "customer_sk"), "sales_order_id")
+    resolved = materialize(
+        point_in_time_key(joined, product_history, "product_id", "order_date", "product_sk").drop("order_date"))
 
     line_flags = resolved.groupBy("sales_order_id").agg(
         F.bool_or(F.col("product_sk").isNull()).alias("_bad_product")
@@ -71,7 +74,7 @@ def build_facts(headers: DataFrame, lines: DataFrame, customer_history: DataFram
     ))
     rejected = flagged.select("sales_order_id", F.array_sort(reasons).alias("reasons")).where(F.size("reasons") > 0)
 
-    facts = resolved.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti")
+    facts = resolved.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti").join(shipped, "sales_order_id")
     lt = line_total(F.col("unit_price"), F.col("unit_price_discount"), F.col("order_qty"))
     facts = facts.withColumn("line_total", lt).withColumns({
         "allocated_tax_amt": allocate(F.col("line_total"), F.col("sub_total"), F.col("tax_amt")),
@@ -82,7 +85,7 @@ def build_facts(headers: DataFrame, lines: DataFrame, customer_history: DataFram
         (F.col("line_total") + F.coalesce(F.col("allocated_tax_amt"), F.lit(0))
          + F.coalesce(F.col("allocated_freight"), F.lit(0))).cast("decimal(38,6)"),
     )
-    return FactBuild(facts.select(*FACT_COLUMNS), rejected, resolved)
+    return FactBuild(facts.select(*FACT_COLUMNS), rejected)
 
 
 def order_charge_allocation(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -202,7 +205,11 @@ def shipped_order_violations(headers: DataFrame) -> DataFrame:
 
 
 def sales_fact_build_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_build_from_snapshot(SourceTables(spark, source_dir)).facts
+    """The fact of the snapshot, written as one run's folder; rejected orders are written with their reasons."""
+    built = fact_build_from_snapshot(SourceTables(spark, source_dir))
+    wh, run_id = Warehouse(spark, new_run_dir(spark, "sales-fact")), new_run_id()
+    wh.write_table(built.rejected, "rejects", "sales_orders", run_id)
+    return wh.read_table(wh.write_table(built.facts, "fact", f"run_id={run_id}"), built.facts.schema)
 
 
 def fact_rejected_orders_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,7 +253,8 @@ def order_subtotals_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_subtotal_repair_query(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
-    return repair_subtotals(src.order_header, src.order_line)
+    repaired = repair_subtotals(src.order_header, src.order_line)
+    return store(repaired, f"{new_run_dir(spark, 'subtotal-repair')}/order_header.parquet")
 
 
 def subtotal_mismatches_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -256,7 +264,8 @@ def subtotal_mismatches_query(spark: SparkSession, source_dir: str) -> DataFrame
 
 def cancel_order_lines_query(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
-    return cancel_order_lines(src.order_header, src.order_line)
+    left = cancel_order_lines(src.order_header, src.order_line)
+    return store(left, f"{new_run_dir(spark, 'cancelled-orders')}/order_line.parquet")
 
 
 def duplicate_order_lines_query(spark: SparkSession, source_dir: str) -> DataFrame:

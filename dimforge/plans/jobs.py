@@ -135,14 +135,16 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
     that arrive after a newer one was loaded; the logged position never goes back.
 
     ``trimmed_through`` is the highest version removed from the change log by
-    retention; the run fails if its sync position is older, since changes
-    would be lost silently.
+    retention, by default the one stored beside the log; the run fails if its
+    sync position is older, since changes would be lost silently.
     """
     run_id = run_id or new_run_id()
     if wh.is_logged(spec.pipeline, run_id):
         return LoadResult(spec.pipeline, run_id, history_table(wh, spec), skipped=True)
     last = wh.last_run(spec.pipeline)
     since = None if last is None else last["sync_ct_version"]
+    if trimmed_through is None:
+        trimmed_through = src.trimmed_through()
     if trimmed_through is not None and (since is None or since < trimmed_through):
         raise LoadRefused(f"{spec.pipeline} position {since} predates the retained change log ({trimmed_through})")
     if upto is None:
@@ -194,7 +196,8 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     read back with the staging types and checked. Staging-rule violations are
     written as a report; with ``strict_staging`` they also reject their orders.
     Orders breaking a fact rule (no line, zero subtotal, unresolved key) are
-    rejected whole with their reasons and stay on the work list.
+    rejected whole with their reasons and stay on the work list. Loaded orders
+    that are no longer shipped are written as a drift report.
     """
     run_id = run_id or new_run_id()
     local_now = local_wall_clock(now)
@@ -203,6 +206,7 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     loaded = loaded_order_ids(wh, src)
     work = orders_to_extract(src.order_header, loaded)
     drift = loaded_order_drift(src.order_header, loaded)
+    drift = wh.read_table(wh.write_table(drift, "drift", "sales_orders", run_id), drift.schema)
     heads = order_header_entity(src).join(work, "sales_order_id", "left_semi")
     lines = distinct_lines(src.order_line).join(work, "sales_order_id", "left_semi")
     head_path = wh.land(heads, "order_headers", run_id)
@@ -290,19 +294,6 @@ def source_data_setup(spark: SparkSession, src: SourceTables, out_root: str) ->
     return counts.agg(*[F.count_if(F.col("_t") == n).cast("bigint").alias(n) for n in names])
 
 
-def trim_change_log(src: SourceTables, out_path: str, retention: dt.timedelta = dt.timedelta(days=2),
-                    at: dt.datetime | None = None) -> int | None:
-    """Write the retained change log to ``out_path``; returns the highest trimmed version."""
-    from dimforge.plans.reports import highest_trimmed_version, retention_cutoff
-
-    log = src.change_log
-    cutoff = retention_cutoff(log, retention, at)
-    highest = highest_trimmed_version(log, retention, at)
-    kept = log if cutoff is None else ch.retention_trim(log, F.lit(cutoff).cast("timestamp"))
-    kept.write.mode("errorifexists").parquet(out_path)
-    return highest
-
-
 # ---------------------------------------------------------------------------
 # Queries over a source folder: each runs its job in a fresh warehouse folder
 # under the session's shared folder and returns what the job wrote.

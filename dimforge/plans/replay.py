@@ -95,7 +95,17 @@ def replay_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | No
         .select("window", "ct_key", F.lit("U").alias("ct_operation"),
                 F.lit(None).cast("timestamp_ntz").alias("ct_insertion_time"), "ct_last_mod_time")
     )
-    events = root.unionByName(updates)
+    # An update counts only while its entity exists: rows it depends on can change before its insert or after
+    # its delete. One row per window and key, so a key's events are few.
+    by_time = Window.partitionBy("ct_key").orderBy("window")
+    own = F.when(F.col("ct_operation") != "U", F.col("ct_operation"))
+    exists = F.coalesce(F.col("_before") == "I", F.col("_after") != "I", F.lit(True))
+    events = (
+        root.unionByName(updates)
+        .withColumn("_before", F.last(own, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_after", F.first(own, ignorenulls=True).over(by_time.rowsBetween(1, Window.unboundedFollowing)))
+        .where((F.col("ct_operation") != "U") | exists).drop("_before", "_after")
+    )
 
     # Entities failing the staging checks never get versions from I or U events.
     entity = cs.entity_view(src, spec)
@@ -119,15 +129,9 @@ def replay_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | No
     )
     # Keys: after the base history, window by window, ascending business key inside a window.
     start_after = base.agg(F.max(scd.SK)).collect()[0][0] or 0
-    per_window = new_rows.groupBy("window").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_window.select(
-        "window", F.coalesce(F.sum("_n").over(Window.orderBy("window").rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)).alias("_off"))
-    w_in = Window.partitionBy("window").orderBy("ct_key", scd.EFF)
-    keyed = new_rows.join(F.broadcast(offsets), "window").select(
-        (F.lit(start_after) + F.col("_off") + F.row_number().over(w_in)).cast("bigint").alias(scd.SK),
-        *cols, scd.EFF, scd.EXP, (F.col(scd.EXP) == open_end()).alias(scd.CUR),
-    )
+    order = F.col("window").cast("bigint") * F.lit(1 << 48) + F.col("ct_key")
+    keyed = scd.assign_surrogate_keys(new_rows.withColumn("_order", order), "_order", start_after).select(
+        scd.SK, *cols, scd.EFF, scd.EXP, (F.col(scd.EXP) == open_end()).alias(scd.CUR))
     # Base rows close at their key's first U/D event.
     first_close = events.where(F.col("ct_operation").isin("U", "D")).groupBy("ct_key").agg(
         F.min_by("ct_last_mod_time", "window").alias("_close"))

@@ -8,12 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.operators import changes as ch
 from dimforge.operators import scd
 from dimforge.plans.changesets import CUSTOMER, PRODUCT
 from dimforge.plans.dimensions import dim_product
 from dimforge.plans.facts import build_facts, initial_histories
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.history import replayed_history
+from dimforge.session import new_run_dir, store
 from dimforge.sources.tables import SourceTables
 
 
@@ -113,6 +115,22 @@ def highest_trimmed_version(change_log: DataFrame, retention: dt.timedelta = dt.
     return change_log.where(F.col("commit_time") < F.lit(cutoff).cast("timestamp")).agg(F.max("version")).collect()[0][0]
 
 
+def trim_change_log(src: SourceTables, out_root: str, retention: dt.timedelta = dt.timedelta(days=2),
+                    at: dt.datetime | None = None) -> SourceTables:
+    """Write the retained change log below ``out_root``, and beside it the highest version removed so far.
+
+    Returns the sources with that log. Incremental loads read the stored version
+    and refuse to run from an older position.
+    """
+    log = src.change_log
+    cutoff = retention_cutoff(log, retention, at)
+    kept = log if cutoff is None else ch.retention_trim(log, F.lit(cutoff).cast("timestamp"))
+    removed = [v for v in (src.trimmed_through(), highest_trimmed_version(log, retention, at)) if v is not None]
+    mark = src.spark.createDataFrame([(max(removed),)] if removed else [], "version bigint")
+    return src.with_tables(change_log=store(kept, f"{out_root}/change_log.parquet"),
+                           change_log_trimmed=store(mark, f"{out_root}/change_log_trimmed.parquet"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a source folder
 # ---------------------------------------------------------------------------
@@ -141,7 +159,9 @@ def sync_run_history_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def change_log_retention_check_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trim the log to its retention period and report the jobs that are too old for it."""
     src = SourceTables(spark, source_dir)
+    trim_change_log(src, new_run_dir(spark, "retained-log"))
     return retention_report(src.change_log, src.sync_log)
 
 

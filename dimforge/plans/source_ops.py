@@ -13,7 +13,9 @@ from dimforge.operators import mutations as mut
 from dimforge.operators.quality import orphan_references, union_all
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.facts import SHIPPED, distinct_lines
+from dimforge.plans.warehouse import Warehouse, new_run_id
 from dimforge.functions.timefn import local_wall_clock, ntz_lit
+from dimforge.session import new_run_dir, store
 from dimforge.sources.schemas import ORDER_HEADER_ENTITY_COLUMNS, ORDER_LINE_COLUMNS
 from dimforge.sources.tables import SourceTables
 
@@ -182,8 +184,12 @@ def customers_without_orders_query(spark: SparkSession, source_dir: str) -> Data
 
 
 def prune_idle_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers with orders, written with their address links."""
     src = SourceTables(spark, source_dir)
-    return prune_idle_customers(src.shop_customer, src.customer_address_link, src.order_header)[0]
+    customers, links = prune_idle_customers(src.shop_customer, src.customer_address_link, src.order_header)
+    out = new_run_dir(spark, "pruned-customers")
+    store(links, f"{out}/customer_address_link.parquet")
+    return store(customers, f"{out}/shop_customer.parquet")
 
 
 def source_orphan_references_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,8 +211,34 @@ def loaded_order_drift_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_order_extract_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land headers and lines of the orders to load under one run id; returns the landed lines."""
     src = SourceTables(spark, source_dir)
-    return extract_orders(src, orders_to_extract(src.order_header, _loaded(src)))[1]
+    heads, lines = extract_orders(src, orders_to_extract(src.order_header, _loaded(src)))
+    wh, run_id = Warehouse(spark, new_run_dir(spark, "order-extract")), new_run_id()
+    wh.land(heads, "order_headers", run_id)
+    return wh.read_table(wh.land(lines, "order_lines", run_id), lines.schema)
+
+
+def onboard_customers_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert the customer feed: writes the four grown tables and returns the new links with their customers.
+
+    Repeated feed rows count once.
+    """
+    src = SourceTables(spark, source_dir)
+    feed = src.table("customer_feed").dropDuplicates(["feed_customer_id"])
+    feed_addresses = src.table("customer_feed_address").dropDuplicates(["feed_address_id"])
+    customers, addresses, links, log_rows = onboard_customers(
+        feed.withColumnRenamed("feed_customer_id", "external_ref"),
+        feed_addresses.withColumnsRenamed({"feed_customer_id": "external_ref", "feed_address_id": "address_ref"}),
+        src.shop_customer, src.postal_address, src.change_log)
+    out = new_run_dir(spark, "onboarding")
+    written = store(src.shop_customer.unionByName(customers), f"{out}/shop_customer.parquet")
+    store(src.postal_address.unionByName(addresses), f"{out}/postal_address.parquet")
+    store(src.change_log.unionByName(log_rows), f"{out}/change_log.parquet")
+    all_links = store(src.customer_address_link.unionByName(links), f"{out}/customer_address_link.parquet")
+    known = src.shop_customer.agg(F.max("customer_id")).collect()[0][0] or 0
+    return all_links.join(written.where(F.col("customer_id") > known), "customer_id").select(
+        "customer_id", "address_id", "address_type", "company_name", "sales_person")
 
 
 # Reference SQL (DuckDB) for the source-side queries.
@@ -283,7 +315,8 @@ def onboard_customers(feed_customers: DataFrame, feed_addresses: DataFrame, cust
 
     ``feed_customers`` holds the customer columns keyed by ``external_ref``;
     ``feed_addresses`` holds ``address_ref`` (unique), ``external_ref``,
-    ``address_type`` and the address columns. Customer and address ids
+    ``address_type`` and the address columns; addresses of customers that are
+    not in the feed are left out. Customer and address ids
     continue after the highest existing ones, in reference order; links join
     the new parents through the references. Returns (customer rows, address
     rows, link rows, change-log rows of the commit, all under one new version).
@@ -292,6 +325,7 @@ def onboard_customers(feed_customers: DataFrame, feed_addresses: DataFrame, cust
     commit_time = commit_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stamp = ntz_lit(local_wall_clock(commit_time))
     new_cust = mut.next_ids(feed_customers, customers, "customer_id", "external_ref", "customer_id")
+    feed_addresses = feed_addresses.join(feed_customers, "external_ref", "left_semi")
     new_addr = mut.next_ids(feed_addresses, addresses, "address_id", "address_ref", "address_id")
     cust_rows = new_cust.select(*[F.col(c) if c != "modified_date" else stamp.alias(c) for c in customers.columns])
     addr_rows = new_addr.select(*[F.col(c) if c != "modified_date" else stamp.alias(c) for c in addresses.columns])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimforge.session import path_exists
 from dimforge.sources.schemas import SOURCE_SCHEMAS
 
 JOB_LOG_SCHEMA = T.StructType(
@@ -47,10 +48,7 @@ class Warehouse:
         return "/".join([self.root, *parts])
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return path_exists(self.spark, path)
 
     # -- job log -------------------------------------------------------------
     def job_log(self) -> DataFrame:

@@ -55,6 +55,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/dimforge/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path``, which must not exist, and return it read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return it read back.
 
@@ -63,7 +74,4 @@ def materialize(df: DataFrame) -> DataFrame:
     lineage is cut, and a lost executor costs a re-read, not a replay of every
     upstream stage. Unlike ``checkpoint()``, the plan runs once.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return store(df, new_run_dir(df.sparkSession, "stage"))

@@ -8,7 +8,9 @@ and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dimforge.session import path_exists
 from dimforge.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -47,6 +49,13 @@ class SourceTables:
             self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(sql, args=args or {})
 
+    def trimmed_through(self) -> int | None:
+        """The highest version that retention removed from the change log; None while the log is whole."""
+        name = "change_log_trimmed"
+        if name not in self._overrides and not path_exists(self.spark, self.path(name)):
+            return None
+        return self.table(name).agg(F.max("version")).collect()[0][0]
+
     def with_tables(self, **tables: DataFrame) -> "SourceTables":
         merged = dict(self._overrides)
         merged.update(tables)

@@ -97,11 +97,8 @@ def test_fact_build_partitions_shipped_orders(spark, sf0001):
 def test_replayed_histories_have_sound_intervals(spark, sf0001):
     src = SourceTables(spark, sf0001)
     cust, prod = replay_history(src, cs.CUSTOMER), replay_history(src, cs.PRODUCT)
-    # An insert never closes a version (as in the incremental load), so a key
-    # reached through a dependent table before its own insert can hold two open
-    # rows; the current flag must still mark exactly the open rows.
-    problems = history_interval_check(cust, prod)
-    assert problems.where(F.col("problem") == "flag").isEmpty()
+    problems = history_interval_check(cust, prod).where("problem <> 'inverted'")
+    assert problems.collect() == []
     assert cust.select("surrogate_key").distinct().count() == cust.count()
     assert prod.select("surrogate_key").distinct().count() == prod.count()
 
