@@ -20,13 +20,21 @@ from dimforge.operators.quality import staging_violations
 from dimforge.plans import changesets as cs
 from dimforge.plans import history as hist
 from dimforge.plans.entities import order_header_entity
-from dimforge.plans.facts import build_facts, distinct_lines, foreign_key_violations, repair_subtotals
+from dimforge.plans.facts import (
+    SALES_FACT_BUILD_SQL,
+    build_facts,
+    distinct_lines,
+    foreign_key_violations,
+    repair_subtotals,
+)
 from dimforge.plans.source_ops import (
+    IN_PROCESS,
     ORDER_PIPELINE,
     loaded_order_drift,
     loaded_orders,
     orders_to_extract,
     prune_idle_customers,
+    ship_orders,
 )
 from dimforge.plans.warehouse import Warehouse, new_run_id
 from dimforge.session import new_run_dir
@@ -77,7 +85,7 @@ def history_table(wh: Warehouse, spec: ch.EntitySpec) -> DataFrame | None:
     return None if parts is None else parts[1].unionByName(parts[0])
 
 
-def _write_history(wh: Warehouse, spec: ch.EntitySpec, run_id: str, open_rows: DataFrame,
+def write_history(wh: Warehouse, spec: ch.EntitySpec, run_id: str, open_rows: DataFrame,
                    closed_rows: DataFrame) -> str:
     path = wh.free_path("history", spec.name, run_id)
     closed_rows.write.parquet(f"{path}/closed")
@@ -102,7 +110,7 @@ def dimension_initial_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec
     accepted, bad = hist.quarantine_split(landed, "ct_key", spec)
     wh.write_table(bad, "quarantine", spec.name, run_id)
     rows = scd.history_from_inserts(accepted, cs.entity_columns(spec)).select(*hist.history_columns(spec))
-    out = _write_history(wh, spec, run_id, rows, rows.limit(0))
+    out = write_history(wh, spec, run_id, rows, rows.limit(0))
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
     return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
 
@@ -120,7 +128,7 @@ def bootstrap_from_log(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, ru
     since = None if last is None else last["sync_ct_version"]
     upto = cs.current_version(src.change_log)
     rows = hist.bootstrap_history(src, spec, since, upto, now)
-    out = _write_history(wh, spec, run_id, rows, rows.limit(0))
+    out = write_history(wh, spec, run_id, rows, rows.limit(0))
     stamp = last["sync_timestamp"] if last is not None else local_wall_clock(now)
     wh.log_run(spec.pipeline, run_id, since, stamp, out)
     return LoadResult(spec.pipeline, run_id, history_table(wh, spec), since)
@@ -165,7 +173,7 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
     start_after = open_rows.select(scd.SK).unionByName(closed.select(scd.SK)).agg(F.max(scd.SK)).collect()[0][0] or 0
     open_after, closed_now, bad = hist.incremental_open_rows(open_rows, landed, spec, start_after)
     wh.write_table(bad, "quarantine", spec.name, run_id)
-    out = _write_history(wh, spec, run_id, open_after, closed_now)
+    out = write_history(wh, spec, run_id, open_after, closed_now)
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
     return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
 
@@ -189,9 +197,13 @@ def loaded_order_ids(wh: Warehouse, src: SourceTables) -> DataFrame:
 
 def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: DataFrame,
                           product_history: DataFrame, run_id: str | None = None,
-                          now: dt.datetime | None = None, strict_staging: bool = False) -> LoadResult:
+                          now: dt.datetime | None = None, strict_staging: bool = False,
+                          loaded: DataFrame | None = None) -> LoadResult:
     """Load shipped orders not yet in the fact; a rerun adds nothing.
 
+    ``loaded`` names the orders already in the fact, by default those that the
+    warehouse and its job log tell of.
+
     Headers and lines of the work list are extracted with semi joins, landed,
     read back with the staging types and checked. Staging-rule violations are
     written as a report; with ``strict_staging`` they also reject their orders.
@@ -203,7 +215,7 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     local_now = local_wall_clock(now)
     if wh.is_logged(ORDER_PIPELINE, run_id):
         return LoadResult(ORDER_PIPELINE, run_id, None, skipped=True)
-    loaded = loaded_order_ids(wh, src)
+    loaded = loaded_order_ids(wh, src) if loaded is None else loaded
     work = orders_to_extract(src.order_header, loaded)
     drift = loaded_order_drift(src.order_header, loaded)
     drift = wh.read_table(wh.write_table(drift, "drift", "sales_orders", run_id), drift.schema)
@@ -270,6 +282,30 @@ def daily_run(wh: Warehouse, src: SourceTables, now: dt.datetime | None = None)
     return results
 
 
+def ship_and_load_orders(wh: Warehouse, src: SourceTables, customer_history: DataFrame, product_history: DataFrame,
+                         ship_time: dt.datetime, now: dt.datetime | None = None) -> DataFrame:
+    """Ship all orders in process at ``ship_time`` and run the next fact load on the changed headers.
+
+    Which orders count as loaded is judged before the change: a ship time earlier
+    than the last load must not hide the orders shipped here. Returns a row for
+    each of them with its number of fact rows and their total, 0 if rejected.
+    """
+    in_process = src.order_header.where(F.col("status") == IN_PROCESS).select("sales_order_id")
+    loaded = loaded_order_ids(wh, src).join(in_process, "sales_order_id", "left_anti")
+    headers = ship_orders(src.order_header, ship_time)
+    headers = wh.read_table(wh.write_table(headers, "source", "order_header"), headers.schema)
+    result = fact_incremental_load(wh, src.with_tables(order_header=headers), customer_history, product_history,
+                                   now=now, loaded=loaded)
+    zero = F.lit(0)
+    if result.output is None:
+        return in_process.select("sales_order_id", F.lit(False).alias("loaded"), zero.cast("bigint").alias("line_count"),
+                                 zero.cast("decimal(38,6)").alias("line_total_due"))
+    lines = result.output.groupBy("sales_order_id").agg(F.count("*").alias("n"), F.sum("line_total_due").alias("due"))
+    return in_process.join(lines, "sales_order_id", "left").select(
+        "sales_order_id", F.col("n").isNotNull().alias("loaded"), F.coalesce("n", zero).cast("bigint").alias("line_count"),
+        F.coalesce("due", zero).cast("decimal(38,6)").alias("line_total_due"))
+
+
 def source_data_setup(spark: SparkSession, src: SourceTables, out_root: str) -> DataFrame:
     """Repair order subtotals from lines, prune customers without orders and their links.
 
@@ -340,6 +376,14 @@ def sales_fact_incremental_load_query(spark: SparkSession, source_dir: str) -> D
     return result.output
 
 
+def ship_and_load_orders_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ship the orders in process at the end of 2024 and load them; returns what became of each."""
+    src = SourceTables(spark, source_dir)
+    wh = _fresh_warehouse(spark, src, True)
+    return ship_and_load_orders(wh, src, hist.initial_history(src, cs.CUSTOMER), hist.initial_history(src, cs.PRODUCT),
+                                dt.datetime(2024, 12, 31, 18))
+
+
 def warehouse_daily_run_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily chain in a fresh warehouse continuing the given job log; returns the log rows it appended."""
     src = SourceTables(spark, source_dir)
@@ -352,3 +396,19 @@ def warehouse_daily_run_query(spark: SparkSession, source_dir: str) -> DataFrame
 def source_data_setup_query(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     return source_data_setup(spark, src, new_run_dir(spark, "source-setup"))
+
+
+# Reference SQL (DuckDB) for the orders shipped at the end of 2024 and what the fact load made of them.
+SHIP_AND_LOAD_ORDERS_SQL = """
+WITH order_header AS (
+  SELECT * REPLACE (
+    CASE WHEN status = 1 THEN 5 ELSE status END AS status,
+    CASE WHEN status = 1 THEN TIMESTAMP '2024-12-31 18:00:00' ELSE ship_date END AS ship_date,
+    CASE WHEN status = 1 THEN TIMESTAMP '2025-01-07 18:00:00' ELSE due_date END AS due_date)
+  FROM main.order_header
+), f AS (SELECT * FROM (""" + SALES_FACT_BUILD_SQL + """))
+SELECT h.sales_order_id, count(f.sales_order_id) > 0 AS loaded, count(f.sales_order_id) AS line_count,
+       coalesce(sum(f.line_total_due), 0) AS line_total_due
+FROM main.order_header h LEFT JOIN f ON f.sales_order_id = h.sales_order_id
+WHERE h.status = 1 GROUP BY h.sales_order_id
+"""

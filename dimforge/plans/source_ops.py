@@ -14,12 +14,13 @@ from dimforge.operators.quality import orphan_references, union_all
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.facts import SHIPPED, distinct_lines
 from dimforge.plans.warehouse import Warehouse, new_run_id
-from dimforge.functions.timefn import local_wall_clock, ntz_lit
+from dimforge.functions.timefn import add_days, local_wall_clock, ntz_lit
 from dimforge.session import new_run_dir, store
 from dimforge.sources.schemas import ORDER_HEADER_ENTITY_COLUMNS, ORDER_LINE_COLUMNS
 from dimforge.sources.tables import SourceTables
 
 ORDER_PIPELINE = "sales_orders_sync"
+IN_PROCESS = 1
 
 
 def customers_without_orders(customers: DataFrame, headers: DataFrame) -> DataFrame:
@@ -88,6 +89,13 @@ def loaded_order_drift(headers: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def ship_orders(headers: DataFrame, ship_time: dt.datetime) -> DataFrame:
+    """Headers with every order in process shipped at ``ship_time`` and due seven days later."""
+    at = ntz_lit(ship_time)
+    return mut.update_where(headers, F.col("status") == IN_PROCESS,
+                            {"status": F.lit(SHIPPED), "ship_date": at, "due_date": add_days(at, 7)})
+
+
 def extract_orders(src: SourceTables, work_list: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(header-entity rows, distinct lines) of the orders on the work list (semi joins)."""
     heads = order_header_entity(src).join(work_list, "sales_order_id", "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimforge.plans import changesets, entities, facts, history, jobs, reports, source_changes, source_ops
+from dimforge.plans import changesets, entities, facts, history, jobs, marts, reports, source_changes, source_ops
 from dimforge.streaming import net_changes_stream
 from tests.conftest import assert_same_rows
 
@@ -32,6 +32,8 @@ CASES = [
     (facts.sales_fact_build_query, facts.SALES_FACT_BUILD_SQL),
     (facts.fact_rejected_orders_query, facts.FACT_REJECTED_ORDERS_SQL),
     (jobs.sales_fact_incremental_load_query, facts.SALES_FACT_INCREMENTAL_LOAD_SQL),
+    (jobs.ship_and_load_orders_query, jobs.SHIP_AND_LOAD_ORDERS_SQL),
+    (marts.fact_source_reconciliation_query, marts.FACT_SOURCE_RECONCILIATION_SQL),
     (source_changes.reprice_model_products_query, source_ops.REPRICE_MODEL_PRODUCTS_SQL),
     (source_ops.customers_without_orders_query, source_ops.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (source_ops.prune_idle_customers_query, source_ops.PRUNE_IDLE_CUSTOMERS_SQL),
