@@ -33,6 +33,11 @@ _FILTER_BITS = 22
 WINDOW = 5
 
 
+def folded(word: bytes) -> str:
+    """A word without case, in any script."""
+    return word.decode("utf-8", "replace").casefold()
+
+
 class WordCodes(dict):
     """A word's hash without outer punctuation and case; its lowest bits tell numbers, units, names and ends."""
 
@@ -40,13 +45,13 @@ class WordCodes(dict):
         if len(self) >= 1_000_000:
             self.clear()
         bare = word.strip(_EDGE)
-        lower = bare.lower()
+        shown, lower = bare.decode("utf-8", "replace"), folded(bare)
         flags = int(END) if word.rstrip(b"\"')]")[-1:] in b".!?:" else 0
         if _NUMBER.fullmatch(bare):
             flags |= int(NUMBER)
-        elif lower in UNITS:
+        elif bare.lower() in UNITS:
             flags |= int(UNIT)
-        if bare[:1].isupper() and not bare.isupper():
+        if shown[:1].isupper() and not shown.isupper():
             flags |= int(NAME)
         code = self[word] = xxhash.xxh3_64_intdigest(lower) & ~15 | flags
         return code
@@ -96,8 +101,8 @@ def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | N
                     place = found >> np.uint64(64 - _FILTER_BITS)
                     wanted &= filter_words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
                 for at in np.flatnonzero(wanted).tolist():
-                    values = [words[i].strip(_EDGE).lower() for i in range(at, at + size) if slots[i]] if filled[at] else []
-                    rows.append((key, found[at].astype(np.int64), at, [v.decode("utf-8", "replace") for v in values]))
+                    values = [folded(words[i].strip(_EDGE)) for i in range(at, at + size) if slots[i]] if filled[at] else []
+                    rows.append((key, found[at].astype(np.int64), at, values))
             columns = zip(*rows) if rows else [[]] * 4
             types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],

@@ -129,6 +129,13 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.reworded > 0) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
 
 
+def test_leaks_are_found_in_capitals_with_accents(spark):
+    item = "El avión de la región llevó 12 cajones más al camión según decía la última relación de aquí"
+    docs = spark.createDataFrame([(1, item.upper(), ""), (2, text(1, 200), "")], DOCS)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.similarity) for r in found.collect()] == [(1, 1.0)]
+
+
 def test_line_model_tells_held_out_texts_apart():
     good = ["\n".join(text(i * 9 + j, 12).capitalize() + "." for j in range(1 + i % 5)) for i in range(120)]
     bad = ["\n".join(text(i * 9 + j, 12).upper().replace(" ", "!! ") for j in range(1 + i % 4)) for i in range(120)]
