@@ -112,15 +112,30 @@ def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | N
     return source.mapInArrow(cut, f"{id_col} long, window long, at int, slots array<string>")
 
 
+def _passages(matches: DataFrame) -> DataFrame:
+    """Each match once for every passage of its document that could be a copy of the item.
+
+    In a copy, document and item positions keep their distance. A passage takes
+    in one distance, or distances that lie within a quarter of the item's length,
+    for words put in or left out; or else it is the whole document, for an item
+    whose parts lie far apart.
+    """
+    apart, room = F.col("at") - F.col("item_at"), F.greatest(F.lit(2), F.floor(F.col("windows") / 4)).cast("int")
+    near = F.floor(apart / room).cast("int")
+    kinds = [("exact", apart), ("near", near), ("near", near - 1), ("whole", F.lit(0))]
+    return matches.withColumn("passage", F.explode(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), place.alias("place")) for kind, place in kinds))))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, agreement: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with other numbers, names and units.
 
-    A row for each (doc_id, item_id) where the document has at least
+    A row for each (doc_id, item_id) where a passage of the document has at least
     ``similarity`` of the item's template windows and at least ``agreement`` of
-    the item's placeholder values stand for one value of the document each.
-    ``similarity`` and ``reworded`` (placeholder values that differ) describe the
-    match. Null or empty texts and rows without an id match nothing; repeated
-    rows count once.
+    the item's placeholder values stand for one value of the passage each.
+    ``similarity``, ``agreement`` and ``reworded`` (placeholder values that
+    differ) describe the passage closest to the item. Null or empty texts and
+    rows without an id match nothing; repeated rows count once.
     """
     run = Scratch(docs.sparkSession, "decontaminate")
     items = run.save(template_windows(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), "items")
@@ -133,21 +148,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, a
         filter_words[row.word] = np.int64(row.bits).astype(np.uint64)
     sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
     met = run.save(template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", filter_words), "windows").join(
-        items.select("item_id", "window", F.col("slots").alias("asked")), "window")
-    pair = F.explode_outer(F.arrays_zip("asked", "slots"))
-    found = (met.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"))
-             .join(sizes, "item_id").withColumn("similarity", F.col("found") / F.col("windows"))
+        items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("asked")), "window")
+    # No passage has more of an item than its whole document.
+    likely = (met.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found")).join(sizes, "item_id")
+              .where(F.col("found") / F.col("windows") >= similarity).select("doc_id", "item_id", "windows"))
+    passages = run.save(_passages(met.join(likely, ["doc_id", "item_id"])), "passages")
+    key = ["doc_id", "item_id", "passage"]
+    found = (passages.groupBy(*key).agg((F.countDistinct("window") / F.first("windows")).alias("similarity"))
              .where(F.col("similarity") >= similarity))
-    values = (met.where(F.size("slots") > 0).select("doc_id", "item_id", pair.alias("v"))
-              .groupBy("doc_id", "item_id", "v.asked", "v.slots").count()
-              .groupBy("doc_id", "item_id", "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"),
-                                                         F.max_by("slots", "count").alias("told"))
-              .groupBy("doc_id", "item_id").agg((F.sum("most") / F.sum("all")).alias("agreement"),
-                                                F.sum((F.col("asked") != F.col("told")).cast("long")).alias("reworded")))
-    return (found.join(values, ["doc_id", "item_id"], "left")
-            .where(F.coalesce("agreement", F.lit(1.0)) >= agreement)
-            .select("doc_id", "item_id", "similarity", F.coalesce("agreement", F.lit(1.0)).alias("agreement"),
-                    F.coalesce("reworded", F.lit(0)).alias("reworded")))
+    pair = F.explode(F.arrays_zip("asked", "slots"))
+    values = (passages.select(*key, pair.alias("v")).groupBy(*key, "v.asked", "v.slots").count()
+              .groupBy(*key, "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"),
+                                          F.max_by("slots", "count").alias("told"))
+              .groupBy(*key).agg((F.sum("most") / F.sum("all")).alias("agreement"),
+                                 F.sum((F.col("asked") != F.col("told")).cast("long")).alias("reworded")))
+    closest = F.max(F.struct("similarity", "agreement", (-F.col("reworded")).alias("kept"))).alias("best")
+    return (found.join(values, key, "left").fillna({"agreement": 1.0, "reworded": 0})
+            .where(F.col("agreement") >= agreement).groupBy("doc_id", "item_id").agg(closest)
+            .select("doc_id", "item_id", "best.similarity", "best.agreement", (-F.col("best.kept")).alias("reworded")))
 
 
 def benchmark_leaks_query(spark: SparkSession, source_dir: str) -> DataFrame:

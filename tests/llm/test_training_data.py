@@ -129,6 +129,17 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.reworded > 0) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
 
 
+def test_leaks_are_found_beside_variants_of_the_same_item(spark):
+    item = "If Anna buys 12 apples for 30 dollars, how much does Anna pay for 24 apples at the same price?"
+    names = ["Boris", "Carla", "Dario", "Elena"]
+    variants = [item.replace("Anna", n).replace("12", str(i + 2)).replace("30", str(i + 41)).replace("24", str(i + 67))
+                for i, n in enumerate(names)]
+    inserted = variants[0].replace("at the same price", "at exactly the same price")
+    rows = [(1, " ".join([item, *variants]), ""), (2, " ".join(variants), ""), (3, " ".join([*variants[1:], inserted]), "")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.agreement, r.reworded > 0) for r in found.collect()} == {(1, 1.0, False), (2, 1.0, True), (3, 1.0, True)}
+
+
 def test_leaks_are_found_in_capitals_with_accents(spark):
     item = "El avión de la región llevó 12 cajones más al camión según decía la última relación de aquí"
     docs = spark.createDataFrame([(1, item.upper(), ""), (2, text(1, 200), "")], DOCS)
