@@ -57,31 +57,39 @@ class WordCodes(dict):
         return code
 
 
-def template(text: bytes | None, codes: WordCodes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Words, their hashes with placeholders put in, and which words gave way to one.
+def template(text: bytes | None, codes: WordCodes) -> tuple[list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
+    """Words, and the readings of the text: word hashes with placeholders put in, and which words gave way to one.
 
     A unit counts after a number only, and a capital marks a name only where no
-    sentence starts.
+    sentence starts. Copies in lower case or in capitals do not show their names,
+    so a text with names has a second reading, in which names stay words.
     """
     words = text.split() if text else []
     coded = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     if not words:
-        return words, coded, np.zeros(0, bool)
+        return words, []
     before = np.append(END, coded[:-1])
     number = coded & NUMBER > 0
     unit = (coded & UNIT > 0) & (before & NUMBER > 0)
-    name = ~number & ~unit & (coded & NAME > 0) & (before & END == 0)
-    slots = number | unit | name
-    kinds = number * NUMBER + unit * UNIT + name * NAME
-    return words, np.where(slots, kinds, coded & ~FLAGS), slots
+    measure = number | unit
+    name = ~measure & (coded & NAME > 0) & (before & END == 0)
+    plain = np.where(measure, number * NUMBER + unit * UNIT, coded & ~FLAGS)
+    return words, [(np.where(name, NAME, plain), measure | name)] + [(plain, measure)] * bool(name.any())
+
+
+def _filled(slots: np.ndarray, size: int) -> np.ndarray:
+    """How many words of each window are placeholders."""
+    upto = np.concatenate([[0], np.cumsum(slots)])
+    return upto[size:] - upto[:-size]
 
 
 def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | None = None) -> DataFrame:
-    """The template windows of whole texts: id, window hash, position and what fills its placeholders.
+    """The template windows of whole texts: id, reading, window hash, position and what fills its placeholders.
 
     Texts under five words are one window; windows of placeholders alone are
     left out, for they would match any list of numbers or names. ``filter_words``
-    holds a bit for each hash prefix that the other side has.
+    holds a bit for each hash prefix that the other side has; with it, windows
+    that are the same in both readings come once.
     """
 
     def cut(batches):
@@ -89,27 +97,29 @@ def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | N
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, coded, slots = template(text, codes)
+                words, readings = template(text, codes)
                 size = min(WINDOW, len(words))
-                if not size:
-                    continue
-                found = window_hashes(coded, size)
-                filled = np.concatenate([[0], np.cumsum(slots)])
-                filled = filled[size:] - filled[:-size]
-                wanted = filled < size
-                if filter_words is not None:
-                    place = found >> np.uint64(64 - _FILTER_BITS)
-                    wanted &= filter_words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
-                for at in np.flatnonzero(wanted).tolist():
-                    values = [folded(words[i].strip(_EDGE)) for i in range(at, at + size) if slots[i]] if filled[at] else []
-                    rows.append((key, found[at].astype(np.int64), at, values))
-            columns = zip(*rows) if rows else [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string())]
+                for reading, (coded, slots) in enumerate(readings):
+                    filled = _filled(slots, size)
+                    wanted = filled < size
+                    if reading and filter_words is not None:
+                        wanted &= filled < _filled(readings[0][1], size)
+                    starts = np.flatnonzero(wanted)
+                    found = window_hashes(coded, size, starts)
+                    if filter_words is not None:
+                        place = found >> np.uint64(64 - _FILTER_BITS)
+                        met = filter_words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+                        starts, found = starts[met], found[met]
+                    for at, window in zip(starts.tolist(), found.view(np.int64).tolist()):
+                        values = [folded(words[i].strip(_EDGE)) for i in range(at, at + size) if slots[i]] if filled[at] else []
+                        rows.append((key, reading, window, at, values))
+            columns = zip(*rows) if rows else [[]] * 5
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             [id_col, "window", "at", "slots"])
+                                             [id_col, "reading", "window", "at", "slots"])
 
     source = table.select(F.col(id_col).cast("long"), F.col("text").cast("binary"))
-    return source.mapInArrow(cut, f"{id_col} long, window long, at int, slots array<string>")
+    return source.mapInArrow(cut, f"{id_col} long, reading int, window long, at int, slots array<string>")
 
 
 def _passages(matches: DataFrame) -> DataFrame:
@@ -133,6 +143,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, a
     A row for each (doc_id, item_id) where a passage of the document has at least
     ``similarity`` of the item's template windows and at least ``agreement`` of
     the item's placeholder values stand for one value of the passage each.
+    Names count as placeholders or as words, whichever fits.
     ``similarity``, ``agreement`` and ``reworded`` (placeholder values that
     differ) describe the passage closest to the item. Null or empty texts and
     rows without an id match nothing; repeated rows count once.
@@ -146,14 +157,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, a
     filter_words = np.zeros(1 << _FILTER_BITS - 6, np.uint64)
     for row in bits:
         filter_words[row.word] = np.int64(row.bits).astype(np.uint64)
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    met = run.save(template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", filter_words), "windows").join(
-        items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("asked")), "window")
+    sizes = items.groupBy("item_id", "reading").agg(F.countDistinct("window").alias("windows"))
+    met = run.save(template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", filter_words).drop("reading"), "windows").join(
+        items.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("slots").alias("asked")), "window")
     # No passage has more of an item than its whole document.
-    likely = (met.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found")).join(sizes, "item_id")
-              .where(F.col("found") / F.col("windows") >= similarity).select("doc_id", "item_id", "windows"))
-    passages = run.save(_passages(met.join(likely, ["doc_id", "item_id"])), "passages")
-    key = ["doc_id", "item_id", "passage"]
+    both = ["doc_id", "item_id", "reading"]
+    likely = (met.groupBy(*both).agg(F.countDistinct("window").alias("found")).join(sizes, ["item_id", "reading"])
+              .where(F.col("found") / F.col("windows") >= similarity).select(*both, "windows"))
+    passages = run.save(_passages(met.join(likely, both)), "passages")
+    key = [*both, "passage"]
     found = (passages.groupBy(*key).agg((F.countDistinct("window") / F.first("windows")).alias("similarity"))
              .where(F.col("similarity") >= similarity))
     pair = F.explode(F.arrays_zip("asked", "slots"))

@@ -24,14 +24,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def window_hashes(h: np.ndarray, size: int) -> np.ndarray:
-    """One hash for each window of ``size`` consecutive hashes, in order; none if there are fewer."""
+def window_hashes(h: np.ndarray, size: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """One hash for each window of ``size`` consecutive hashes, in order; none if there are fewer.
+
+    With ``starts``, only the windows that begin there.
+    """
     n = len(h) - size + 1
     if n <= 0:
         return h[:0]
-    out = h[:n].copy()
+    out = h[:n].copy() if starts is None else h[starts]
     for i in range(1, size):
-        out = mix(out) + h[i:i + n]
+        out = mix(out) + (h[i:i + n] if starts is None else h[starts + i])
     return mix(out)
 
 

@@ -129,6 +129,13 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.reworded > 0) for r in found.collect()} == {(1, 9, False), (2, 9, True)}
 
 
+def test_leaks_are_found_where_names_lost_their_capitals(spark):
+    item = "If Anna buys 12 apples for 30 dollars, how much does Anna pay for 24 apples at the same price?"
+    rows = [(1, item.lower(), ""), (2, item.upper(), ""), (3, item.title(), ""), (4, item.replace("Anna", "Boris"), "")]
+    found = decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.similarity, r.reworded) for r in found.collect()} == {(1, 1.0, 0), (2, 1.0, 0), (3, 1.0, 0), (4, 1.0, 1)}
+
+
 def test_leaks_are_found_beside_variants_of_the_same_item(spark):
     item = "If Anna buys 12 apples for 30 dollars, how much does Anna pay for 24 apples at the same price?"
     names = ["Boris", "Carla", "Dario", "Elena"]
