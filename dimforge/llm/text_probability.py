@@ -10,6 +10,7 @@ that the longer one would have offered.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ ORDER = 5
 #: A context seen less often predicts worse than a shorter one, so the model starts below it.
 SUPPORT = 8
 END = b"\n"
+#: The largest number that two bytes make.
+PAIR = 0xFFFF
 #: Bytes and hashes handled at once, so that memory does not follow the length of a text.
 SLICE = 1 << 20
 END_WORD = word_hashes([END])[0]
@@ -119,10 +122,16 @@ class MatchingModel:
 
     An escape costs half a count for each different byte, which those bytes give
     up. ``grams`` are full contexts with the following byte, as numbers.
+
+    A model can be one part of a larger one: then it has all grams whose context
+    ends with a pair of bytes from ``first`` to ``last``, scores nothing else, and
+    takes the counts of single bytes after single bytes from ``short``, which
+    covers the whole.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels = []
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, first: int = 0, last: int = PAIR,
+                 short: tuple[np.ndarray, np.ndarray] | None = None):
+        self.levels, self.first, self.last, self.short = [], first, last, short
         for order in range(ORDER, -1, -1):
             context, place, kinds = np.unique(grams >> np.uint64(8), return_inverse=True, return_counts=True)
             self.levels.append({"grams": grams, "counts": counts, "context": context, "place": place, "kinds": kinds,
@@ -131,6 +140,9 @@ class MatchingModel:
                 grams, shorter = np.unique(grams & np.uint64((1 << 8 * order) - 1), return_inverse=True)
                 self.levels[-1]["shorter"] = shorter
                 counts = np.bincount(shorter, counts, len(grams)).astype(np.int64)
+                if order == 2 and short is not None:
+                    self.levels[-1]["shorter"] = np.searchsorted(short[0], grams)[shorter]
+                    grams, counts = short
         for longer, level in zip(self.levels, self.levels[1:]):
             # What is left of the shorter context without the bytes that the longer one has.
             mine = level["place"][longer["shorter"]]
@@ -146,9 +158,17 @@ class MatchingModel:
         self.top = np.append(self.top, np.float32(0))
 
     def __reduce__(self):
-        return MatchingModel, (self.levels[0]["grams"], self.levels[0]["counts"].astype(np.uint32))
+        return MatchingModel, (self.levels[0]["grams"], self.levels[0]["counts"], self.first, self.last, self.short)
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
+        if self.short is None:
+            return self._log10(codes)
+        pair = codes >> np.uint64(8) & np.uint64(PAIR)
+        mine, value = (pair >= self.first) & (pair <= self.last), np.zeros(len(codes))
+        value[mine] = self._log10(codes[mine])
+        return value
+
+    def _log10(self, codes: np.ndarray) -> np.ndarray:
         found = self.lookup.find(codes)
         value = self.top[found].astype(np.float64)
         missed = np.flatnonzero(found < 0)
@@ -224,40 +244,51 @@ def _gram_values(texts: list[list[bytes]]) -> Iterator[np.ndarray]:
             at += len(codes)
 
 
-def fit_matching_model(grams: DataFrame, nodes: int = 4_000_000) -> MatchingModel:
-    """The model of counted grams, within ``nodes`` entries.
+def matching_models(grams: DataFrame, nodes: int) -> Iterator[MatchingModel]:
+    """The model of all counted grams, in parts of about ``nodes`` entries; a text's score is the sum over the parts.
 
-    If there are more, those seen least go, so that all that stay are more
-    frequent: a context always keeps the bytes that its longer forms have.
+    Grams are dealt by the last two bytes of their context, so a part has every
+    context of two bytes and more that its scores need.
     """
-    least = 1
-    sizes = grams.groupBy(F.least("number", F.lit(1000)).alias("number")).count().orderBy(F.desc("number")).collect()
-    kept = 0
+    pair = F.shiftright("value", 8).bitwiseAND(PAIR)
+    sizes = grams.groupBy(pair.alias("pair")).count().orderBy("pair").collect()  # at most 65,536 rows
+    parts, room = [], 0
     for row in sizes:
-        kept += row["count"]
-        if kept > nodes:
-            least = row.number + 1
-            break
-    table = grams.where(F.col("number") >= least).orderBy(F.desc("number")).limit(nodes) if least > 1 else grams
-    table = table.toArrow()
+        if not parts or row["count"] > room:
+            parts.append(row.pair)
+            room = nodes
+        room -= row["count"]
+    short = None
+    if len(parts) > 1:
+        short = _sorted_counts(grams.groupBy(F.col("value").bitwiseAND(PAIR).alias("value")).agg(F.sum("number").alias("number")))
+    bounds = [0, *parts[1:], PAIR + 1]
+    for first, after in zip(bounds, bounds[1:]):
+        part = grams if short is None else grams.where(pair.between(first, after - 1))
+        yield MatchingModel(*_sorted_counts(part), first, after - 1, short)
+
+
+def _sorted_counts(grams: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = grams.select("value", "number").toArrow()
     codes = table.column("value").to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(codes)
-    return MatchingModel(codes[order], table.column("number").to_numpy()[order])
+    return codes[order], table.column("number").to_numpy()[order]
 
 
-def score_texts(docs: DataFrame, training: F.Column, common_words: int = 1 << 19) -> DataFrame:
+def score_texts(docs: DataFrame, training: F.Column, common_words: int = 1 << 19,
+                nodes: int = 4_000_000) -> DataFrame:
     """Both models' log10 probability of every text, learnt from the rows where ``training`` holds.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score for
     every row. Null and empty texts consist of the end mark alone. Counts of the
     ``common_words`` most frequent words go to every task; the other words of
-    each text meet their counts in a join.
+    each text meet their counts in a join. A matching model of more than
+    ``nodes`` entries goes to the tasks in parts, each of which reads all texts.
     """
     spark, run = docs.sparkSession, Scratch(docs.sparkSession, "text-probability")
     taught = docs.where(training).select(F.col("text").cast("binary"))
     vocabulary = _counts(taught, _word_values, run, "words")
     grams = _counts(taught, _gram_values, run, "grams")
-    model = spark.sparkContext.broadcast(fit_matching_model(grams))  # at most ``nodes`` entries
+    model, *others = [spark.sparkContext.broadcast(part) for part in matching_models(grams, nodes)]
     n, v = vocabulary.agg(F.coalesce(F.sum("number"), F.lit(0)), F.count("*")).first()
     whole = np.log10(n + 0.5 * (v + 1))
     top = vocabulary.orderBy(F.desc("number"), "value").limit(common_words).toArrow()
@@ -284,10 +315,24 @@ def score_texts(docs: DataFrame, training: F.Column, common_words: int = 1 << 19
                  pa.array(model.value.scores(texts), pa.float64())],
                 ["row", "doc_id", "n_tokens", "known", "base", "other", "score"])
 
+    def score_part(part):
+        def score(batches):
+            for batch in batches:
+                value = part.value.scores([words(t) for t in batch.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(value, pa.float64())], ["row", "part"])
+
+        return score
+
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                          F.col("text").cast("binary"))
+    if others:
+        source = run.save(source, "texts")  # every part must meet the same row numbers
     scored = run.save(source.mapInArrow(score, "row long, doc_id long, n_tokens long, known long, base double, "
                                                "other array<long>, score double"), "scored")
+    if others:
+        parts = [source.select("row", "text").mapInArrow(score_part(p), "row long, part double") for p in others]
+        more = run.save(reduce(DataFrame.union, parts).groupBy("row").agg(F.sum("part").alias("part")), "parts")
+        scored = scored.join(more, "row").withColumn("score", F.col("score") + F.col("part"))
     rare = (scored.select("row", F.explode("other").alias("value")).join(vocabulary, "value", "left")
             .groupBy("row").agg(F.count("number").alias("more"),
                                 F.sum(F.log10(F.coalesce("number", F.lit(0)) + 0.5)).alias("rest")))

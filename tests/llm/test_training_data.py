@@ -178,6 +178,14 @@ def test_probabilities_of_all_next_bytes_sum_to_one_and_base_is_exact(docs):
     assert all(r.train_tokens == n and r.score < 0 for r in found)
 
 
+def test_probabilities_do_not_depend_on_the_room_for_a_model(docs):
+    taught = F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))
+    whole, parts = (sorted((r.doc_id or -1, r.n_tokens, r.score) for r in text_probability.score_texts(docs, taught, nodes=n).collect())
+                    for n in (4_000_000, 4000))
+    assert [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert [r[2] for r in parts] == pytest.approx([r[2] for r in whole])
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     page = """<html><head><title>T</title></head><body class="with-sidebar"><header>Site</header><nav><a>Menu</a></nav>
       <article><h1>Head &amp; line</h1><p>First <b>bold</b>\n text.<p>Second<br>part.<form><input>Sign up</form>
