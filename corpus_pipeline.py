@@ -39,8 +39,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 1,024 tokens."""
-    return pack(docs, tokenizer_file())
+    """Every document's token ids with their place in sequences of 1,024 tokens."""
+    return pack(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [

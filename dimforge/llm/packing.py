@@ -174,4 +174,5 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def packed_documents_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document's tokens lie in packed sequences of 1,024 tokens."""
-    return pack(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer_file())
+    packed = pack(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer_file(), with_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimforge.llm import archives, decontaminate, line_quality, near_duplicates, packing, similar_vectors
 from dimforge.llm import text_probability, token_files, transcripts
 from dimforge.llm.main_text import Page
@@ -106,6 +107,12 @@ def test_token_files_and_packing_keep_every_token(spark, docs, tmp_path):
     assert sum(len(r.ids) for r in whole) == sum(4 * r.n_tokens for r in read)
 
 
+def test_pipeline_ends_with_token_ids(spark, docs):
+    rows = corpus_pipeline.packed_sequences(spark, docs, "").collect()
+    assert {r.doc_id for r in rows} == {r.doc_id for r in docs.collect()}
+    assert all(len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def test_best_fit_decreasing_uses_as_many_bins_as_one_by_one():
     for seed in range(40):
         pick = random.Random(seed)
