@@ -9,6 +9,7 @@ stands for one value of the document.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -83,13 +84,15 @@ def _filled(slots: np.ndarray, size: int) -> np.ndarray:
     return upto[size:] - upto[:-size]
 
 
-def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | None = None) -> DataFrame:
+def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | None = None,
+                     short: tuple[int, ...] = ()) -> DataFrame:
     """The template windows of whole texts: id, reading, window hash, position and what fills its placeholders.
 
     Texts under five words are one window; windows of placeholders alone are
     left out, for they would match any list of numbers or names. ``filter_words``
     holds a bit for each hash prefix that the other side has; with it, windows
-    that are the same in both readings come once.
+    that are the same in both readings come once. Longer texts are also cut into
+    windows of the ``short`` sizes, to meet texts under five words.
     """
 
     def cut(batches):
@@ -98,8 +101,8 @@ def template_windows(table: DataFrame, id_col: str, filter_words: np.ndarray | N
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words, readings = template(text, codes)
-                size = min(WINDOW, len(words))
-                for reading, (coded, slots) in enumerate(readings):
+                sizes = {min(WINDOW, len(words)), *(n for n in short if n < len(words))}
+                for size, (reading, (coded, slots)) in product(sizes, enumerate(readings)):
                     filled = _filled(slots, size)
                     wanted = filled < size
                     if reading and filter_words is not None:
@@ -158,7 +161,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, a
     for row in bits:
         filter_words[row.word] = np.int64(row.bits).astype(np.uint64)
     sizes = items.groupBy("item_id", "reading").agg(F.countDistinct("window").alias("windows"))
-    met = run.save(template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", filter_words).drop("reading"), "windows").join(
+    words = F.size(F.expr(r"regexp_extract_all(text, '[^ \\t-\\r]+', 0)"))
+    short = benchmark.select(words.alias("n")).where(F.col("n").between(1, WINDOW - 1)).distinct().collect()
+    met = run.save(template_windows(docs.where("doc_id IS NOT NULL"), "doc_id", filter_words, tuple(r.n for r in short)).drop("reading"), "windows").join(
         items.select("item_id", "reading", "window", F.col("at").alias("item_at"), F.col("slots").alias("asked")), "window")
     # No passage has more of an item than its whole document.
     both = ["doc_id", "item_id", "reading"]

@@ -143,6 +143,12 @@ def test_leaks_are_found_where_names_lost_their_capitals(spark):
     assert {(r.doc_id, r.similarity, r.reworded) for r in found.collect()} == {(1, 1.0, 0), (2, 1.0, 0), (3, 1.0, 0), (4, 1.0, 1)}
 
 
+def test_leaks_of_short_items_are_found_in_longer_documents(spark):
+    rows = [(1, "He asked: who painted\tGuernica? Nobody knew.", ""), (2, "Who painted the house next door?", "")]
+    items = spark.createDataFrame([(9, "Who painted\nGuernica?"), (8, text(4, 30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(spark.createDataFrame(rows, DOCS), items).collect()] == [(1, 9)]
+
+
 def test_leaks_are_found_beside_variants_of_the_same_item(spark):
     item = "If Anna buys 12 apples for 30 dollars, how much does Anna pay for 24 apples at the same price?"
     names = ["Boris", "Carla", "Dario", "Elena"]
