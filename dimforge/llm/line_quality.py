@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.tokens import text_slices
+
 #: Characters that count together, as bytes of UTF-8; the last two classes are first and later bytes of other letters.
 CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\x0b\x0c", b".,;:'\"()-?",
            b"!", b"|", b"#$%&*@^~+=<>/\\_{}[]`", bytes(range(192, 256)), bytes(range(128, 192))]
@@ -113,8 +115,10 @@ class LineModel:
         return np.add.reduceat(good * weight, starts) / np.add.reduceat(weight, starts)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
+        """Scores of all texts; the features of about a megabyte of text are held at once."""
         slope, shift = self.curve
-        return 1 / (1 + np.exp(-np.clip(slope * self.means(texts) + shift, -40, 40)))
+        means = np.concatenate([np.zeros(0), *(self.means(texts[part]) for part in text_slices(texts))])
+        return 1 / (1 + np.exp(-np.clip(slope * means + shift, -40, 40)))
 
 
 def fit_line_model(texts: list[bytes], labels: np.ndarray, rounds: int = 300, rate: float = 0.1) -> LineModel:
@@ -182,7 +186,7 @@ def keep_good(docs: DataFrame, model: LineModel, least: float = 0.3) -> DataFram
 
     def choose(batches):
         for batch in batches:
-            texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             yield batch.filter(pa.array(model.score(texts) >= least, pa.bool_()))
 
     return docs.mapInArrow(choose, docs.schema)

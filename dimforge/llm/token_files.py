@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,24 @@ class FrequencyTable:
         self.symbols, self.share, self.bits = symbols, share.astype(np.uint64), bits
         self.first = np.concatenate([[0], np.cumsum(share)[:-1]]).astype(np.uint64)
 
+    @cached_property
+    def rank(self) -> np.ndarray:
+        """Each id's number among the symbols."""
+        rank = np.zeros(int(self.symbols[-1]) + 1, np.int32)
+        rank[self.symbols] = np.arange(len(self.symbols))
+        return rank
+
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each value of a state's low bits: the symbol, its share and the distance from its first value."""
+        ranks = np.repeat(np.arange(len(self.symbols)), self.share.astype(np.int64))
+        return self.symbols[ranks], self.share[ranks], np.arange(len(ranks), dtype=np.uint64) - self.first[ranks]
+
     @classmethod
     def of(cls, ids: np.ndarray) -> FrequencyTable:
-        symbols, counts = np.unique(ids, return_counts=True)
+        counts = np.bincount(ids)
+        symbols = np.flatnonzero(counts)
+        counts = counts[symbols]
         bits = max(16, len(symbols).bit_length() + 2)
         share = np.maximum(1, counts * (1 << bits) // counts.sum())
         over = int(share.sum()) - (1 << bits)
@@ -54,7 +70,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable, lanes: int) -> bytes:
     """Final lane states, then the 32-bit words in the order a decoder reads them."""
     steps = -(-len(ids) // lanes)
     rank = np.zeros(steps * lanes, np.int64)
-    rank[:len(ids)] = np.searchsorted(table.symbols, ids)
+    rank[:len(ids)] = table.rank[ids]
     share, first = (a[rank].reshape(steps, lanes) for a in (table.share, table.first))
     state, words, bits = np.full(lanes, LOW), [], np.uint64(table.bits)
     for step in range(steps - 1, -1, -1):
@@ -68,9 +84,7 @@ def encode_block(ids: np.ndarray, table: FrequencyTable, lanes: int) -> bytes:
 
 def decode_block(data: bytes, table: FrequencyTable, lanes: int, size: int) -> np.ndarray:
     steps, bits = -(-size // lanes), np.uint64(table.bits)
-    slots = np.repeat(np.arange(len(table.symbols)), table.share.astype(np.int64))
-    base = np.arange(len(slots), dtype=np.uint64) - table.first[slots]
-    share = table.share[slots]
+    symbols, share, base = table.slots
     state = np.frombuffer(data, "<u8", lanes).astype(np.uint64)
     words, at = np.frombuffer(data, "<u4", offset=8 * lanes).astype(np.uint64), 0
     found, mask = np.empty((steps, lanes), np.int64), np.uint64((1 << table.bits) - 1)
@@ -81,7 +95,7 @@ def decode_block(data: bytes, table: FrequencyTable, lanes: int, size: int) -> n
         low = np.flatnonzero(state < LOW)
         state[low] = state[low] << WORD | words[at:at + len(low)]
         at += len(low)
-    return table.symbols[slots[found.ravel()[:size]]]
+    return symbols[found.ravel()[:size]]
 
 
 def encode_file(docs: list[int | None], lengths: list[int], ids: bytes, block_tokens: int) -> bytes:

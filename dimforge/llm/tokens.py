@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -30,12 +31,16 @@ class PieceEncoder(dict):
     Byte-level BPE never merges across the boundary before a space and a
     visible character, so joining the words' ids gives the ids of the text.
     Texts with other white space before words are cut at the safe spaces only.
+    The vocabulary's special tokens count as such inside texts, unless ``plain``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        special = {} if plain else {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = {t: array("I", [i]).tobytes() for t, i in special.items()}
+        self.cuts = re.compile(b"(%s)" % b"|".join(map(re.escape, sorted(special, key=len, reverse=True))))
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.space = self.letters[32]
@@ -73,6 +78,11 @@ class PieceEncoder(dict):
         """Ids of a UTF-8 text as little-endian unsigned 32-bit integers; none for None and ''."""
         if not text:
             return b""
+        if any(map(text.__contains__, self.special)):
+            return b"".join(self.special[p] if p in self.special else self._plain(p) for p in self.cuts.split(text))
+        return self._plain(text)
+
+    def _plain(self, text: bytes) -> bytes:
         head, *rest = text.split(b" ")
         try:
             return (self._encode(head) if head else b"") + b"".join(map(self.__getitem__, rest))
@@ -88,6 +98,18 @@ class PieceEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, plain: bool = False) -> PieceEncoder:
     """One encoder per worker process and vocabulary file."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, plain)
+
+
+def text_slices(texts: list[bytes], size: int = 1 << 20) -> Iterator[slice]:
+    """Consecutive runs of texts, each of about ``size`` bytes or a single longer text."""
+    begin = held = 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield slice(begin, i)
+            begin, held = i, 0
+        held += len(text)
+    if begin < len(texts):
+        yield slice(begin, len(texts))

@@ -88,7 +88,6 @@ def test_token_files_and_packing_keep_every_token(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(packing.tokenizer_file())
-    plain.encode_special_tokens = True
     ids = lambda t: np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
     want = Counter((r.doc_id, zlib.crc32(ids(r.text))) for r in docs.collect())
     stored = tmp_path / "list"
