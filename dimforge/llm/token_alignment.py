@@ -22,9 +22,11 @@ from sentencepiece import SentencePieceProcessor
 
 from dimforge.llm.packing import tokenizer_file
 from dimforge.llm.scratch import Scratch
-from dimforge.llm.tokens import CACHE_ENTRIES, piece_encoder, text_slices
+from dimforge.llm.tokens import piece_encoder, text_slices
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
+#: Words kept for each vocabulary and worker process, and bytes of text aligned at once: they bound a worker's memory.
+WORDS, SLICE = 250_000, 1 << 17
 #: A space after one character and before another; no entry of a piece vocabulary reaches across it.
 _WORD_GAP = re.compile(rb"(?<=[^ ])(?= [^ ])")
 
@@ -47,7 +49,7 @@ class WordPieces(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         """Ids of ``word`` behind a space, which the model adds."""
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= WORDS:
             self.clear()
         ids = array("I", self.model.encode(word.decode("utf-8", "replace"))).tobytes()
         self[word] = ids
@@ -67,6 +69,7 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str):
         self.a, self.b = piece_encoder(byte_level, plain=True), WordPieces(pieces)
+        self.a.entries = WORDS
         letters = {c: b for b, c in self.a.letters.items()}
         vocabulary = self.a.tokenizer.get_vocab()
         a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -160,7 +163,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         both = aligner(byte_level, pieces)
         for batch in batches:
             texts = [t or b"" for t in batch.column(1).to_pylist()]
-            for part in text_slices(texts):
+            for part in text_slices(texts, SLICE):
                 found = both.align(texts[part])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], *found.columns], ["doc_id", *found.schema.names])
 

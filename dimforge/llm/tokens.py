@@ -36,6 +36,7 @@ class PieceEncoder(dict):
 
     def __init__(self, path: str, plain: bool = False):
         super().__init__()
+        self.entries = CACHE_ENTRIES
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         special = {} if plain else {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
@@ -49,7 +50,7 @@ class PieceEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes | None:
         """Ids of a space and ``word``; None if the space may belong to other white space."""
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= self.entries:
             self.clear()
         if word.isalpha():  # ASCII letters only
             ids = self._word(self.space + word.decode())
