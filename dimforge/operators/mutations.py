@@ -25,10 +25,15 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def repoint(df: DataFrame, fk: str, mapping: DataFrame, old: str = "old_id", new: str = "new_id") -> DataFrame:
-    """Replace ``fk`` values found in ``mapping`` (old -> new); others stay."""
-    m = mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
-    joined = df.join(m, df[fk] == m["_old"], "left")
+def repoint(df: DataFrame, fk: str, mapping: DataFrame, old: str = "old_id", new: str = "new_id",
+            within: tuple[str, ...] = ()) -> DataFrame:
+    """Replace ``fk`` values found in ``mapping`` (old -> new); others stay.
+
+    With ``within``, a mapping row holds only for rows that agree in these columns.
+    """
+    m = mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new"), *[F.col(c).alias(f"_{c}") for c in within])
+    same = [df[fk] == m["_old"], *(df[c] == m[f"_{c}"] for c in within)]
+    joined = df.join(m, same, "left")
     return joined.select(*[F.coalesce(F.col("_new"), df[fk]).alias(fk) if c == fk else df[c] for c in df.columns])
 
 

@@ -159,6 +159,15 @@ def dimension_view(history: DataFrame, spec: DimensionSpec) -> DataFrame:
             F.max_by(F.struct(*[F.col(c) for c in spec.pinned]), order).alias("_pinned")
         )
         per_key = per_key.join(pinned, spec.key, "left")
+    return resolve_types(history, per_key, spec)
+
+
+def resolve_types(history: DataFrame, per_key: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """History with its type 0, 1 and pinned columns taken from ``per_key``.
+
+    ``per_key`` has a row per business key with the deleted flag and the structs
+    ``_first``, ``_last`` and ``_pinned``, as far as the types need them.
+    """
     out = history.join(per_key, spec.key, "left")
     cols = []
     for c in history.columns:
@@ -174,6 +183,19 @@ def dimension_view(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     return out.select(*cols)
 
 
+def first_and_last(versions: DataFrame, key: str, known: DataFrame | None = None) -> DataFrame:
+    """(key, first, last): each key's whole first and last version, by effective date, then surrogate key.
+
+    ``known`` holds such rows of earlier versions; results are the same as if all
+    versions had been read at once.
+    """
+    row = F.struct(F.col(EFF), F.col(SK), *[F.col(c) for c in versions.columns if c not in (EFF, SK, EXP, CUR)])
+    states = versions.select(key, row.alias("first"), row.alias("last"))
+    if known is not None:
+        states = states.unionByName(known.select(key, "first", "last"))
+    return states.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def valid_at(df: DataFrame, key: str, at: Column) -> DataFrame:
     """Per key, the version valid at ``at``: effective ≤ at ≤ expiration,
     latest effective date, then highest surrogate key."""

@@ -110,7 +110,7 @@ def model_description(src: SourceTables) -> DataFrame:
 
 
 def _category_names(src: SourceTables) -> DataFrame:
-    """Category id -> (own name, parent's name) for categories that have a parent."""
+    """Category id -> (own name, parent's name) for categories whose parent exists; others have neither name."""
     cat = src.product_category
     child = cat.where(F.col("parent_product_category_id").isNotNull()).select(
         F.col("product_category_id").alias("_cat_id"),
@@ -118,7 +118,7 @@ def _category_names(src: SourceTables) -> DataFrame:
         F.col("parent_product_category_id").alias("_parent_id"),
     )
     parent = cat.select(F.col("product_category_id").alias("_pid"), F.col("name").alias("product_category"))
-    return child.join(parent, child["_parent_id"] == parent["_pid"], "left").select(
+    return child.join(parent, child["_parent_id"] == parent["_pid"]).select(
         "_cat_id", "product_subcategory", "product_category"
     )
 
@@ -233,7 +233,7 @@ PRODUCT_ENTITY_SQL = """
 WITH md AS (""" + MODEL_DESCRIPTION_SQL + """),
 cats AS (
   SELECT c.product_category_id AS cat_id, c.name AS product_subcategory, p.name AS product_category
-  FROM product_category c LEFT JOIN product_category p
+  FROM product_category c JOIN product_category p
     ON p.product_category_id = c.parent_product_category_id
   WHERE c.parent_product_category_id IS NOT NULL
 )

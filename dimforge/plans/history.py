@@ -53,8 +53,11 @@ def quarantine_split(rows: DataFrame, key_col: str, spec: ch.EntitySpec,
     """Split staged rows into (accepted, quarantined with reasons) by the staging rules.
 
     With ``only_ops``, only rows whose ``ct_operation`` is listed are checked
-    (delete rows carry no attributes and always pass).
+    (delete rows carry no attributes and always pass). Inserts and updates of
+    entities that the source no longer holds are left out of both: there is no
+    value to store, and the delete has its own row in this change set or another.
     """
+    rows = rows.where(F.col(spec.key).isNotNull() | (F.col("ct_operation") == "D"))
     checked = rows if only_ops is None else rows.where(F.col("ct_operation").isin(*only_ops))
     bad = staging_violations(checked, staging_rules(spec), spec.key)
     if only_ops is None:
@@ -113,15 +116,6 @@ def incremental_history(history: DataFrame, changes: DataFrame, spec: ch.EntityS
     return new_hist.select(*history_columns(spec)), bad
 
 
-def incremental_open_rows(open_rows: DataFrame, changes: DataFrame, spec: ch.EntitySpec,
-                          start_after: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one change set to the open rows: (open rows after, rows closed now, quarantined)."""
-    accepted, bad = quarantine_split(changes, "ct_key", spec, only_ops=("I", "U"))
-    cols = history_columns(spec)
-    open_after, closed_now = scd.apply_scd2_to_open(open_rows, accepted, spec.key, entity_columns(spec), start_after)
-    return open_after.select(*cols), closed_now.select(*cols), bad
-
-
 def replayed_history(src: SourceTables, spec: ch.EntitySpec, now: dt.datetime | None = None) -> DataFrame:
     """History after bootstrapping at the last synced version and applying all later changes."""
     since = last_sync_version(src.sync_log, spec.pipeline)
@@ -200,7 +194,7 @@ WITH md AS (
   LEFT JOIN product_description d ON d.product_description_id = l.product_description_id
 ), cats AS (
   SELECT c.product_category_id AS cat_id, c.name AS sub, p.name AS cat
-  FROM product_category c LEFT JOIN product_category p ON p.product_category_id = c.parent_product_category_id
+  FROM product_category c JOIN product_category p ON p.product_category_id = c.parent_product_category_id
   WHERE c.parent_product_category_id IS NOT NULL
 ), e AS (
   SELECT pr.product_id, pr.name, pr.product_number, pr.color, pr.standard_cost, pr.list_price, pr.size,

@@ -8,17 +8,21 @@ was; a rerun with a logged run id does nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.functions.text import loose
 from dimforge.functions.timefn import local_wall_clock
 from dimforge.operators import changes as ch
 from dimforge.operators import scd
+from dimforge.operators.bitmaps import BITMAPS, id_bitmaps, merge_bitmaps, where_in
 from dimforge.operators.quality import staging_violations
 from dimforge.plans import changesets as cs
 from dimforge.plans import history as hist
+from dimforge.plans.dimensions import DIM_PRODUCT
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.facts import (
     SALES_FACT_BUILD_SQL,
@@ -27,6 +31,13 @@ from dimforge.plans.facts import (
     foreign_key_violations,
     repair_subtotals,
 )
+from dimforge.plans.history_store import (
+    current_path,
+    dimension_lookup,
+    history_table,
+    write_changes,
+    write_first_history,
+)
 from dimforge.plans.source_ops import (
     IN_PROCESS,
     ORDER_PIPELINE,
@@ -48,6 +59,10 @@ from dimforge.sources.schemas import (
 from dimforge.sources.tables import SourceTables
 
 
+#: Merges of fact folders are logged under a name of their own.
+MERGE_PIPELINE = "sales_orders_merge"
+
+
 class LoadRefused(RuntimeError):
     """A load that must not run: non-empty target, stale sync position, failed check."""
 
@@ -63,36 +78,6 @@ class LoadResult:
     extras: dict = field(default_factory=dict)
 
 
-# A history version is a folder per run holding ``open`` (every open row after
-# the run) and ``closed`` (rows the run closed). The current history is the
-# latest committed run's open part plus the closed parts of all committed runs,
-# so a run rewrites only the open rows and appends what it closed.
-
-
-def history_parts(wh: Warehouse, spec: ch.EntitySpec) -> tuple[DataFrame, DataFrame] | None:
-    """(open rows, closed rows) of the current history, or None before the first load."""
-    path = wh.current_output(spec.pipeline)
-    if path is None:
-        return None
-    open_rows = wh.read_table(f"{path}/open")
-    closed_paths = [f"{p}/closed" for p in wh.committed_outputs(spec.pipeline)]
-    closed = wh.spark.read.schema(open_rows.schema).parquet(*closed_paths)
-    return open_rows, closed
-
-
-def history_table(wh: Warehouse, spec: ch.EntitySpec) -> DataFrame | None:
-    parts = history_parts(wh, spec)
-    return None if parts is None else parts[1].unionByName(parts[0])
-
-
-def write_history(wh: Warehouse, spec: ch.EntitySpec, run_id: str, open_rows: DataFrame,
-                   closed_rows: DataFrame) -> str:
-    path = wh.free_path("history", spec.name, run_id)
-    closed_rows.write.parquet(f"{path}/closed")
-    open_rows.write.parquet(f"{path}/open")
-    return path
-
-
 def dimension_initial_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,
                            now: dt.datetime | None = None) -> LoadResult:
     """First history from the snapshot; refuses when the history already holds rows."""
@@ -110,7 +95,7 @@ def dimension_initial_load(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec
     accepted, bad = hist.quarantine_split(landed, "ct_key", spec)
     wh.write_table(bad, "quarantine", spec.name, run_id)
     rows = scd.history_from_inserts(accepted, cs.entity_columns(spec)).select(*hist.history_columns(spec))
-    out = write_history(wh, spec, run_id, rows, rows.limit(0))
+    out = write_first_history(wh, spec, run_id, rows)
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
     return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
 
@@ -128,7 +113,7 @@ def bootstrap_from_log(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, ru
     since = None if last is None else last["sync_ct_version"]
     upto = cs.current_version(src.change_log)
     rows = hist.bootstrap_history(src, spec, since, upto, now)
-    out = write_history(wh, spec, run_id, rows, rows.limit(0))
+    out = write_first_history(wh, spec, run_id, rows)
     stamp = last["sync_timestamp"] if last is not None else local_wall_clock(now)
     wh.log_run(spec.pipeline, run_id, since, stamp, out)
     return LoadResult(spec.pipeline, run_id, history_table(wh, spec), since)
@@ -160,20 +145,17 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
     if after is not None:
         since, upto = after, max(upto, since or upto)
     local_now = local_wall_clock(now)
-    parts = history_parts(wh, spec)
-    if parts is None:
+    if current_path(wh, spec) is None:
         raise LoadRefused(f"{spec.name} has no history yet; run the initial load or bootstrap first")
-    open_rows, closed = parts
     extract = cs.change_set(src, spec, since, upto, local_now)
-    landed_path = wh.land(extract, f"{spec.name}_changes", run_id)
-    landed = wh.read_table(landed_path, extract.schema)
-    if landed.isEmpty():
-        wh.log_run(spec.pipeline, run_id, upto, local_now, wh.current_output(spec.pipeline))
+    landed_path, changed = wh.land_counted(extract, f"{spec.name}_changes", run_id)
+    if not changed:
+        wh.log_run(spec.pipeline, run_id, upto, local_now, current_path(wh, spec))
         return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto, skipped=True)
-    start_after = open_rows.select(scd.SK).unionByName(closed.select(scd.SK)).agg(F.max(scd.SK)).collect()[0][0] or 0
-    open_after, closed_now, bad = hist.incremental_open_rows(open_rows, landed, spec, start_after)
+    landed = wh.read_table(landed_path, extract.schema)
+    accepted, bad = hist.quarantine_split(landed, "ct_key", spec, only_ops=("I", "U"))
     wh.write_table(bad, "quarantine", spec.name, run_id)
-    out = write_history(wh, spec, run_id, open_after, closed_now)
+    out = write_changes(wh, spec, run_id, accepted)
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
     return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
 
@@ -183,16 +165,32 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
 # ---------------------------------------------------------------------------
 
 
+def order_bitmaps_path(fact_path: str) -> str:
+    """Where a run keeps the bitmaps of the orders in its fact folder."""
+    folder, run = fact_path.rsplit("/fact/", 1)
+    return f"{folder}/fact_orders/{run}"
+
+
+def write_fact(wh: Warehouse, facts: DataFrame, name: str) -> str:
+    """Store fact rows with the bitmaps of their order ids; returns the fact folder."""
+    out = wh.write_table(facts, "fact", name)
+    ids = id_bitmaps(wh.read_table(out, facts.schema), "sales_order_id")
+    ids.write.mode("errorifexists").parquet(order_bitmaps_path(out))
+    return out
+
+
 def loaded_order_ids(wh: Warehouse, src: SourceTables) -> DataFrame:
-    """Orders already in the fact: ids in committed fact folders, plus orders
-    shipped by the last order sync of runs that predate this warehouse."""
+    """Orders of the source that the fact holds: those in the bitmaps of committed
+    runs, plus those shipped by the last order sync of runs that predate this
+    warehouse. The fact itself is not read."""
     legacy = [r for r in wh.inherited_runs(ORDER_PIPELINE) if r["sync_timestamp"] is not None]
     last = max(legacy, key=lambda r: (r["sync_timestamp"], r["pipeline_run_id"] or "")) if legacy else None
-    ids = loaded_orders(src.order_header, last["sync_timestamp"] if last is not None else None)
-    facts = fact_table(wh)
-    if facts is not None:
-        ids = ids.unionByName(facts.select("sales_order_id"))
-    return ids.distinct()
+    earlier = loaded_orders(src.order_header, last["sync_timestamp"] if last is not None else None)
+    runs = [order_bitmaps_path(p) for p in fact_folders(wh)]
+    if not runs:
+        return earlier.distinct()
+    known = merge_bitmaps(wh.spark.read.schema(BITMAPS).parquet(*runs))
+    return where_in(src.order_header.select("sales_order_id"), "sales_order_id", known).unionByName(earlier).distinct()
 
 
 def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: DataFrame,
@@ -221,11 +219,11 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     drift = wh.read_table(wh.write_table(drift, "drift", "sales_orders", run_id), drift.schema)
     heads = order_header_entity(src).join(work, "sales_order_id", "left_semi")
     lines = distinct_lines(src.order_line).join(work, "sales_order_id", "left_semi")
-    head_path = wh.land(heads, "order_headers", run_id)
+    head_path, orders = wh.land_counted(heads, "order_headers", run_id)
     line_path = wh.land(lines, "order_lines", run_id)
     heads = wh.read_table(head_path, heads.schema)
     lines = conform(scan_landed(wh.spark, line_path), SOURCE_SCHEMAS["order_line"])
-    if heads.isEmpty():
+    if not orders:
         wh.log_run(ORDER_PIPELINE, run_id, None, local_now, None)
         return LoadResult(ORDER_PIPELINE, run_id, None, skipped=True, extras={"drift": drift})
     bad_heads = staging_violations(heads, ORDER_HEADER_STAGING_RULES, "sales_order_id")
@@ -251,19 +249,61 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     if not broken.isEmpty():
         raise LoadRefused("fact rows would reference surrogate keys missing from the histories")
     wh.write_table(rejected, "rejects", "sales_orders", run_id)
-    out = wh.write_table(facts, "fact", f"run_id={run_id}")
+    out = write_fact(wh, facts, f"run_id={run_id}")
     wh.log_run(ORDER_PIPELINE, run_id, None, local_now, out)
     return LoadResult(ORDER_PIPELINE, run_id, wh.read_table(out),
                       extras={"drift": drift, "rejected": rejected, "staging_violations": staged})
 
 
+def fact_folders(wh: Warehouse) -> list[str]:
+    """The folders that make up the fact: those of committed loads and merges, less what a merge replaced."""
+    merges = wh.committed_outputs(MERGE_PIPELINE)
+    folders = {*wh.committed_outputs(ORDER_PIPELINE), *merges}
+    if merges:
+        replaced = wh.spark.read.schema("folder string").parquet(*(f"{p}-replaces" for p in merges))
+        folders -= {r[0] for r in replaced.collect()}  # a row per load
+    return sorted(folders)
+
+
 def fact_table(wh: Warehouse) -> DataFrame | None:
-    paths = wh.committed_outputs(ORDER_PIPELINE)
+    paths = fact_folders(wh)
     if not paths:
         return None
     return wh.spark.read.parquet(*paths)
 
 
+def merge_fact_runs(wh: Warehouse, run_id: str | None = None, now: dt.datetime | None = None) -> LoadResult:
+    """Merge the folders of all fact loads into one, sorted by order date, so that reads open few files.
+
+    The job-log row of the merge makes readers turn from the old folders to the
+    new one at once. The old ones stay for readers that have opened them. The merge
+    has a pipeline name of its own, so the order load's position does not move,
+    and takes over the bitmaps that tell which orders are loaded. With fewer than
+    two folders there is nothing to merge. ``extras["replaced"]`` lists the folders merged.
+    """
+    run_id, folders = run_id or new_run_id(), fact_folders(wh)
+    if wh.is_logged(MERGE_PIPELINE, run_id) or len(folders) < 2:
+        return LoadResult(MERGE_PIPELINE, run_id, fact_table(wh), skipped=True, extras={"replaced": []})
+    facts = wh.spark.read.parquet(*folders)
+    keys = ["order_date", "sales_order_detail_id"]
+    out = wh.write_table(facts.repartitionByRange(*keys).sortWithinPartitions(*keys), "fact", f"merged-{run_id}")
+    known = wh.spark.read.schema(BITMAPS).parquet(*map(order_bitmaps_path, folders))
+    merge_bitmaps(known).write.mode("errorifexists").parquet(order_bitmaps_path(out))
+    wh.spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(f"{out}-replaces")
+    wh.log_run(MERGE_PIPELINE, run_id, None, local_wall_clock(now), out)
+    return LoadResult(MERGE_PIPELINE, run_id, wh.read_table(out, facts.schema), extras={"replaced": folders})
+
+
+def merged_months(wh: Warehouse, merge: LoadResult) -> DataFrame:
+    """Per order month: how many loads were merged, and the merged fact's rows and total."""
+    month = F.trunc("order_date", "month").alias("order_month")
+    old = wh.spark.read.parquet(*merge.extras["replaced"]).select(
+        month, F.regexp_extract(F.input_file_name(), "/fact/([^/]+)/", 1).alias("run")).distinct()
+    new = merge.output.groupBy(month).agg(F.count("*").alias("fact_rows"),
+                                          F.sum("line_total_due").cast("decimal(38,6)").alias("line_total_due"))
+    return old.groupBy("order_month").agg(F.count("*").alias("merged_runs")).join(new, "order_month")
+
+
 # ---------------------------------------------------------------------------
 # Chains and source preparation
 # ---------------------------------------------------------------------------
@@ -273,7 +313,7 @@ def daily_run(wh: Warehouse, src: SourceTables, now: dt.datetime | None = None)
     """Customer load, product load, then fact load; the first failure stops the chain."""
     results = []
     for spec in (cs.CUSTOMER, cs.PRODUCT):
-        if wh.current_output(spec.pipeline) is None:
+        if current_path(wh, spec) is None:
             results.append(bootstrap_from_log(wh, src, spec, now=now))
         results.append(dimension_incremental_load(wh, src, spec, now=now))
     cust = history_table(wh, cs.CUSTOMER)
@@ -365,6 +405,18 @@ def product_history_incremental_load_query(spark: SparkSession, source_dir: str)
     return _incremental(spark, source_dir, cs.PRODUCT)
 
 
+def dimension_lookup_query(spark: SparkSession, source_dir: str, product_ids: Iterable[int] = range(700, 710),
+                           model_ids: Iterable[int] = range(1, 21)) -> DataFrame:
+    """All versions of some products, named by their ids or by their models, as the product dimension shows them."""
+    src = SourceTables(spark, source_dir)
+    wh = _fresh_warehouse(spark, src, True)
+    bootstrap_from_log(wh, src, cs.PRODUCT)
+    dimension_incremental_load(wh, src, cs.PRODUCT)
+    models = src.product_model.where(F.col("product_model_id").isin(*model_ids)).select(loose("name")).collect()
+    found = dimension_lookup(wh, cs.PRODUCT, DIM_PRODUCT, list(product_ids), loose("last.product_model").isin(*(r[0] for r in models)))
+    return found.select("surrogate_key", "product_id", "name", "product_model", "list_price", scd.EFF, scd.EXP, scd.CUR, scd.DELETED)
+
+
 def sales_fact_incremental_load_query(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     wh = _fresh_warehouse(spark, src, True)

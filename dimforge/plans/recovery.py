@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.timefn import local_wall_clock, ntz_lit
 from dimforge.operators import changes as ch
-from dimforge.operators import scd
 from dimforge.operators.quality import staging_violations
 from dimforge.plans import changesets as cs
 from dimforge.plans import history as hist
-from dimforge.plans import jobs
+from dimforge.plans import history_store, jobs
 from dimforge.plans.facts import fact_build_from_snapshot, foreign_key_violations, point_in_time_keys
 from dimforge.plans.source_ops import prune_idle_customers, reprice_model
 from dimforge.plans.warehouse import Warehouse, new_run_id
@@ -78,11 +77,11 @@ def dimension_resync(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_
     """
     run_id = run_id or new_run_id()
     if wh.is_logged(spec.pipeline, run_id):
-        return jobs.LoadResult(spec.pipeline, run_id, jobs.history_table(wh, spec), skipped=True)
-    parts = jobs.history_parts(wh, spec)
+        return jobs.LoadResult(spec.pipeline, run_id, history_store.history_table(wh, spec), skipped=True)
+    parts = history_store.history_parts(wh, spec)
     if parts is None:
         raise jobs.LoadRefused(f"{spec.name} has no history to compare with; run the initial load")
-    open_rows, closed = parts
+    open_rows, _ = parts
     # The version is read before the tables: what changes meanwhile is loaded again, not missed.
     upto, at = cs.current_version(src.change_log), local_wall_clock(now)
     entity = cs.entity_view(src, spec)
@@ -93,11 +92,9 @@ def dimension_resync(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_
         bad.select(F.col(spec.key).alias("ct_key")), "ct_key", "left_anti")
     differences = wh.read_table(wh.write_table(differences, "differences", spec.name, run_id), differences.schema)
     timed = differences.withColumns({c: ntz_lit(at) for c in ("ct_insertion_time", "ct_last_mod_time")})
-    last_key = open_rows.select(scd.SK).unionByName(closed.select(scd.SK)).agg(F.max(scd.SK)).first()[0] or 0
-    open_after, closed_now = scd.apply_scd2_to_open(open_rows, timed, spec.key, cs.entity_columns(spec), last_key)
-    out = jobs.write_history(wh, spec, run_id, open_after, closed_now)
+    out = history_store.write_changes(wh, spec, run_id, timed)
     wh.log_run(spec.pipeline, run_id, upto, at, out)
-    return jobs.LoadResult(spec.pipeline, run_id, jobs.history_table(wh, spec), upto, extras={"differences": differences})
+    return jobs.LoadResult(spec.pipeline, run_id, history_store.history_table(wh, spec), upto, extras={"differences": differences})
 
 
 def fact_key_restatement_query(spark: SparkSession, source_dir: str) -> DataFrame:

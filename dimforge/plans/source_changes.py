@@ -3,11 +3,18 @@ deriving change masks by comparing two snapshots of a tracked table."""
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.functions.timefn import local_wall_clock, ntz_lit
+from dimforge.operators import mutations as mut
+from dimforge.operators.quality import union_all
+from dimforge.plans.entities import main_office_links
 from dimforge.plans.source_ops import prune_idle_customers, reprice_model, split_category
-from dimforge.session import new_run_dir
+from dimforge.session import materialize, new_run_dir
 from dimforge.sources.tables import SourceTables
 
 
@@ -36,6 +43,48 @@ def changed_columns(before: DataFrame, after: DataFrame, key: str, columns: list
     return out.where((F.col("operation") != "U") | (F.size("changed_columns") > 0))
 
 
+@dataclass(frozen=True)
+class OfficeMoves:
+    """What moving main offices commits: the replaced links, both whole new tables and the change-log rows."""
+
+    replaced: DataFrame
+    addresses: DataFrame
+    links: DataFrame
+    log_rows: DataFrame
+
+
+def move_main_offices(src: SourceTables, moves: DataFrame, commit_time: dt.datetime | None = None) -> OfficeMoves:
+    """Move customers' main offices to new addresses in one commit.
+
+    ``moves`` has a row per customer: customer_id, move_id (a unique integer) and the
+    columns of the new address. Each gets an id above all that any table refers to,
+    in move_id order. One link to it replaces all main-office links of the customer;
+    old addresses and other links stay. Customers without a main office don't move.
+    """
+    version = (src.change_log.agg(F.max("version")).collect()[0][0] or 0) + 1
+    commit_time = commit_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp, link = ntz_lit(local_wall_clock(commit_time)), src.customer_address_link
+    offices = main_office_links(link).distinct()
+    used = union_all([t.select(F.col(c).alias("address_id")) for t, c in (
+        (src.postal_address, "address_id"), (link, "address_id"), (src.order_header, "ship_to_address_id"),
+        (src.order_header, "bill_to_address_id"), (src.change_log, "address_id"))])
+    moving = materialize(mut.next_ids(moves.join(offices, "customer_id", "left_semi"), used, "address_id", "move_id"))
+    new_addresses = moving.select(*[stamp.alias(c) if c == "modified_date" else F.col(c) for c in src.postal_address.columns])
+    replaced = materialize(offices.withColumnRenamed("address_id", "old_address_id").join(
+        moving.select("customer_id", "move_id", F.col("address_id").alias("new_address_id")), "customer_id"))
+    moved = mut.repoint(link, "address_id", replaced, "old_address_id", "new_address_id", within=("customer_id",))
+    new = moved.join(moving.select("customer_id", "address_id"), ["customer_id", "address_id"], "left_semi").dropDuplicates(
+        ["customer_id", "address_id"])
+    new = new.withColumns({"address_type": F.lit("Main Office"), "modified_date": stamp}).select(*link.columns)
+    kept = moved.join(moving.select("customer_id", "address_id"), ["customer_id", "address_id"], "left_anti").select(*link.columns)
+    log_rows = union_all([mut.change_rows(keys, table, operation, version, commit_time) for keys, table, operation in (
+        (new_addresses.select("address_id"), "Address", "I"),
+        (replaced.select("customer_id", F.col("old_address_id").alias("address_id")), "CustomerAddress", "D"),
+        (new.select("customer_id", "address_id"), "CustomerAddress", "I"))])
+    return OfficeMoves(replaced.withColumn("version", F.lit(version).cast("bigint")),
+                       src.postal_address.unionByName(new_addresses), kept.unionByName(new), log_rows)
+
+
 def reprice_model_products_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reprice model 1 by 5%: write the new product table and the extended change log; return changed rows."""
     src = SourceTables(spark, source_dir)

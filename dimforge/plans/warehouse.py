@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,9 +71,13 @@ class Warehouse:
     def log_run(self, pipeline: str, run_id: str, version: int | None, timestamp: dt.datetime,
                 output_path: str | None) -> None:
         """Append one job-log row: the commit point of a run."""
-        row = [(pipeline, run_id, version, timestamp, output_path)]
-        self.spark.createDataFrame(row, JOB_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("job_log"))
-        self._runs_cache.pop(pipeline, None)
+        self.log_runs([(pipeline, run_id, version, timestamp, output_path)])
+
+    def log_runs(self, rows: list[tuple]) -> None:
+        """Append the job-log rows of several runs at once: all are committed, or none."""
+        self.spark.createDataFrame(rows, JOB_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("job_log"))
+        for pipeline in {r[0] for r in rows}:
+            self._runs_cache.pop(pipeline, None)
 
     def runs(self, pipeline: str) -> list:
         """The logged runs of one job (one row per run, so a short list), read once per change."""
@@ -100,11 +104,6 @@ class Warehouse:
         rows = self.runs(pipeline)
         return max(rows, key=self._resume_key) if rows else None
 
-    def current_output(self, pipeline: str) -> str | None:
-        """Folder named by the latest logged run of ``pipeline`` that wrote one."""
-        rows = [r for r in self.runs(pipeline) if r["output_path"] is not None]
-        return max(rows, key=self._resume_key)["output_path"] if rows else None
-
     def committed_outputs(self, pipeline: str) -> list[str]:
         return sorted({r["output_path"] for r in self.runs(pipeline) if r["output_path"] is not None})
 
@@ -128,3 +127,9 @@ class Warehouse:
     def land(self, df: DataFrame, feed: str, run_id: str) -> str:
         """Land an extract as Snappy Parquet in ``landing/<feed>/<run id>`` (the run's replay point)."""
         return self.write_table(df, "landing", feed, run_id)
+
+    def land_counted(self, df: DataFrame, feed: str, run_id: str) -> tuple[str, int]:
+        """Land an extract and tell its number of rows, counted while they are written."""
+        seen = Observation()
+        path = self.land(df.observe(seen, F.count("*").alias("rows")), feed, run_id)
+        return path, seen.get["rows"]

@@ -75,3 +75,9 @@ def materialize(df: DataFrame) -> DataFrame:
     upstream stage. Unlike ``checkpoint()``, the plan runs once.
     """
     return store(df, new_run_dir(df.sparkSession, "stage"))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)]

@@ -110,3 +110,41 @@ def test_landed_doubles_become_exact_decimals(spark):
     lines = _frame(spark, "order_line", dict(sales_order_detail_id=1, unit_price=Decimal("19.99"), order_qty=2))
     landed = lines.withColumn("unit_price", F.col("unit_price").cast("double"))
     assert conform(landed, SOURCE_SCHEMAS["order_line"]).first().unit_price == Decimal("19.9900")
+
+
+def test_main_offices_move_in_one_commit(spark, sf0001):
+    from dimforge.plans.source_changes import move_main_offices
+
+    at = dt.datetime(2024, 1, 1)
+    links = [(1, 10, "Main Office"), (1, 11, "main office "), (1, 12, "Shipping"), (2, 10, "Main Office"), (3, 13, "Billing")]
+    addresses = [(i, "Old street", None, "Town", "State", "Land", None, at) for i in (10, 11, 12, 13)]
+    src = SourceTables(spark, sf0001).with_tables(
+        customer_address_link=spark.createDataFrame([(*r, at) for r in links], SOURCE_SCHEMAS["customer_address_link"]),
+        postal_address=spark.createDataFrame(addresses, SOURCE_SCHEMAS["postal_address"]),
+        order_header=SourceTables(spark, sf0001).order_header.limit(0),
+        change_log=spark.createDataFrame([dict(version=7, commit_time=at, source_table="Address", operation="D", address_id=90)],
+                                         SOURCE_SCHEMAS["change_log"]))
+    # Made-up moves: customer 3 has no main office and stays; customer 2 shares its old office and stays too.
+    moves = spark.createDataFrame([(1, 5, "New street", None, "Town", "State", "Land", "1"), (3, 4, "No street", None, "T", "S", "L", None)],
+                                  "customer_id bigint, move_id bigint, address_line1 string, address_line2 string, city string, "
+                                  "state_province string, country_region string, postal_code string")
+    moved = move_main_offices(src, moves, dt.datetime(2025, 1, 1, 17))
+    assert sorted((r.customer_id, r.old_address_id, r.new_address_id, r.version) for r in moved.replaced.collect()) == [
+        (1, 10, 91, 8), (1, 11, 91, 8)]
+    assert sorted((r.customer_id, r.address_id, r.address_type) for r in moved.links.collect()) == [
+        (1, 12, "Shipping"), (1, 91, "Main Office"), (2, 10, "Main Office"), (3, 13, "Billing")]
+    assert sorted(r.address_id for r in moved.addresses.collect()) == [10, 11, 12, 13, 91]
+    assert sorted((r.source_table, r.operation, r.address_id, r.version) for r in moved.log_rows.collect()) == [
+        ("Address", "I", 91, 8), ("CustomerAddress", "D", 10, 8), ("CustomerAddress", "D", 11, 8), ("CustomerAddress", "I", 91, 8)]
+
+
+def test_a_category_without_its_parents_row_has_no_names(spark, sf0001):
+    from dimforge.plans.entities import product_entity
+
+    src = SourceTables(spark, sf0001)
+    product = src.product_catalog.where("product_category_id IS NOT NULL").join(
+        src.product_category.where("parent_product_category_id IS NOT NULL"), "product_category_id").first()
+    orphaned = src.with_tables(product_category=src.product_category.where(
+        f"product_category_id <> {product.parent_product_category_id}"))
+    row = product_entity(orphaned).where(f"product_id = {product.product_id}").first()
+    assert (row.product_subcategory, row.product_category) == (None, None)

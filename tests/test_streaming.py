@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.changes import net_changes
 from dimforge.sources.tables import SourceTables
-from dimforge.streaming.net_changes_stream import change_log_stream, net_changes_from_table, run_distinct_log
+from dimforge.streaming.net_changes_stream import change_log_stream, last_state, net_changes_so_far, run_net_changes
 
 
 def test_net_changes_stream_resumes_and_equals_batch(spark, sf0001):
@@ -20,20 +20,29 @@ def test_net_changes_stream_resumes_and_equals_batch(spark, sf0001):
     # Files arrive out of version order; the last one repeats rows of the first.
     log.where(F.col("version") > cut2).coalesce(1).write.parquet(f"{inbox}/part1")
     log.where(F.col("version") <= cut1).coalesce(1).write.parquet(f"{inbox}/part2")
-    run_distinct_log(change_log_stream(spark, inbox, "*.parquet"), f"{root}/table", f"{root}/ckpt")
-    first = net_changes_from_table(spark, f"{root}/table").count()
+    run_net_changes(change_log_stream(spark, inbox, "*.parquet"), f"{root}/table", f"{root}/ckpt")
+    first = net_changes_so_far(spark, f"{root}/table").count()
     assert first > 0
     # Restart after more files arrive, including copies of already-seen rows.
     log.where((F.col("version") > cut1) & (F.col("version") <= cut2)).coalesce(1).write.parquet(f"{inbox}/part3")
     log.where(F.col("version") <= cut1).limit(50).coalesce(1).write.parquet(f"{inbox}/part4")
-    run_distinct_log(change_log_stream(spark, inbox, "*.parquet"), f"{root}/table", f"{root}/ckpt")
-    got = sorted(tuple(r) for r in net_changes_from_table(spark, f"{root}/table").collect())
-    want = sorted(tuple(r) for r in net_changes(log).collect())
-    assert got == want
+    run_net_changes(change_log_stream(spark, inbox, "*.parquet"), f"{root}/table", f"{root}/ckpt")
+    want = sorted(map(str, net_changes(log).collect()))
+    assert sorted(map(str, net_changes_so_far(spark, f"{root}/table").collect())) == want
+    # One more file with a few changes of one source row: a single bucket is rewritten, the others stay.
+    before = last_state(spark, f"{root}/table")
+    more = log.orderBy("version").limit(1)
+    more = more.unionByName(more.withColumn("version", F.lit(versions[-1] + 70000)))
+    more.coalesce(1).write.parquet(f"{inbox}/part5")
+    run_net_changes(change_log_stream(spark, inbox, "*.parquet"), f"{root}/table", f"{root}/ckpt")
+    after = last_state(spark, f"{root}/table")
+    assert len(set(after.parts.items()) - set(before.parts.items())) == 1
+    want = sorted(map(str, net_changes(log.unionByName(more)).collect()))
+    assert sorted(map(str, net_changes_so_far(spark, f"{root}/table").collect())) == want
 
 
 def _history(wh, spec):
-    from dimforge.plans.jobs import history_table
+    from dimforge.plans.history_store import history_table
 
     drop = {"surrogate_key"}
     rows = history_table(wh, spec)
