@@ -340,8 +340,3 @@ def batch_metadata(change_set: DataFrame) -> DataFrame:
         F.max("ct_current_version").alias("ct_current_version"),
         F.max("extraction_time").alias("extraction_time"),
     )
-
-
-def retention_trim(log: DataFrame, cutoff: Column) -> DataFrame:
-    """The retained part of the log: rows committed at or after ``cutoff``."""
-    return log.where(F.col("commit_time") >= cutoff)

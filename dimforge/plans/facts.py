@@ -405,13 +405,3 @@ FROM a
 # the staging checks; customers valid from 1900, products from sell start.
 SALES_FACT_BUILD_SQL = _fact_sql(False)
 FACT_REJECTED_ORDERS_SQL = _fact_sql(True)
-
-
-def _new_orders_fact_sql() -> str:
-    from dimforge.plans.source_ops import ORDERS_TO_EXTRACT_SQL
-
-    return ("SELECT * FROM (" + SALES_FACT_BUILD_SQL + ") WHERE sales_order_id IN (" + ORDERS_TO_EXTRACT_SQL + ")")
-
-
-# Reference SQL (DuckDB): fact rows of the orders not loaded yet, against first-load histories.
-SALES_FACT_INCREMENTAL_LOAD_SQL = _new_orders_fact_sql()

@@ -41,6 +41,7 @@ from dimforge.plans.history_store import (
 from dimforge.plans.source_ops import (
     IN_PROCESS,
     ORDER_PIPELINE,
+    ORDERS_TO_EXTRACT_SQL,
     loaded_order_drift,
     loaded_orders,
     orders_to_extract,
@@ -450,6 +451,9 @@ def source_data_setup_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_data_setup(spark, src, new_run_dir(spark, "source-setup"))
 
 
+# Reference SQL (DuckDB): fact rows of the orders not loaded yet, against first-load histories.
+SALES_FACT_INCREMENTAL_LOAD_SQL = "SELECT * FROM (" + SALES_FACT_BUILD_SQL + ") WHERE sales_order_id IN (" + ORDERS_TO_EXTRACT_SQL + ")"
+
 # Reference SQL (DuckDB) for the orders shipped at the end of 2024 and what the fact load made of them.
 SHIP_AND_LOAD_ORDERS_SQL = """
 WITH order_header AS (

@@ -8,14 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.operators import changes as ch
 from dimforge.operators import scd
 from dimforge.plans.changesets import CUSTOMER, PRODUCT
 from dimforge.plans.dimensions import dim_product
 from dimforge.plans.facts import build_facts, initial_histories
 from dimforge.plans.entities import order_header_entity
 from dimforge.plans.history import replayed_history
-from dimforge.session import new_run_dir, store
+from dimforge.session import new_run_dir
+from dimforge.sources.change_log import ChangeLogStore
 from dimforge.sources.tables import SourceTables
 
 
@@ -117,18 +117,21 @@ def highest_trimmed_version(change_log: DataFrame, retention: dt.timedelta = dt.
 
 def trim_change_log(src: SourceTables, out_root: str, retention: dt.timedelta = dt.timedelta(days=2),
                     at: dt.datetime | None = None) -> SourceTables:
-    """Write the retained change log below ``out_root``, and beside it the highest version removed so far.
+    """Keep the change log below ``out_root`` in ranges of versions, less what is older than the retention period.
 
-    Returns the sources with that log. Incremental loads read the stored version
-    and refuse to run from an older position.
+    The first call takes the log over from ``src``, later ones trim what is there.
+    Returns the sources with that log and the highest version removed so far:
+    incremental loads refuse to run from an older position.
     """
-    log = src.change_log
-    cutoff = retention_cutoff(log, retention, at)
-    kept = log if cutoff is None else ch.retention_trim(log, F.lit(cutoff).cast("timestamp"))
-    removed = [v for v in (src.trimmed_through(), highest_trimmed_version(log, retention, at)) if v is not None]
+    log = ChangeLogStore(src.spark, f"{out_root}/change_log")
+    if not log.ranges():
+        log.append(src.change_log)
+    cutoff = retention_cutoff(log.since(), retention, at)
+    if cutoff is not None:
+        log.trim(cutoff)
+    removed = [v for v in (src.trimmed_through(), log.trimmed_through()) if v is not None]
     mark = src.spark.createDataFrame([(max(removed),)] if removed else [], "version bigint")
-    return src.with_tables(change_log=store(kept, f"{out_root}/change_log.parquet"),
-                           change_log_trimmed=store(mark, f"{out_root}/change_log_trimmed.parquet"))
+    return src.with_tables(change_log=log.since(), change_log_trimmed=mark)
 
 
 # ---------------------------------------------------------------------------

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.timefn import local_wall_clock, ntz_lit
@@ -18,15 +18,40 @@ from dimforge.session import materialize, new_run_dir
 from dimforge.sources.tables import SourceTables
 
 
-def changed_columns(before: DataFrame, after: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+def differing_ranges(before: DataFrame, after: DataFrame, key: str, columns: list[str], width: int) -> DataFrame:
+    """Ranges of ``width`` keys whose rows differ between two snapshots, by a checksum of each range.
+
+    Each side is read once and summed up where it lies. A range's checksum is the
+    number of its rows with the sum and the exclusive or of their 64-bit hashes.
+    """
+    # Hashing skips NULLs, so whether a value is NULL is hashed as well.
+    row = F.xxhash64(key, *columns, *[F.col(c).isNull() for c in columns])
+    sums = [F.count("*").alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("sum"), F.bit_xor(row).alias("xor")]
+    sides = [t.groupBy(key_range(key, width).alias("range")).agg(*sums).withColumn("side", F.lit(i)) for i, t in enumerate((before, after))]
+    both = sides[0].unionByName(sides[1]).groupBy("range").agg(
+        F.count("*").alias("sides"), *[(F.min(c) != F.max(c)).alias(c) for c in ("rows", "sum", "xor")])
+    return both.where((F.col("sides") == 1) | F.col("rows") | F.col("sum") | F.col("xor")).select("range")
+
+
+def key_range(key: str, width: int) -> Column:
+    """The number of the range that an integer key lies in; NULL keys have one of their own."""
+    return F.coalesce(F.floor(F.col(key) / width), F.lit(-(1 << 62)))
+
+
+def changed_columns(before: DataFrame, after: DataFrame, key: str, columns: list[str] | None = None,
+                    width: int = 1024) -> DataFrame:
     """(key, operation, changed_columns) for rows that differ between two snapshots.
 
-    A full outer join on the key: rows only in ``after`` are I, only in
+    Only ranges of ``width`` keys whose checksums differ are compared row by row,
+    so between large snapshots with few changes hardly any row is shuffled.
+    There, a full outer join on the key: rows only in ``after`` are I, only in
     ``before`` are D (both with a NULL mask, meaning all columns); rows in
     both with at least one column differing (NULL-safe) are U with the sorted
     names of the differing columns.
     """
     columns = columns or [c for c in after.columns if c != key]
+    ranges = materialize(differing_ranges(before, after, key, columns, width))
+    before, after = (t.join(ranges, key_range(key, width) == F.col("range"), "left_semi") for t in (before, after))
     b = before.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_b_{c}") for c in columns], F.lit(True).alias("_in_b"))
     a = after.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_a_{c}") for c in columns], F.lit(True).alias("_in_a"))
     j = b.join(a, "_k", "full_outer")

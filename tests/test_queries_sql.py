@@ -31,7 +31,7 @@ CASES = [
     (facts.order_subtotal_repair_query, facts.ORDER_SUBTOTAL_REPAIR_SQL),
     (facts.sales_fact_build_query, facts.SALES_FACT_BUILD_SQL),
     (facts.fact_rejected_orders_query, facts.FACT_REJECTED_ORDERS_SQL),
-    (jobs.sales_fact_incremental_load_query, facts.SALES_FACT_INCREMENTAL_LOAD_SQL),
+    (jobs.sales_fact_incremental_load_query, jobs.SALES_FACT_INCREMENTAL_LOAD_SQL),
     (jobs.ship_and_load_orders_query, jobs.SHIP_AND_LOAD_ORDERS_SQL),
     (marts.fact_source_reconciliation_query, marts.FACT_SOURCE_RECONCILIATION_SQL),
     (source_changes.reprice_model_products_query, source_ops.REPRICE_MODEL_PRODUCTS_SQL),
