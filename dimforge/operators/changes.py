@@ -81,27 +81,27 @@ def net_changes(log: DataFrame, since: int | None = None, upto: int | None = Non
     return net.select(*cols)
 
 
-# A source row's changes are summed up per so many versions, so that the state of
-# a row that changes all the time stays small and is spread over tasks.
-VERSIONS_PER_STATE = 1 << 16
+# A source row's changes are summed up per so many seconds of commits (32 days), so
+# that the state of a row that changes all the time stays small and is spread over tasks.
+SECONDS_PER_STATE = 32 * 86400
 
 
 def change_states(log: DataFrame) -> DataFrame:
-    """What net changes need to know of each source row, per range of versions.
+    """What net changes need to know of each source row, per month or so of commits.
 
     States of the same rows made from different parts of the log merge into the
     state of the whole (``merge_states``): versions are kept as a set, so a copy
     counts once in whichever part it comes, and order of arrival does not matter.
     """
     change = F.struct("version", "operation")
-    return distinct_changes(log).groupBy(*ROW_KEY, F.floor(F.col("version") / VERSIONS_PER_STATE).alias("span")).agg(
+    return distinct_changes(log).groupBy(*ROW_KEY, F.floor(F.unix_seconds("commit_time") / SECONDS_PER_STATE).alias("span")).agg(
         F.collect_set("version").alias("versions"), F.min(change).alias("first"), F.max(change).alias("last"),
         F.bool_or(F.col("changed_columns").isNull()).alias("all_columns"),
         F.array_distinct(F.flatten(F.collect_set("changed_columns"))).alias("mask"))
 
 
 def merge_states(states: DataFrame) -> DataFrame:
-    """One state per source row and range of versions."""
+    """One state per source row and span of commits."""
     union = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
     return states.groupBy(*ROW_KEY, "span").agg(union("versions"), F.min("first").alias("first"), F.max("last").alias("last"),
                                                 F.bool_or("all_columns").alias("all_columns"), union("mask"))

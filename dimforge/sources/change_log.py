@@ -1,7 +1,7 @@
-"""The change log stored in ranges of versions.
+"""The change log stored in ranges of versions, each holding the commits of one week.
 
 A load opens only the ranges above its sync position, and retention drops whole
-ranges: at most those that the cutoff runs through are rewritten. Every change of
+ranges: only the one that the cutoff runs through is rewritten. Every change of
 the store writes a new list of ranges last, so readers see it whole or not at all.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.session import folder_names, path_exists
@@ -21,14 +21,18 @@ RANGES = "number bigint, path string, first_time timestamp, last_time timestamp,
 
 
 class ChangeLogStore:
-    """A change log below ``root``, in ranges of ``width`` versions.
+    """A change log below ``root``, in ranges that hold the commits of ``seconds`` each.
 
     ``ranges`` lists those that hold rows, one row each; a range with a path of
     NULL was trimmed and tells the highest version it held.
     """
 
-    def __init__(self, spark: SparkSession, root: str, width: int = 1 << 16):
-        self.spark, self.root, self.width = spark, root.rstrip("/"), width
+    def __init__(self, spark: SparkSession, root: str, seconds: int = 7 * 86400):
+        self.spark, self.root, self.seconds = spark, root.rstrip("/"), seconds
+
+    def _number(self) -> Column:
+        """The range of a change; whole seconds since 1970, so no session's time zone matters."""
+        return F.floor(F.unix_seconds("commit_time") / self.seconds)
 
     def ranges(self) -> list:
         lists = [n for n in (folder_names(self.spark, self.root) if path_exists(self.spark, self.root) else [])
@@ -48,11 +52,10 @@ class ChangeLogStore:
     def _write(self, rows: DataFrame) -> list:
         """Store rows in folders of their ranges and describe these."""
         folder = f"{self.root}/rows-{uuid.uuid4().hex[:12]}"
-        number = F.floor(F.col("version") / self.width)
-        rows.withColumn("number", number).hint("rebalance", "number").write.partitionBy("number").parquet(folder)
+        rows.withColumn("number", self._number()).hint("rebalance", "number").write.partitionBy("number").parquet(folder)
         if not any(n.startswith("number=") for n in folder_names(self.spark, folder)):
             return []
-        held = self.spark.read.schema(SCHEMA).parquet(folder).groupBy(number.alias("number")).agg(
+        held = self.spark.read.schema(SCHEMA).parquet(folder).groupBy(self._number().alias("number")).agg(
             F.min("commit_time").alias("first_time"), F.max("commit_time").alias("last_time"), F.max("version").alias("last_version"))
         path = F.concat(F.lit(f"{folder}/number="), F.col("number").cast("string"))
         return held.select("number", path.alias("path"), "first_time", "last_time", "last_version").collect()
@@ -60,7 +63,7 @@ class ChangeLogStore:
     def append(self, rows: DataFrame) -> None:
         """Add changes; late ones rewrite the ranges that they belong to."""
         known = {r.number: r for r in self.ranges()}
-        touched = [r[0] for r in rows.select(F.floor(F.col("version") / self.width)).distinct().collect()]
+        touched = [r[0] for r in rows.select(self._number()).distinct().collect()]
         new = self._write(self._read([known[n] for n in touched if n in known]).unionByName(rows))
         self._commit([*(r for n, r in known.items() if n not in touched or not r.path), *new])
 

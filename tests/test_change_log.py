@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from dimforge.plans.source_changes import changed_columns, differing_ranges
 from dimforge.sources.change_log import SCHEMA, ChangeLogStore
 
-START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+FIRST = 284_000  # number of the range that starts here
+START = dt.datetime.fromtimestamp(FIRST * 6000, dt.timezone.utc)
 
 
 def changes(spark, versions):
@@ -18,7 +19,7 @@ def changes(spark, versions):
 
 
 def test_trimming_drops_whole_ranges_and_loads_open_few(spark, tmp_path):
-    log = ChangeLogStore(spark, str(tmp_path / "log"), width=100)
+    log = ChangeLogStore(spark, str(tmp_path / "log"), seconds=6000)
     assert log.since().isEmpty() and log.trimmed_through() is None and log.trim(START) == 0
     log.append(changes(spark, range(100, 1000)))
     log.append(changes(spark, [*range(1000, 1050), 150, 150]))  # late copies
@@ -30,7 +31,7 @@ def test_trimming_drops_whole_ranges_and_loads_open_few(spark, tmp_path):
     assert log.trimmed_through() == 429
     assert sorted(r.version for r in log.since().collect()) == list(range(430, 1050))
     after = {r.number: r.path for r in log.ranges() if r.path}
-    assert sorted(after) == list(range(4, 11)) and [n for n, p in after.items() if paths[n] != p] == [4]
+    assert sorted(after) == list(range(FIRST + 4, FIRST + 11)) and [n for n, p in after.items() if paths[n] != p] == [FIRST + 4]
     assert log.trim(START + dt.timedelta(minutes=430)) == 0 and log.trimmed_through() == 429
     assert log.trim(START + dt.timedelta(days=9)) == 0 and log.trimmed_through() == 1049 and log.since().isEmpty()
 
