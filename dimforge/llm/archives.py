@@ -95,7 +95,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None, block_captures: int = 3000,
-                   archive_bytes: int = 1 << 30, min_revisit_bytes: int = 0) -> DataFrame:
+                   block_bytes: int = 1 << 24, archive_bytes: int = 1 << 30, min_revisit_bytes: int = 0) -> DataFrame:
     """Write a record for each row of ``pages`` (page_id, url, html); returns the index directory.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
@@ -123,17 +123,19 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, block
     captures = run.save(source.mapInArrow(capture, CAPTURES), "captures")
     shared = (captures.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest")
               .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisit = F.col("holder").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("holder"))
-    ordered = (captures.join(shared, "payload_digest", "left")
-               .select("page_id", "url", "key", "payload_digest", "payload_bytes",
-                       F.when(~revisit, F.col("record")).alias("record"), F.when(revisit, F.col("holder")).alias("holder"))
-               .repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id"))
+    # Each revisit is told by a narrow row that sorts before its capture, so that no join moves the records.
+    none = {"url": F.lit(None).cast("string"), "payload_bytes": F.lit(None).cast("long"), "record": F.lit(None).cast("binary")}
+    revisits = (captures.select("key", "page_id", "payload_digest").join(shared.where("holder IS NOT NULL"), "payload_digest")
+                .where(~F.col("page_id").eqNullSafe(F.col("holder"))).distinct().withColumns(none))
+    ordered = (captures.withColumn("holder", F.lit(None).cast("long")).unionByName(revisits)
+               .repartitionByRange("key", "page_id")
+               .sortWithinPartitions("key", "page_id", "payload_digest", F.col("record").isNotNull()))
 
     def write(batches):
         name = uuid.uuid4().hex
         store, path = open_store(folder)
         store.create_dir(path, recursive=True)
-        number, out, index, at, index_at, entries, begin = 0, None, None, 0, 0, [], 0
+        number, out, index, at, index_at, entries, begin, told = 0, None, None, 0, 0, [], 0, None
 
         def close_block():
             nonlocal index_at
@@ -148,15 +150,20 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None, block
         try:
             for batch in batches:
                 for row in batch.to_pylist():
+                    if row["record"] is None:
+                        told = row
+                        continue
                     index = index or store.open_output_stream(f"{path}/{name}.index")
                     out = out or store.open_output_stream(f"{path}/{name}-{number:04d}.warc.gz", compression=None)
-                    data = row["record"] or warc_record(row["page_id"], row["url"], row["payload_digest"],
-                                                        row["payload_bytes"], None, row["holder"], date)
+                    data = row["record"]
+                    if told and all(told[c] == row[c] for c in ("key", "page_id", "payload_digest")):
+                        data = warc_record(row["page_id"], row["url"], row["payload_digest"], row["payload_bytes"], None,
+                                           told["holder"], date)
                     out.write(data)
                     entries.append((row["key"], row["page_id"], at, len(data)))
                     at += len(data)
                     full = at >= archive_bytes
-                    if full or len(entries) >= block_captures:
+                    if full or len(entries) >= block_captures or at - begin >= block_bytes:
                         yield close_block()
                         entries, begin = [], at
                     if full:
