@@ -117,17 +117,23 @@ class LineModel:
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Scores of all texts; the features of about a megabyte of text are held at once."""
         slope, shift = self.curve
-        means = np.concatenate([np.zeros(0), *(self.means(texts[part]) for part in text_slices(texts))])
-        return 1 / (1 + np.exp(-np.clip(slope * means + shift, -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(slope * self.sliced_means(texts) + shift, -40, 40)))
+
+    def sliced_means(self, texts: list[bytes]) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(self.means(texts[part]) for part in text_slices(texts))])
 
 
 def fit_line_model(texts: list[bytes], labels: np.ndarray, rounds: int = 300, rate: float = 0.1) -> LineModel:
     """Maximum likelihood with every line labelled as its text; gradient steps with running moments."""
-    features, _, lines = line_features(texts)
-    inputs = with_neighbours(features, lines)
+    parts = [(with_neighbours(features, lines), lines) for features, _, lines in
+             (line_features(texts[part]) for part in text_slices(texts))]
+    inputs, lines = (np.concatenate(side) for side in zip(*parts))
+    del parts
     mean, scale = inputs.mean(0), inputs.std(0)
     mean[-1], scale = 0, np.where(scale < 1e-6, 1, scale)
-    inputs, target = (inputs - mean) / scale, np.repeat(labels.astype(float), lines)
+    inputs -= mean
+    inputs /= scale
+    target = np.repeat(labels.astype(float), lines)
     told = np.zeros((2, 2))
     np.add.at(told, (labels, labels), lines - 1)
     known = np.zeros(inputs.shape[1] + 4)
@@ -138,7 +144,7 @@ def fit_line_model(texts: list[bytes], labels: np.ndarray, rounds: int = 300, ra
         moments, squares = 0.9 * moments + 0.1 * slope, 0.99 * squares + 0.01 * slope**2
         known = known + rate * (moments / (1 - 0.9**i)) / (np.sqrt(squares / (1 - 0.99**i)) + 1e-8)
     model = LineModel(mean, scale, known[:-4], known[-4:].reshape(2, 2))
-    means, curve = model.means(texts), np.zeros(2)
+    means, curve = model.sliced_means(texts), np.zeros(2)
     basis = np.column_stack([means, np.ones(len(means))])
     for _ in range(30):  # Newton steps of a logistic curve over the texts' means
         p = 1 / (1 + np.exp(-np.clip(basis @ curve, -30, 30)))
