@@ -28,6 +28,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     dropped = found.where("NOT kept").select("doc_id").distinct()
     repeated = found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
     single = docs.join(dropped.union(repeated), "doc_id", "left_anti")
+    if repeated.isEmpty():  # as usual: then the texts are moved once only
+        return single.select(docs.columns)
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(once).select(docs.columns)
 
