@@ -54,6 +54,12 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.columns)
         return self.spark.read.schema(self.columns).parquet(*(self.parts[b] for b in sorted(parts)))
 
+    def save(self, path: str) -> BucketedTable:
+        """Make this the version at ``path``; its rows stay where they are."""
+        row = (self.buckets, self.columns.json(), list(self.keys), self.parts, self.numbers)
+        self.spark.createDataFrame([row], VERSION).coalesce(1).write.mode("overwrite").parquet(f"{path}/version")
+        return self
+
 
 def bucket_of(columns: Iterable[str], buckets: int) -> Column:
     return F.pmod(F.hash(*columns), F.lit(buckets))
@@ -77,6 +83,4 @@ def write_buckets(rows: DataFrame, path: str, keys: Iterable[str], before: Bucke
     parts = {b: p for b, p in (before.parts if before else {}).items() if b not in set(touched)} | written
     known = dict(before.numbers) if before else {}
     known |= {n: max(v, known.get(n) or v) for n, v in seen.get.items() if v is not None and n != "_rows"}
-    row = (count, rows.schema.json(), list(keys), parts, known)
-    rows.sparkSession.createDataFrame([row], VERSION).coalesce(1).write.mode("overwrite").parquet(f"{path}/version")
-    return BucketedTable(rows.sparkSession, count, rows.schema, keys, parts, known)
+    return BucketedTable(rows.sparkSession, count, rows.schema, keys, parts, known).save(path)

@@ -4,11 +4,14 @@ Each committed run has a folder with three parts. ``open`` holds every open row
 after the run and ``values`` the first and last version of every entity, both in
 hash buckets by business key: a run rewrites only the buckets of the entities
 that it changed. ``closed`` holds the rows that the run closed; they never change
-again. The current history is the last run's open rows plus all closed parts.
+again. The current history is the last run's open rows plus all closed parts,
+from the last run on that rewrote the whole history.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from dimforge.plans.warehouse import Warehouse
 
 #: The highest surrogate key that a history has given out, stored with its open rows.
 LAST_KEY = "last_key"
+#: Marks the folder of a run that rewrote the whole history, right after its number.
+WHOLE = "w"
 #: Up to so many keys are looked up by a filter that the Parquet reader takes, more by a join.
 FILTERED_KEYS = 1000
 
@@ -31,8 +36,15 @@ def current_path(wh: Warehouse, spec: ch.EntitySpec) -> str | None:
     return max(wh.committed_outputs(spec.pipeline), default=None)
 
 
-def _new_path(wh: Warehouse, spec: ch.EntitySpec, run_id: str) -> str:
-    return wh.free_path("history", spec.name, f"{len(wh.committed_outputs(spec.pipeline)):08d}-{run_id}")
+def _new_path(wh: Warehouse, spec: ch.EntitySpec, run_id: str, mark: str = "") -> str:
+    return wh.free_path("history", spec.name, f"{len(set(wh.committed_outputs(spec.pipeline))):08d}{mark}-{run_id}")
+
+
+def history_folders(wh: Warehouse, spec: ch.EntitySpec) -> list[str]:
+    """The folders that the current history is read from."""
+    paths = wh.committed_outputs(spec.pipeline)
+    whole = [i for i, p in enumerate(paths) if p.rsplit("/", 1)[1].split("-")[0].endswith(WHOLE)]
+    return paths[whole[-1]:] if whole else paths
 
 
 def open_part(wh: Warehouse, spec: ch.EntitySpec) -> BucketedTable | None:
@@ -42,7 +54,7 @@ def open_part(wh: Warehouse, spec: ch.EntitySpec) -> BucketedTable | None:
 
 
 def closed_rows(wh: Warehouse, spec: ch.EntitySpec, schema) -> DataFrame:
-    return wh.spark.read.schema(schema).parquet(*(f"{p}/closed" for p in wh.committed_outputs(spec.pipeline)))
+    return wh.spark.read.schema(schema).parquet(*(f"{p}/closed" for p in history_folders(wh, spec)))
 
 
 def history_parts(wh: Warehouse, spec: ch.EntitySpec) -> tuple[DataFrame, DataFrame] | None:
@@ -96,6 +108,34 @@ def write_changes(wh: Warehouse, spec: ch.EntitySpec, run_id: str, changes: Data
     return path
 
 
+def rewrite_history(wh: Warehouse, spec: ch.EntitySpec, run_id: str, rows: DataFrame) -> str:
+    """Store ``rows`` in place of the whole current history; returns the new folder.
+
+    Keys that the history has given out stay used, also where their rows are gone.
+    """
+    before, path = open_part(wh, spec), _new_path(wh, spec, run_id, WHOLE)
+    rows = rows.select(*history_columns(spec))
+    _write_closed(rows.where(~F.col(scd.CUR)), path, spec.key)
+    held = write_buckets(rows.where(scd.CUR), f"{path}/open", [spec.key], before, range(before.buckets), numbers={LAST_KEY: F.max(scd.SK)})
+    closed = wh.spark.read.schema(held.columns).parquet(f"{path}/closed")
+    values = scd.first_and_last(closed.unionByName(held.rows()), spec.key)
+    write_buckets(_with_deleted(values, held.rows(), spec.key), f"{path}/values", [spec.key])
+    return path
+
+
+def add_closed_versions(wh: Warehouse, spec: ch.EntitySpec, run_id: str, rows: DataFrame) -> str:
+    """Add closed versions, which loads leave alone, to the current history; returns the new folder."""
+    held, known = open_part(wh, spec), BucketedTable.open(wh.spark, f"{current_path(wh, spec)}/values")
+    path = _new_path(wh, spec, run_id)
+    _write_closed(rows.select(*history_columns(spec)), path, spec.key)
+    added = wh.spark.read.schema(held.columns).parquet(f"{path}/closed")
+    touched, last = known.touched(added), added.agg(F.max(scd.SK)).first()[0] or 0
+    replace(held, numbers={**held.numbers, LAST_KEY: max(last, held.numbers.get(LAST_KEY) or 0)}).save(f"{path}/open")
+    values = scd.first_and_last(added, spec.key, known.rows(touched))
+    write_buckets(_with_deleted(values, held.rows(held.touched(added)), spec.key), f"{path}/values", [spec.key], known, touched)
+    return path
+
+
 def _per_key(values: DataFrame, key: str) -> DataFrame:
     return values.select(key, F.col("first").alias("_first"), F.col("last").alias("_last"), scd.DELETED)
 

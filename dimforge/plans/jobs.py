@@ -158,7 +158,7 @@ def dimension_incremental_load(wh: Warehouse, src: SourceTables, spec: ch.Entity
     wh.write_table(bad, "quarantine", spec.name, run_id)
     out = write_changes(wh, spec, run_id, accepted)
     wh.log_run(spec.pipeline, run_id, upto, local_now, out)
-    return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto)
+    return LoadResult(spec.pipeline, run_id, history_table(wh, spec), upto, extras={"changes": accepted})
 
 
 # ---------------------------------------------------------------------------
@@ -273,6 +273,19 @@ def fact_table(wh: Warehouse) -> DataFrame | None:
     return wh.spark.read.parquet(*paths)
 
 
+def write_replacement(wh: Warehouse, facts: DataFrame, folders: list[str], name: str) -> str:
+    """Store fact rows, sorted by order date, that replace those of some fact folders with the same orders.
+
+    Readers turn to them once the folder returned is logged as an output of ``MERGE_PIPELINE``.
+    """
+    keys = ["order_date", "sales_order_detail_id"]
+    out = wh.write_table(facts.repartitionByRange(*keys).sortWithinPartitions(*keys), "fact", name)
+    known = wh.spark.read.schema(BITMAPS).parquet(*map(order_bitmaps_path, folders))
+    merge_bitmaps(known).write.mode("errorifexists").parquet(order_bitmaps_path(out))
+    wh.spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(f"{out}-replaces")
+    return out
+
+
 def merge_fact_runs(wh: Warehouse, run_id: str | None = None, now: dt.datetime | None = None) -> LoadResult:
     """Merge the folders of all fact loads into one, sorted by order date, so that reads open few files.
 
@@ -286,11 +299,7 @@ def merge_fact_runs(wh: Warehouse, run_id: str | None = None, now: dt.datetime |
     if wh.is_logged(MERGE_PIPELINE, run_id) or len(folders) < 2:
         return LoadResult(MERGE_PIPELINE, run_id, fact_table(wh), skipped=True, extras={"replaced": []})
     facts = wh.spark.read.parquet(*folders)
-    keys = ["order_date", "sales_order_detail_id"]
-    out = wh.write_table(facts.repartitionByRange(*keys).sortWithinPartitions(*keys), "fact", f"merged-{run_id}")
-    known = wh.spark.read.schema(BITMAPS).parquet(*map(order_bitmaps_path, folders))
-    merge_bitmaps(known).write.mode("errorifexists").parquet(order_bitmaps_path(out))
-    wh.spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(f"{out}-replaces")
+    out = write_replacement(wh, facts, folders, f"merged-{run_id}")
     wh.log_run(MERGE_PIPELINE, run_id, None, local_wall_clock(now), out)
     return LoadResult(MERGE_PIPELINE, run_id, wh.read_table(out, facts.schema), extras={"replaced": folders})
 

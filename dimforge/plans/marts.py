@@ -1,17 +1,22 @@
-"""Reads of the finished fact for other teams: the wide sales table and the monthly reconciliation with the source."""
+"""What other teams read: the wide sales table, the monthly snapshot per customer, the dimension
+rows that the last loads changed, and the monthly reconciliation with the source."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.operators.asof import point_in_time_key
 from dimforge.operators.scd import SK
+from dimforge.plans import jobs
 from dimforge.plans.changesets import CUSTOMER, PRODUCT
-from dimforge.plans.dimensions import dim_customer, dim_product
+from dimforge.plans.dimensions import DIM_CUSTOMER, DIM_PRODUCT, dim_customer, dim_product
 from dimforge.plans.entities import order_header_entity
-from dimforge.plans.facts import SALES_FACT_BUILD_SQL, build_facts, fact_build_from_snapshot, shipped_headers
+from dimforge.plans.facts import SALES_FACT_BUILD_SQL, build_facts, fact_build_from_snapshot, initial_histories, shipped_headers
 from dimforge.plans.history import replayed_history
-from dimforge.session import new_run_dir, store
+from dimforge.plans.history_store import stored_dimension
+from dimforge.plans.warehouse import Warehouse
+from dimforge.session import materialize, new_run_dir, store
 from dimforge.sources.tables import SourceTables
 
 CUSTOMER_ATTRIBUTES = ["company_name", "sales_person", "main_office_city", "main_office_state_province",
@@ -70,6 +75,79 @@ def source_reconciliation(headers: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def customer_month_snapshot(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per customer and month, from the customer's first order to the last month in the fact.
+
+    Months without orders are there too, with 0 sales. ``customer_sk`` is the version
+    in ``customers`` (a history) valid when the month's last day begins. The fact is
+    reduced to one row per order, then per month, before anything is ordered, so a
+    customer with very many lines costs one row per month.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    orders = facts.groupBy("customer_id", month, "sales_order_id").agg(F.sum("line_total_due").alias("due"))
+    active = materialize(orders.groupBy("customer_id", "month").agg(F.count("*").alias("order_count"), F.sum("due").alias("due")))
+    last = active.agg(F.max("month")).first()[0]
+    months = active.groupBy("customer_id").agg(F.min("month").alias("first")).select(
+        "customer_id", F.explode(F.sequence("first", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = F.last(F.when(F.col("order_count").isNotNull(), F.col("month")), ignorenulls=True).over(so_far)
+    rows = months.join(active, ["customer_id", "month"], "left").select(
+        "customer_id", "month", F.last_day("month").cast("timestamp_ntz").alias("_at"),
+        F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
+        F.coalesce("due", F.lit(0)).cast("decimal(38,6)").alias("line_total_due"),
+        F.sum("due").over(so_far).cast("decimal(38,6)").alias("total_to_date"),
+        F.months_between("month", ordered).cast("int").alias("months_since_order"))
+    return point_in_time_key(rows, customers, "customer_id", "_at", "customer_sk").select(
+        "customer_id", "month", "customer_sk", "order_count", "line_total_due", "total_to_date", "months_since_order")
+
+
+def dimension_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that are new or differ from the row of ``before`` with their surrogate key.
+
+    Adds action (I or U) and, for U, changed_columns in ascending order. NULL equals
+    NULL and texts are compared exactly. Put into ``before`` by surrogate key, the
+    rows give ``after``.
+    """
+    columns = [c for c in after.columns if c != SK]
+    old = before.select(SK, F.struct(*columns).alias("old"))
+    rows = after.select(SK, F.struct(*columns).alias("new")).join(old, SK, "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(columns)]))
+    known = F.col("old").isNotNull()
+    return rows.select(SK, "new.*", F.when(known, "U").otherwise("I").alias("action"), F.when(known, differing).alias("changed_columns"))
+
+
+def dimension_delta_export_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the next load of each history and write the dimension rows that it changed, with all their columns.
+
+    Only rows of entities in the load's change set are compared.
+    """
+    src, out, found = SourceTables(spark, source_dir), new_run_dir(spark, "dimension-delta"), []
+    wh = Warehouse(spark, f"{out}/warehouse", src.sync_log)
+    for spec, types in ((CUSTOMER, DIM_CUSTOMER), (PRODUCT, DIM_PRODUCT)):
+        jobs.bootstrap_from_log(wh, src, spec)
+        before = stored_dimension(wh, spec, types)
+        changes = jobs.dimension_incremental_load(wh, src, spec).extras.get("changes")
+        after = stored_dimension(wh, spec, types)
+        if changes is None:
+            before, after = before.limit(0), after.limit(0)
+        else:
+            keys = changes.select(F.col("ct_key").alias(spec.key)).distinct()
+            before, after = (d.join(keys, spec.key, "left_semi").select(d.columns) for d in (before, after))
+        rows = store(dimension_delta(before, after), f"{out}/{spec.name}.parquet")
+        found.append(rows.select(F.lit(spec.name).alias("dimension"), SK, F.col(spec.key).cast("bigint").alias("business_id"),
+                                 "action", "changed_columns"))
+    return found[0].unionByName(found[1])
+
+
+def customer_month_snapshot_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly snapshot of the fact on the first histories, written as a table."""
+    src = SourceTables(spark, source_dir)
+    customers, products = initial_histories(src)
+    facts = build_facts(order_header_entity(src), src.order_line, customers, products).facts
+    return store(customer_month_snapshot(facts, customers), f"{new_run_dir(spark, 'customer-months')}/snapshot.parquet")
+
+
 def sales_mart_export_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact on the loaded histories as one wide table, written as Parquet files."""
     src = SourceTables(spark, source_dir)
@@ -102,3 +180,16 @@ SELECT CAST(date_trunc('month', h.order_date) AS DATE) AS order_month,
 FROM order_header h LEFT JOIN f ON f.sales_order_id = h.sales_order_id
 WHERE h.status = 5 GROUP BY 1
 """
+
+# Reference SQL (DuckDB) for the monthly snapshot; a first history has one version per customer, valid at all times.
+CUSTOMER_MONTH_SNAPSHOT_SQL = """
+WITH f AS (SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS month FROM (""" + SALES_FACT_BUILD_SQL + """)),
+c AS (SELECT customer_id, any_value(customer_sk) AS customer_sk, min(month) AS lo FROM f GROUP BY customer_id),
+g AS (SELECT customer_id, customer_sk, CAST(unnest(generate_series(lo, (SELECT max(month) FROM f), INTERVAL 1 MONTH)) AS DATE) AS month FROM c),
+m AS (SELECT customer_id, month, count(DISTINCT sales_order_id) AS n, sum(line_total_due) AS due FROM f GROUP BY ALL)
+SELECT g.customer_id, g.month, g.customer_sk, coalesce(m.n, 0) AS order_count, coalesce(m.due, 0) AS line_total_due,
+       sum(m.due) OVER w AS total_to_date,
+       date_diff('month', max(CASE WHEN m.n > 0 THEN g.month END) OVER w, g.month) AS months_since_order
+FROM g LEFT JOIN m ON m.customer_id = g.customer_id AND m.month = g.month
+WINDOW w AS (PARTITION BY g.customer_id ORDER BY g.month)
+"""

@@ -34,6 +34,7 @@ CASES = [
     (jobs.sales_fact_incremental_load_query, jobs.SALES_FACT_INCREMENTAL_LOAD_SQL),
     (jobs.ship_and_load_orders_query, jobs.SHIP_AND_LOAD_ORDERS_SQL),
     (marts.fact_source_reconciliation_query, marts.FACT_SOURCE_RECONCILIATION_SQL),
+    (marts.customer_month_snapshot_query, marts.CUSTOMER_MONTH_SNAPSHOT_SQL),
     (source_changes.reprice_model_products_query, source_ops.REPRICE_MODEL_PRODUCTS_SQL),
     (source_ops.customers_without_orders_query, source_ops.CUSTOMERS_WITHOUT_ORDERS_SQL),
     (source_ops.prune_idle_customers_query, source_ops.PRUNE_IDLE_CUSTOMERS_SQL),
