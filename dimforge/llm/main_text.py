@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 _TAG = re.compile(
     r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"""
     r"""|<[!?/][^>]*>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -27,8 +27,8 @@ _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noembed", "noframes", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that never hold article text.
-OTHER = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "svg", "math",
-         "object", "audio", "video", "canvas", "map", "fieldset", "datalist"} | RAW
+OTHER = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "svg", "annotation",
+         "annotation-xml", "object", "audio", "video", "canvas", "map", "fieldset", "datalist"} | RAW
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt",
           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
           "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot",
@@ -42,16 +42,36 @@ MARKS = set("""ad ads adv advert adverts advertisement advertising alert banner
     navbar navigation newsletter notice notification pagination pager popup promo promotion related replies reply respond
     search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 
+#: Words that make no other thing of a mark beside them: an "ad-slot" is an advert, "ad-hoc" is not.
+PARTS = set("""area articles bar block body box button buttons container content count form group icon icons inner item items
+    label link links list outer panel posts row section slot thread title top bottom unit wrap wrapper""".split())
+
+
+def is_marked(names: str) -> bool:
+    """Whether one of the names, as a whole, says that an element of an article does not belong to it."""
+    for name in names.split():
+        parts = {p.lower() for p in _PART.findall(name)}
+        if parts & MARKS and parts <= MARKS | PARTS and parts != {"discussion"}:
+            return True
+    return False
+
 
 def is_other(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is a menu, header, footer, sidebar, notice, advert, form or comment."""
+    """Whether an element is a menu, header, footer, sidebar, notice, advert, form or comment.
+
+    Inside an article only whole class names and roles count: sections of articles
+    have ids and classes such as "discussion" or "related-work".
+    """
     if tag in OTHER or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article") and "comment" not in attributes:
         return False
-    named = " ".join("".join(m) for m in _NAMES.findall(attributes))
+    if in_article:
+        return (is_marked(" ".join("".join(m[1:]) for m in _NAMES.findall(attributes) if m[0].lower() != "id"))
+                or bool(_HIDDEN.search(attributes)))
+    named = " ".join("".join(m[1:]) for m in _NAMES.findall(attributes))
     parts = {p.lower() for p in _PART.findall(named)}
-    return bool(parts & MARKS) or "header" in parts and not in_article or bool(_HIDDEN.search(attributes))
+    return bool(parts & MARKS) or "header" in parts or bool(_HIDDEN.search(attributes))
 
 
 class Page:
@@ -178,16 +198,19 @@ class Page:
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of each row; a null html or a page without article text gives ''."""
+    """page_id, url, text and n_chars of each row; a null html or a page without article text gives ''.
+
+    Bytes that are not UTF-8 become U+FFFD. Repeated rows stay; other columns are left out.
+    """
 
     def extract(batches):
         for batch in batches:
-            texts = [Page(html).text() if html else "" for html in batch.column(2).to_pylist()]
+            texts = [Page(html.decode("utf-8", "replace")).text() if html else "" for html in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("binary"))
     return source.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -9,7 +9,7 @@ gives turns and roles, also where markers are missing, unknown or misleading.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,16 +27,32 @@ SPEAKERS = {
 }
 _MARKER = re.compile(
     r"^\s*(?:#{1,6}\s*([^\W\d_][\w .-]{0,30}?)\s*:?\s*$|<\|?\s*([^\W\d_]\w{0,30})\s*\|?>|\[\s*([^\W\d_]\w{0,30})\s*\]:?"
-    r"|(?:\*\*|__)([^\W\d_][\w .-]{0,30}?):?(?:\*\*|__):?|([^\W\d_][\w.-]{0,30}(?: [\w.-]{1,30}){0,2})\s*[:>])\s*")
+    r"|(?:\*\*|__)([^\W\d_][\w .-]{0,30}?):?(?:\*\*|__):?|([^\W\d_][\w.-]{0,30}(?: [\w.-]{1,30}){0,2})\s*[:>](?!//))\s*")
+
+
+def marker_name(line: str) -> tuple[str | None, int]:
+    """The lower-cased name in a line's speaker marker, None without one; and where the text begins."""
+    found = _MARKER.match(line)
+    return (next(g for g in found.groups() if g).strip().lower(), found.end()) if found else (None, 0)
 
 
 def read_marker(line: str) -> tuple[str, int]:
     """The role that a line's speaker marker names, 'other' for unknown names or 'none'; and where the text begins."""
-    found = _MARKER.match(line)
-    if not found:
+    name, end = marker_name(line)
+    if name is None:
         return "none", 0
-    name = next(g for g in found.groups() if g).strip().lower()
-    return next((role for role, names in SPEAKERS.items() if name in names), "other"), found.end()
+    return next((role for role, names in SPEAKERS.items() if name in names), "other"), end
+
+
+def is_speaker(openings: list[str]) -> list[bool]:
+    """For each line that opens a turn, whether what looks like a marker with an unknown name is one.
+
+    Unknown names are speakers if they open several turns, and so is the first one
+    of a transcript that has such speakers. Any other one is text: "Note: ...".
+    """
+    names = [marker_name(line)[0] if read_marker(line)[0] == "other" else None for line in openings]
+    often = {n for n, times in Counter(names).items() if n and times > 1}
+    return [n in often or i == 0 and n is not None and bool(often) for i, n in enumerate(names)]
 
 
 def observe(lines: list[str]) -> list[tuple[int, int, tuple[tuple[str, str], ...]]]:
@@ -78,7 +94,7 @@ class TurnModel:
         return states[::-1]
 
     def turns(self, text: str | None) -> list[tuple[str, str]]:
-        """(role, text) of each turn, without speaker markers; none for a blank transcript."""
+        """(role, text) of each turn, without speaker markers; none for a blank transcript. No other text is left out."""
         lines = (text or "").split("\n")
         seen = observe(lines)
         if not seen:
@@ -88,6 +104,9 @@ class TurnModel:
             role, opens = STATES[state]
             if not starts or opens or starts[-1][0] != role:
                 starts.append((role, line, start))
+        speakers = is_speaker([lines[line] for _, line, _ in starts])
+        starts = [(role, line, start if named or read_marker(lines[line])[0] != "other" else 0)
+                  for (role, line, start), named in zip(starts, speakers)]
         stops = [line for _, line, _ in starts[1:]] + [len(lines)]
         return [(role, "\n".join([lines[at][start:], *lines[at + 1:stop]]).strip())
                 for (role, at, start), stop in zip(starts, stops)]
@@ -105,7 +124,7 @@ def fit_turn_model(labelled: DataFrame) -> TurnModel:
         for batch in batches:
             for role, before, raw in zip(*(c.to_pylist() for c in batch.columns)):
                 state = None
-                for _, _, traits in observe(raw.split("\n")):
+                for _, _, traits in observe(raw.decode("utf-8", "replace").split("\n")):
                     now = 2 * ROLES.index(role) + (state is not None)
                     came = state if state is not None else 2 * ROLES.index(before) if before else -1
                     number["step", str(came), now] += 1
@@ -118,7 +137,7 @@ def fit_turn_model(labelled: DataFrame) -> TurnModel:
                                          ["kind", "value", "state", "n"])
 
     before = F.expr("lag(role) OVER (PARTITION BY conv_id ORDER BY turn)")
-    known = labelled.where(F.col("role").isin(ROLES) & F.col("raw").isNotNull()).select("role", before.alias("b"), "raw")
+    known = labelled.where(F.col("role").isin(ROLES) & F.col("raw").isNotNull()).select("role", before.alias("b"), F.col("raw").cast("binary"))
     counts = known.mapInArrow(count, "kind string, value string, state int, n long").groupBy(
         "kind", "value", "state").agg(F.sum("n").alias("n")).collect()  # traits have few values, whatever the input
     n = len(STATES)
@@ -153,17 +172,18 @@ def render(turns: list[tuple[str, str]]) -> str:
 def format_transcripts(transcripts: DataFrame, model: TurnModel) -> DataFrame:
     """conv_id, n_turns, roles, texts and chat (the canonical text) of each transcript (conv_id, text).
 
-    Null and blank transcripts give no turns and an empty chat.
+    Null and blank transcripts give no turns and an empty chat. Bytes that are not
+    UTF-8 become U+FFFD. Repeated rows stay; other columns are left out.
     """
 
     def parse(batches):
         for batch in batches:
-            found = [model.turns(t) for t in batch.column(1).to_pylist()]
+            found = [model.turns(t.decode("utf-8", "replace") if t else None) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(t) for t in found], pa.int32()),
                  pa.array([[r for r, _ in t] for t in found], pa.list_(pa.string())),
                  pa.array([[x for _, x in t] for t in found], pa.list_(pa.string())),
                  pa.array([render(t) for t in found], pa.string())], ["conv_id", "n_turns", "roles", "texts", "chat"])
 
-    return transcripts.select(F.col("conv_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return transcripts.select(F.col("conv_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         parse, "conv_id long, n_turns int, roles array<string>, texts array<string>, chat string")
