@@ -50,7 +50,7 @@ def corrected_facts(facts: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def snapshot_differences(open_rows: DataFrame, current: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """What turns the open versions into ``current``: ct_key, ct_operation, changed_columns and the current values.
+    """What turns the open versions into ``current``: ct_key, ct_operation, the current values and changed_columns.
 
     NULL equals NULL and texts are compared exactly. Rows without a key are left out.
     """
@@ -63,8 +63,8 @@ def snapshot_differences(open_rows: DataFrame, current: DataFrame, key: str, col
     operation = F.when(F.col("old").isNull(), "I").when(F.col("new").isNull(), "D").otherwise("U")
     differing = F.array_compact(F.array(*[
         F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(columns)]))
-    return both.select("ct_key", operation.alias("ct_operation"), F.when(operation == "U", differing).alias("changed_columns"),
-                       "new.*")
+    # changed_columns comes last: for each value selected after it, Catalyst would double what it infers from its expression.
+    return both.select("ct_key", operation.alias("ct_operation"), "new.*", F.when(operation == "U", differing).alias("changed_columns"))
 
 
 def dimension_resync(wh: Warehouse, src: SourceTables, spec: ch.EntitySpec, run_id: str | None = None,

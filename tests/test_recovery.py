@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from dimforge.plans import changesets as cs
 from dimforge.plans import jobs, marts, recovery
 from dimforge.plans.warehouse import Warehouse
@@ -36,6 +38,14 @@ def test_snapshot_differences_treat_null_as_a_value(spark):
         (2, "U", ["name", "size"]), (3, "U", ["size"]), (4, "D", None), (5, "I", None)]
 
 
+def test_wide_snapshots_are_compared_with_changed_columns_last(spark):
+    rows = spark.range(3).selectExpr("id", *[f"id + {i} AS c{i:02d}" for i in range(16)])
+    found = recovery.snapshot_differences(rows, rows.where("id > 0").withColumn("c07", F.lit(1)), "id", rows.columns)
+    assert found.columns[-1] == "changed_columns"  # before the values, it takes gigabytes to plan
+    assert sorted((r.ct_key, r.ct_operation, r.changed_columns) for r in found.collect()) == [
+        (0, "D", None), (1, "U", ["c07"]), (2, "U", ["c07"])]
+
+
 def test_resync_loads_the_differences_once(spark, sf0001):
     src = SourceTables(spark, sf0001)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="dimforge-wh-"))
