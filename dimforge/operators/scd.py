@@ -22,8 +22,8 @@ EXP = "row_expiration_date"
 CUR = "row_current_flag"
 DELETED = "row_deleted_flag"
 
-# Rows per bucket when numbering; a bucket is numbered by one task.
-ROWS_PER_BUCKET = 2_000_000
+# Rows per bucket when numbering. One task sorts a bucket's whole rows in memory, so it is kept small.
+ROWS_PER_BUCKET = 100_000
 
 
 def assign_surrogate_keys(df: DataFrame, order_col: str, start_after: int = 0, out: str = SK,

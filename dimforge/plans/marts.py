@@ -3,6 +3,8 @@ rows that the last loads changed, and the monthly reconciliation with the source
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,24 @@ def source_reconciliation(headers: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def with_quiet_months(active: DataFrame, last: dt.date | None) -> DataFrame:
+    """One row per customer and month up to ``last`` from ``active``: customer_id, month, order_count and due of months with orders.
+
+    Only those months are sorted; each then gives its own row and those of the quiet months that follow.
+    """
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.lit(last).cast("date"))
+    spans = active.select(
+        "customer_id", F.col("month").alias("_ordered"), "order_count", "due",
+        F.sum("due").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,6)").alias("total_to_date"),
+        F.sequence("month", until, F.expr("INTERVAL 1 MONTH")).alias("_months"))
+    is_ordered = F.col("month") == F.col("_ordered")
+    return spans.withColumn("month", F.explode("_months")).select(
+        "customer_id", "month", F.when(is_ordered, F.col("order_count")).otherwise(0).cast("bigint").alias("order_count"),
+        F.coalesce(F.when(is_ordered, F.col("due")), F.lit(0)).cast("decimal(38,6)").alias("line_total_due"),
+        "total_to_date", F.months_between("month", "_ordered").cast("int").alias("months_since_order"))
+
+
 def customer_month_snapshot(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per customer and month, from the customer's first order to the last month in the fact.
 
@@ -86,17 +106,9 @@ def customer_month_snapshot(facts: DataFrame, customers: DataFrame) -> DataFrame
     month = F.trunc("order_date", "month").alias("month")
     orders = facts.groupBy("customer_id", month, "sales_order_id").agg(F.sum("line_total_due").alias("due"))
     active = materialize(orders.groupBy("customer_id", "month").agg(F.count("*").alias("order_count"), F.sum("due").alias("due")))
-    last = active.agg(F.max("month")).first()[0]
-    months = active.groupBy("customer_id").agg(F.min("month").alias("first")).select(
-        "customer_id", F.explode(F.sequence("first", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    ordered = F.last(F.when(F.col("order_count").isNotNull(), F.col("month")), ignorenulls=True).over(so_far)
-    rows = months.join(active, ["customer_id", "month"], "left").select(
-        "customer_id", "month", F.last_day("month").cast("timestamp_ntz").alias("_at"),
-        F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-        F.coalesce("due", F.lit(0)).cast("decimal(38,6)").alias("line_total_due"),
-        F.sum("due").over(so_far).cast("decimal(38,6)").alias("total_to_date"),
-        F.months_between("month", ordered).cast("int").alias("months_since_order"))
+    # Stored, so that the lookup deals its tasks by the number of all months, not of those with orders.
+    rows = materialize(with_quiet_months(active, active.agg(F.max("month")).first()[0]).withColumn(
+        "_at", F.last_day("month").cast("timestamp_ntz")))
     return point_in_time_key(rows, customers, "customer_id", "_at", "customer_sk").select(
         "customer_id", "month", "customer_sk", "order_count", "line_total_due", "total_to_date", "months_since_order")
 

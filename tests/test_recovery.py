@@ -75,3 +75,15 @@ def test_wide_sales_table_keeps_every_line_once(spark):
     got = marts.sales_mart(facts, customers, products).orderBy("sales_order_detail_id").collect()
     assert [(r.sales_order_detail_id, r.company_name, r.product_name, float(r.line_margin)) for r in got] == [
         (1, "Shop", "Cup", 3.0), (2, "Shop", "Cup", -9.0)]
+
+
+def test_quiet_months_are_added_after_sorting(spark, capsys):
+    active = spark.sql("SELECT 1L AS customer_id, DATE '2024-01-01' AS month, 2L AS order_count, 5BD AS due "
+                       "UNION ALL SELECT 1L, DATE '2024-04-01', 1L, 3BD UNION ALL SELECT 2L, DATE '2024-05-01', 1L, 1BD")
+    rows = marts.with_quiet_months(active, dt.date(2024, 5, 1))
+    assert [(r.customer_id, r.month.month, r.order_count, int(r.line_total_due), int(r.total_to_date), r.months_since_order)
+            for r in rows.orderBy("customer_id", "month").collect()] == [
+        (1, 1, 2, 5, 5, 0), (1, 2, 0, 0, 5, 1), (1, 3, 0, 0, 5, 2), (1, 4, 1, 3, 8, 0), (1, 5, 0, 0, 8, 1), (2, 5, 1, 1, 1, 0)]
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode") < plan.index("Window") < plan.index("Sort")  # what runs last is printed first
