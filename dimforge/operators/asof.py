@@ -3,8 +3,12 @@
 For each probe ``(key, t)`` the answer is the version of ``key`` with
 ``effective <= t <= expiration`` and the latest (effective, surrogate key).
 
-Plan, chosen so no key's pairs are ever enumerated and no key's history has to
-fit in one task:
+Most keys have few versions. Those are gathered in one list per key, which each
+probe looks through: the probes are shuffled once at most, and a hot key's probes
+may be split over tasks.
+
+Keys with many versions are planned so that no key's pairs are enumerated and no
+key's history has to fit in one task:
 
 1. Probes are reduced to distinct ``(key, t)`` points (map-side combined), so
    a key on millions of lines costs one row per distinct time.
@@ -33,6 +37,8 @@ from dimforge.operators import scd
 from dimforge.operators.scd import EFF, EXP, SK
 
 BUCKET_DAYS = scd.BUCKET_DAYS
+#: A key with at most so many versions has them looked through for each probe.
+FEW_VERSIONS = 32
 _EARLIEST = "0001-01-01 00:00:00"
 _bucket = scd.time_bucket
 _VER_TYPE = "struct<sk:bigint,exp:timestamp_ntz>"
@@ -105,9 +111,22 @@ def resolve_points(points: DataFrame, versions: DataFrame, key: str, at: str, ou
     return plain.unionByName(exact)
 
 
+def _look_through(probes: DataFrame, versions: DataFrame, key: str, at: str, out: str) -> DataFrame:
+    """Answer for keys with few versions, nested or not."""
+    lists = versions.groupBy(key).agg(F.collect_list(F.struct(EFF, SK, EXP)).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v[EFF] <= F.col(at)) & (F.col(at) <= v[EXP]))
+    others = [c for c in probes.columns if c not in (key, at)]
+    return probes.join(lists, key, "left").select(key, at, *others, F.array_max(valid)[SK].alias(out))
+
+
 def point_in_time_key(probes: DataFrame, versions: DataFrame, key: str, at: str, out: str,
-                      bucket_days: int = BUCKET_DAYS) -> DataFrame:
+                      bucket_days: int = BUCKET_DAYS, few: int = FEW_VERSIONS) -> DataFrame:
     """Add column ``out``: the surrogate key of ``key``'s version valid at ``at`` (NULL if none)."""
-    points = probes.select(key, at).where(F.col(key).isNotNull() & F.col(at).isNotNull()).distinct()
-    answers = resolve_points(points, versions, key, at, out, bucket_days)
-    return probes.join(answers, [key, at], "left")
+    versions = versions.select(key, SK, EFF, EXP)
+    long = versions.groupBy(key).count().where(F.col("count") > few).select(key)
+    if long.isEmpty():
+        return _look_through(probes, versions, key, at, out)
+    short = _look_through(probes.join(long, key, "left_anti"), versions.join(long, key, "left_anti"), key, at, out)
+    probes, versions = probes.join(long, key, "left_semi"), versions.join(long, key, "left_semi")
+    points = probes.select(key, at).where(F.col(at).isNotNull()).distinct()
+    return short.unionByName(probes.join(resolve_points(points, versions, key, at, out, bucket_days), [key, at], "left"))

@@ -170,8 +170,8 @@ def test_point_in_time_matches_brute_force_including_nested(spark):
     probes = [(k, d(n)) for k in (1, 2, 3, 4) for n in (0, 4, 5, 8, 9, 10, 15, 20, 25, 40)]
     pdf = spark.createDataFrame(probes + [(None, d(1)), (1, None)], "k long, t timestamp_ntz")
     want = _brute_asof([(s, k, e, x) for s, k, e, x in versions], probes)
-    for width in (1, 3, 32):
-        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width).collect()}
+    for width, few in ((1, 0), (3, 0), (32, 0), (32, 2), (32, 32)):
+        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width, few).collect()}
         for key, value in want.items():
             assert got[key] == value, (width, key)
         assert got[(None, d(1))] is None and got[(1, None)] is None
@@ -199,11 +199,21 @@ def test_point_in_time_random_histories_match_brute_force(spark):
     vdf = spark.createDataFrame(versions, "surrogate_key long, k long, row_effective_date timestamp_ntz, row_expiration_date timestamp_ntz")
     pdf = spark.createDataFrame(probes, "k long, t timestamp_ntz")
     want = _brute_asof(versions, probes)
-    for width in (1, 5, 32):
-        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width).collect()}
+    for width, few in ((1, 0), (5, 0), (32, 0), (32, 2), (32, 32)):
+        got = {(r["k"], r["t"]): r["sk"] for r in point_in_time_key(pdf, vdf, "k", "t", "sk", width, few).collect()}
         assert got == want
 
 
+def test_probes_of_keys_with_few_versions_are_not_sorted_by_time(spark, capsys):
+    versions = spark.sql("SELECT id AS surrogate_key, id % 5 AS k, TIMESTAMP_NTZ '2024-01-01' AS row_effective_date, "
+                         "TIMESTAMP_NTZ '9999-12-31' AS row_expiration_date FROM range(10)")
+    probes = spark.sql("SELECT id % 6 AS k, TIMESTAMP_NTZ '2024-02-01' AS t FROM range(12)")
+    found = point_in_time_key(probes, versions, "k", "t", "sk")
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert sorted(found.select("k", "sk").distinct().collect(), key=str) == [(k, k + 5 if k < 5 else None) for k in range(6)]
+
+
 def test_allocation_golden_values(spark):
     # A made-up order: lines of 15.00, 33.075 and 4.00, a tenth of it tax, and freight of 2.60.
     rows = [(1, 2, "7.5000", "0.00"), (2, 3, "12.2500", "0.10"), (3, 1, "4.0000", "0.00")]
