@@ -8,36 +8,32 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.sources.schemas import StagingRules
 
 
-def row_violations(df: DataFrame, rules: StagingRules) -> DataFrame:
-    """Add ``_violations``: rule names (``not_null:C``, ``length:C``) broken by each row."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in rules.not_null]
-    checks += [F.when(F.length(F.col(c)) > F.lit(n), F.lit(f"length:{c}")) for c, n in rules.max_length]
-    arr = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
-    return df.withColumn("_violations", arr)
+def broken_rules(rules: StagingRules) -> dict[str, Column]:
+    """A condition for each rule name (``not_null:C``, ``length:C``) that holds on rows breaking it."""
+    return ({f"not_null:{c}": F.col(c).isNull() for c in rules.not_null}
+            | {f"length:{c}": F.length(F.col(c)) > F.lit(n) for c, n in rules.max_length})
 
 
 def staging_violations(df: DataFrame, rules: StagingRules, key: str | None = None) -> DataFrame:
     """One row per key breaking any rule: (key, sorted distinct rule names).
 
     With a unique key in ``rules``, a key on more than one row also breaks
-    ``duplicate_key``. Per-key merging is a map-side combined aggregation.
+    ``duplicate_key``. A key is summed up in one flag per rule, which hash
+    aggregation combines before the shuffle.
     """
+    checks = broken_rules(rules)
+    if rules.key is not None:
+        checks["duplicate_key"] = F.count(F.lit(1)) > 1
+    flags = [(c if name == "duplicate_key" else F.bool_or(c)).alias(f"_{i}") for i, (name, c) in enumerate(checks.items())]
+    names = F.array_compact(F.array(*[F.when(F.col(f"_{i}"), F.lit(name)) for i, name in enumerate(checks)]))
     key = key or rules.key
-    rows = row_violations(df, rules)
-    grouped = rows.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.array_distinct(F.flatten(F.collect_set("_violations"))).alias("_v"),
-    )
-    dup = F.when(F.col("_rows") > 1, F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>")) \
-        if rules.key is not None else F.array().cast("array<string>")
-    out = grouped.select(key, F.array_sort(F.array_distinct(F.concat(F.col("_v"), dup))).alias("violations"))
-    return out.where(F.size("violations") > 0)
+    return df.groupBy(key).agg(*flags).select(key, F.array_sort(names).alias("violations")).where(F.size("violations") > 0)
 
 
 def orphan_references(child: DataFrame, fk: str, parent: DataFrame, pk: str, row_id: str,

@@ -242,6 +242,12 @@ def test_staging_violations(spark):
     assert got == {1: ["length:b"], 2: ["duplicate_key", "not_null:a"]}
 
 
+def test_staging_violations_are_summed_up_before_the_shuffle(spark, capsys):
+    rules = StagingRules(key="id", not_null=("a",), max_length=(("b", 3),))
+    staging_violations(spark.sql("SELECT id, 'x' AS a, 'abcd' AS b FROM range(9)"), rules).explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out  # it sorts all rows once there are many keys
+
+
 def test_parameterised_query_batch_metadata_and_due_date(spark, sf0001):
     from dimforge.functions.timefn import add_days
     from dimforge.sources.tables import SourceTables
