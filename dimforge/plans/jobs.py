@@ -246,11 +246,11 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     if strict_staging:
         facts = facts.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti")
     facts = facts.select(*FACT_COLUMNS)
-    broken = foreign_key_violations(facts, customer_history, product_history)
-    if not broken.isEmpty():
-        raise LoadRefused("fact rows would reference surrogate keys missing from the histories")
     wh.write_table(rejected, "rejects", "sales_orders", run_id)
+    # The stored rows are checked, so that they are built once; readers see them only when the run is logged.
     out = write_fact(wh, facts, f"run_id={run_id}")
+    if not foreign_key_violations(wh.read_table(out, facts.schema), customer_history, product_history).isEmpty():
+        raise LoadRefused("fact rows would reference surrogate keys missing from the histories")
     wh.log_run(ORDER_PIPELINE, run_id, None, local_now, out)
     return LoadResult(ORDER_PIPELINE, run_id, wh.read_table(out),
                       extras={"drift": drift, "rejected": rejected, "staging_violations": staged})

@@ -83,6 +83,23 @@ def test_fact_load_rerun_adds_nothing_and_rejects_whole_orders(wh_src):
     assert wh.is_logged("sales_orders_sync", "f2")
 
 
+def test_fact_load_checks_stored_rows_and_commits_none_that_fail(wh_src, monkeypatch):
+    wh, src = wh_src
+    cust, prod = (jobs.hist.initial_history(src, spec, NOW) for spec in (cs.CUSTOMER, cs.PRODUCT))
+    checked = []
+
+    def missing(facts, customers, products):
+        checked.extend(facts.inputFiles())
+        return facts.limit(1)
+
+    monkeypatch.setattr(jobs, "foreign_key_violations", missing)
+    none = src.order_header.select("sales_order_id").limit(0)
+    with pytest.raises(jobs.LoadRefused):
+        jobs.fact_incremental_load(wh, src, cust, prod, run_id="f1", now=NOW, loaded=none)
+    assert checked and all("/fact/run_id=f1/" in f for f in checked)  # built once, not again for the check
+    assert jobs.fact_table(wh) is None and not wh.is_logged("sales_orders_sync", "f1")
+
+
 def test_fact_build_partitions_shipped_orders(spark, sf0001):
     src = SourceTables(spark, sf0001)
     build = fact_build_from_snapshot(src)
