@@ -55,7 +55,7 @@ def build_facts(headers: DataFrame, lines: DataFrame, customer_history: DataFram
     """
     shipped = shipped_headers(headers)
     orders = shipped.select("sales_order_id", "customer_id", "order_date", "sub_total").distinct()
-    # Both are stored once: the order-level checks and the fact rows read them.
+    # Both are stored once: the order-level checks and the fact rows read them. So are the rejected orders.
     orders = materialize(point_in_time_key(orders, customer_history, "customer_id", "order_date", "customer_sk"))
     joined = distinct_lines(lines).drop("modified_date").join(
         orders.select("sales_order_id", "order_date", "customer_sk"), "sales_order_id")
@@ -72,7 +72,7 @@ def build_facts(headers: DataFrame, lines: DataFrame, customer_history: DataFram
         F.when(F.col("customer_sk").isNull(), F.lit("unresolved_customer")),
         F.when(F.col("sub_total") == 0, F.lit("zero_sub_total")),
     ))
-    rejected = flagged.select("sales_order_id", F.array_sort(reasons).alias("reasons")).where(F.size("reasons") > 0)
+    rejected = materialize(flagged.select("sales_order_id", F.array_sort(reasons).alias("reasons")).where(F.size("reasons") > 0))
 
     facts = resolved.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti").join(shipped, "sales_order_id")
     lt = line_total(F.col("unit_price"), F.col("unit_price_discount"), F.col("order_qty"))

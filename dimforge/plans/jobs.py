@@ -246,7 +246,7 @@ def fact_incremental_load(wh: Warehouse, src: SourceTables, customer_history: Da
     if strict_staging:
         facts = facts.join(rejected.select("sales_order_id"), "sales_order_id", "left_anti")
     facts = facts.select(*FACT_COLUMNS)
-    wh.write_table(rejected, "rejects", "sales_orders", run_id)
+    rejected = wh.read_table(wh.write_table(rejected, "rejects", "sales_orders", run_id), rejected.schema)
     # The stored rows are checked, so that they are built once; readers see them only when the run is logged.
     out = write_fact(wh, facts, f"run_id={run_id}")
     if not foreign_key_violations(wh.read_table(out, facts.schema), customer_history, product_history).isEmpty():
